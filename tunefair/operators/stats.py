@@ -7,7 +7,6 @@ pass of partial aggregates over the data, never by collecting rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,29 +19,41 @@ def _stack(pairs: Sequence[tuple[str, ...]], value_cols: Sequence[str], out: Seq
 
 
 def correlation_pairs(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Pearson correlation of every ordered pair of ``cols``: 1 on the diagonal,
-    NULL where either column has zero variance or fewer than two rows exist.
+    """Pearson correlation of every ordered pair of ``cols`` over the rows where
+    all of them are present: 1 on the diagonal, NULL where either column is
+    constant or fewer than two rows exist.
 
-    All pairs come from one aggregation of population co-moments, which Spark
-    merges with a numerically stable update.
+    Two passes of plain sums: the first finds each column's mean, minimum and
+    maximum (a handful of scalars), the second sums the centred co-moments, so
+    precision does not suffer from large means such as release years. A column
+    is constant exactly when its minimum equals its maximum.
     """
     cols = list(cols)
-    x = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    aggs = [F.stddev_pop(c).alias(f"sd_{i}") for i, c in enumerate(cols)]
-    aggs += [F.covar_pop(a, b).alias(f"cv_{i}_{j}") for (i, a), (j, b) in combinations(enumerate(cols), 2)]
-    aggs.append(F.count(F.lit(1)).alias("_n"))
-    wide = x.agg(*aggs)
+    x = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).dropna(how="any")
+    first = x.agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)],
+        *[(F.min(c) == F.max(c)).alias(f"k{i}") for i, c in enumerate(cols)],
+    ).first()
+    n = first["_n"]
+    means = [first[f"m{i}"] or 0.0 for i in range(len(cols))]
+    constant = [bool(first[f"k{i}"]) if first[f"k{i}"] is not None else True for i in range(len(cols))]
+    centred = [F.col(c) - F.lit(m) for c, m in zip(cols, means)]
+    moments = x.agg(
+        *[F.sum(centred[a] * centred[b]).alias(f"s{a}_{b}") for a in range(len(cols)) for b in range(a, len(cols))]
+    )
     values = []
     for i in range(len(cols)):
         for j in range(len(cols)):
+            a, b = min(i, j), max(i, j)
             if i == j:
                 values.append(F.lit(1.0))
-                continue
-            a, b = min(i, j), max(i, j)
-            corr = F.try_divide(F.col(f"cv_{a}_{b}"), F.col(f"sd_{a}") * F.col(f"sd_{b}"))
-            values.append(F.when((F.col("_n") >= 2) & (F.col(f"sd_{a}") > 0) & (F.col(f"sd_{b}") > 0), corr))
+            elif n < 2 or constant[a] or constant[b]:
+                values.append(F.lit(None).cast("double"))
+            else:
+                values.append(F.col(f"s{a}_{b}") / F.sqrt(F.col(f"s{a}_{a}") * F.col(f"s{b}_{b}")))
     names = [f"c{i}" for i in range(len(values))]
-    flat = wide.select(*[v.alias(n) for v, n in zip(values, names)])
+    flat = moments.select(*[v.alias(nm) for v, nm in zip(values, names)])
     labels = [(a, b) for a in cols for b in cols]
     return flat.selectExpr(_stack(labels, names, ["col_a", "col_b", "corr"])).select("col_a", "col_b", F.col("corr").cast("double"))
 

@@ -29,8 +29,13 @@ SPLITS = ("train", "validation", "test")
 
 def distinct_features(shards: DataFrame) -> DataFrame:
     """Feature rows without their shard, each distinct version once (NaN equal
-    to NaN and NULL to NULL, as Spark groups them)."""
-    return shards.select("SongID", *FEATURES).distinct()
+    to NaN and NULL to NULL, as Spark groups them).
+
+    The rows are hash-partitioned by SongID before deduplication, so the same
+    partitioning serves the distinct and the later join on SongID: the feature
+    side is shuffled once instead of twice.
+    """
+    return shards.select("SongID", *FEATURES).repartition("SongID").distinct()
 
 
 def build(tracks: DataFrame, features: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tunefair.operators.ranking import balanced_top_k, top_k
 from tunefair.plans.catalog import prepared_catalog, split_catalog, store_splits
@@ -108,7 +109,7 @@ def fit_forest(train: DataFrame, task: str = "classify", settings: ForestSetting
 FLOOR_MARGIN = 2.0
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(T.LongType())
 def median_class(probability: pd.Series, floor_class: pd.Series) -> pd.Series:
     """The class closest to the median of each row's class distribution, among
     the floor class and the classes ``FLOOR_MARGIN`` times as probable as it
