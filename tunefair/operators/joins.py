@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunefair.session import new_run_dir
+from tunefair.sources.sinks import write_stage
+
 
 def relabel(tracks: DataFrame, labels: DataFrame, artist: str = "Artist", name: str = "name", gender: str = "gender") -> DataFrame:
     """Inner equi-join on the exact name; the label table's gender replaces the
@@ -29,5 +32,11 @@ def attach_features(tracks: DataFrame, features: DataFrame, key: str = "SongID")
 def broadcast_if_bounded(small: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """Mark ``small`` for broadcast only after counting it; above ``max_rows``
     it stays a shuffled join side. Use it for derived lookup tables (one row
-    per distinct year, say) whose size the data alone does not bound."""
-    return F.broadcast(small) if small.count() <= max_rows else small
+    per distinct year, say) whose size the data alone does not bound.
+
+    The table is first written once under the session's shared folder, so
+    counting it and joining it compute it once, and a lost executor re-reads
+    it instead of recomputing its input.
+    """
+    stored = write_stage(small, f"{new_run_dir(small.sparkSession, 'lookup')}/table")
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
