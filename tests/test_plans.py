@@ -48,3 +48,14 @@ def test_single_partition_work_is_on_aggregates(spark, data_dir):
 def test_correlation_is_plain_sums(spark, data_dir):
     text = plan(reports.correlation_pairs(spark, f"{data_dir}/sf0.001"))
     assert "covar" not in text and "Python" not in text
+
+
+def test_reports_accept_a_stored_prepared_table(spark, data_dir, tmp_path):
+    from compare import normalized
+
+    root = f"{data_dir}/sf0.001"
+    stored_path = str(tmp_path / "prepared")
+    catalog.prepared_catalog(spark, root).write.parquet(stored_path)
+    stored = spark.read.parquet(stored_path)
+    for job in (reports.female_share_by_year, rankings.balanced_popularity_ranking, reports.correlation_table):
+        assert normalized(job(spark, root, prepared=stored).collect()) == normalized(job(spark, root).collect())

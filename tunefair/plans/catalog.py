@@ -86,6 +86,12 @@ def prepared_catalog(spark: SparkSession, root: str) -> DataFrame:
     return clean(catalog_table(spark, root))
 
 
+def catalog_or(spark: SparkSession, root: str, prepared: DataFrame | None = None) -> DataFrame:
+    """``prepared`` when given (a stored prepared catalog, say), else the lazy
+    prepared catalog over the raw tables in ``root``."""
+    return prepared if prepared is not None else prepared_catalog(spark, root)
+
+
 def clean_catalog(spark: SparkSession, root: str) -> DataFrame:
     return prepared_catalog(spark, root)
 

@@ -134,3 +134,18 @@ def feature_coverage_by_shard(spark: SparkSession, root: str) -> DataFrame:
     flagged = tracks.join(have, "SongId", "left")
     per = flagged.rollup("shard").agg(F.count(F.lit(1)).alias("tracks"), F.count_if(F.col("_has")).alias("covered"))
     return per.select("shard", "tracks", "covered", (F.col("covered") / F.col("tracks")).alias("coverage"))
+
+
+def feature_drift_by_shard(spark: SparkSession, root: str) -> DataFrame:
+    """Per feature lookup round and feature: rows, cells present (NaN counts
+    as missing), mean and sample standard deviation. A round whose answers
+    differ from the others stands out before its rows are mixed into the
+    catalog. One aggregation over both flat shards."""
+    shards = read_shards(spark, root)
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for i, f in enumerate(FEATURES):
+        v = tf.nan_to_null(f)
+        aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"m{i}"), F.stddev_samp(v).alias(f"s{i}")]
+    wide = shards.groupBy("shard").agg(*aggs)
+    body = ", ".join(f"'{f}', n{i}, m{i}, s{i}" for i, f in enumerate(FEATURES))
+    return wide.selectExpr("shard", "_rows AS rows", f"stack({len(FEATURES)}, {body}) AS (feature, present, mean, stddev)")

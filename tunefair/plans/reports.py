@@ -9,7 +9,7 @@ from tunefair.operators.approx import approx_quantiles
 from tunefair.operators.stats import column_summary, correlation_pairs as pair_correlations
 from tunefair.operators.stats import correlation_table as square_table
 from tunefair.operators.stats import share
-from tunefair.plans.catalog import prepared_catalog
+from tunefair.plans.catalog import catalog_or
 from tunefair.plans.tracks import BANDS, band_condition
 from tunefair.schemas import FEATURES
 
@@ -23,14 +23,14 @@ def _female() -> F.Column:
     return F.col("Gender") == FEMALE_CODE
 
 
-def female_share_by_year(spark: SparkSession, root: str) -> DataFrame:
-    prepared = prepared_catalog(spark, root)
+def female_share_by_year(spark: SparkSession, root: str, prepared: DataFrame | None = None) -> DataFrame:
+    prepared = catalog_or(spark, root, prepared)
     per = prepared.groupBy("Year").agg(F.count(F.lit(1)).alias("tracks"), F.count_if(_female()).alias("female"))
     return per.withColumn("female_share", share(F.col("female"), F.col("tracks")))
 
 
-def popularity_by_gender_year(spark: SparkSession, root: str) -> DataFrame:
-    prepared = prepared_catalog(spark, root)
+def popularity_by_gender_year(spark: SparkSession, root: str, prepared: DataFrame | None = None) -> DataFrame:
+    prepared = catalog_or(spark, root, prepared)
     return prepared.groupBy("Year", "Gender").agg(
         F.count(F.lit(1)).alias("tracks"),
         F.avg("Popularity").alias("mean_popularity"),
@@ -38,8 +38,8 @@ def popularity_by_gender_year(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def feature_means_by_gender(spark: SparkSession, root: str) -> DataFrame:
-    prepared = prepared_catalog(spark, root)
+def feature_means_by_gender(spark: SparkSession, root: str, prepared: DataFrame | None = None) -> DataFrame:
+    prepared = catalog_or(spark, root, prepared)
     return prepared.groupBy("Gender").agg(F.count(F.lit(1)).alias("tracks"), *[F.avg(f).alias(f) for f in FEATURES])
 
 
@@ -58,23 +58,23 @@ def artist_stats(prepared: DataFrame) -> DataFrame:
     )
 
 
-def artist_popularity_summary(spark: SparkSession, root: str) -> DataFrame:
-    return artist_stats(prepared_catalog(spark, root))
+def artist_popularity_summary(spark: SparkSession, root: str, prepared: DataFrame | None = None) -> DataFrame:
+    return artist_stats(catalog_or(spark, root, prepared))
 
 
-def top_artists_by_gender(spark: SparkSession, root: str, min_tracks: int = 5, k: int = 10) -> DataFrame:
+def top_artists_by_gender(spark: SparkSession, root: str, min_tracks: int = 5, k: int = 10, prepared: DataFrame | None = None) -> DataFrame:
     """The k names per gender with the best mean popularity among names with
     at least ``min_tracks`` prepared tracks."""
-    stats = artist_stats(prepared_catalog(spark, root)).where(F.col("tracks") >= min_tracks)
+    stats = artist_stats(catalog_or(spark, root, prepared)).where(F.col("tracks") >= min_tracks)
     order = Window.partitionBy("Gender").orderBy(F.desc("mean_popularity"), F.desc("tracks"), F.asc("Artist"))
     ranked = stats.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("Gender", "rank", "Artist", "tracks", "mean_popularity")
 
 
-def female_share_top_k_by_year(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
+def female_share_top_k_by_year(spark: SparkSession, root: str, k: int = 100, prepared: DataFrame | None = None) -> DataFrame:
     """Per year, the female share among its k most popular tracks next to the
     female share of the whole year."""
-    prepared = prepared_catalog(spark, root).where(F.col("Year").isNotNull())
+    prepared = catalog_or(spark, root, prepared).where(F.col("Year").isNotNull())
     order = Window.partitionBy("Year").orderBy(F.desc("Popularity"), F.asc("SongID"))
     top = prepared.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= k)
     top_stats = top.groupBy("Year").agg(F.count(F.lit(1)).alias("top_rows"), F.count_if(_female()).alias("female"))
@@ -84,8 +84,8 @@ def female_share_top_k_by_year(spark: SparkSession, root: str, k: int = 100) ->
     )
 
 
-def popularity_decile_shares(spark: SparkSession, root: str) -> DataFrame:
-    prepared = prepared_catalog(spark, root)
+def popularity_decile_shares(spark: SparkSession, root: str, prepared: DataFrame | None = None) -> DataFrame:
+    prepared = catalog_or(spark, root, prepared)
     band = F.least(F.floor(F.col("Popularity") / 10) * 10, F.lit(90)).cast("int")
     per = prepared.where(F.col("Popularity").isNotNull()).groupBy(band.alias("band_lo")).agg(
         F.count(F.lit(1)).alias("tracks"), F.count_if(_female()).alias("female")
@@ -93,13 +93,13 @@ def popularity_decile_shares(spark: SparkSession, root: str) -> DataFrame:
     return per.withColumn("female_share", share(F.col("female"), F.col("tracks")))
 
 
-def feature_summary_stats(spark: SparkSession, root: str) -> DataFrame:
-    return column_summary(prepared_catalog(spark, root), FEATURES)
+def feature_summary_stats(spark: SparkSession, root: str, prepared: DataFrame | None = None) -> DataFrame:
+    return column_summary(catalog_or(spark, root, prepared), FEATURES)
 
 
-def representation_gap(spark: SparkSession, root: str) -> DataFrame:
+def representation_gap(spark: SparkSession, root: str, prepared: DataFrame | None = None) -> DataFrame:
     """Female share per popularity band against the overall female share."""
-    prepared = prepared_catalog(spark, root)
+    prepared = catalog_or(spark, root, prepared)
     aggs = [F.count(F.lit(1)).alias("_n"), F.count_if(_female()).alias("_f")]
     for i, (_, test) in enumerate(BANDS):
         cond = band_condition(test)
@@ -118,27 +118,39 @@ def representation_gap(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def correlation_pairs(spark: SparkSession, root: str) -> DataFrame:
-    prepared = prepared_catalog(spark, root).where(F.col("Year").isNotNull())
+def correlation_pairs(spark: SparkSession, root: str, prepared: DataFrame | None = None) -> DataFrame:
+    prepared = catalog_or(spark, root, prepared).where(F.col("Year").isNotNull())
     return pair_correlations(prepared, CORRELATION_COLUMNS)
 
 
-def correlation_table(spark: SparkSession, root: str) -> DataFrame:
-    return square_table(correlation_pairs(spark, root), CORRELATION_COLUMNS)
+def correlation_table(spark: SparkSession, root: str, prepared: DataFrame | None = None) -> DataFrame:
+    return square_table(correlation_pairs(spark, root, prepared), CORRELATION_COLUMNS)
 
 
 # Quantiles reported per gender, and the allowed rank error as a share of n.
 POPULARITY_QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.99)
 
 
-def approx_popularity_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    prepared = prepared_catalog(spark, root)
+def approx_popularity_quantiles(spark: SparkSession, root: str, prepared: DataFrame | None = None) -> DataFrame:
+    prepared = catalog_or(spark, root, prepared)
     est = approx_quantiles(prepared, ["Gender"], "Popularity", POPULARITY_QUANTILES, 0.01)
     return est.select("Gender", "q", F.col("value").cast("long"))
 
 
-def approx_year_cuts(spark: SparkSession, root: str) -> DataFrame:
+def approx_year_cuts(spark: SparkSession, root: str, prepared: DataFrame | None = None) -> DataFrame:
     """Release years where the 60% and 80% cuts of the split fall."""
-    prepared = prepared_catalog(spark, root).where(F.col("Year").isNotNull()).withColumn("_all", F.lit(1))
+    prepared = catalog_or(spark, root, prepared).where(F.col("Year").isNotNull()).withColumn("_all", F.lit(1))
     est = approx_quantiles(prepared, ["_all"], "Year", (0.6, 0.8), 0.005)
     return est.select("q", F.col("value").cast("int").alias("year"))
+
+
+def artist_share_by_year(spark: SparkSession, root: str, prepared: DataFrame | None = None) -> DataFrame:
+    """Per release year (NULL as its own year), the distinct artist names with
+    prepared tracks and the share of them that are female: representation
+    counted by artists rather than by tracks."""
+    prepared = catalog_or(spark, root, prepared)
+    per = prepared.groupBy("Year").agg(
+        F.count_distinct("Artist").alias("artists"),
+        F.count_distinct(F.when(_female(), F.col("Artist"))).alias("female_artists"),
+    )
+    return per.withColumn("female_artist_share", share(F.col("female_artists"), F.col("artists")))
