@@ -106,6 +106,15 @@ def global_row_number(
     return out.drop("_pid", "_mid", "_offset", "_total")
 
 
+def slice_keys(df: DataFrame, key: str, start: int, stop: int | None = None, position: str = "position") -> DataFrame:
+    """Part of a work list in ascending ``key`` order (NULL first): rows at
+    0-based positions ``start`` up to ``stop`` (exclusive, open when None),
+    numbered 1..n by ``position``."""
+    numbered = global_row_number(df, [key], name=position)
+    kept = numbered.where(F.col(position) > start)
+    return kept if stop is None else kept.where(F.col(position) <= stop)
+
+
 def batch_keys(df: DataFrame, key: str, size: int = 50, batch: str = "batch_no") -> DataFrame:
     """Distinct keys in ascending order cut into consecutive batches of
     ``size``; only the last batch can be short."""

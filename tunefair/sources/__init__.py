@@ -5,6 +5,7 @@ from tunefair.sources.readers import (
     read_feature_shards,
     read_json,
     read_parquet,
+    read_shard_files,
     read_shards,
     read_table,
     stream_table,
@@ -17,6 +18,7 @@ __all__ = [
     "read_feature_shards",
     "read_json",
     "read_parquet",
+    "read_shard_files",
     "read_shards",
     "read_table",
     "stream_table",

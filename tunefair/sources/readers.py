@@ -7,7 +7,7 @@ reaches the Parquet reader.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,6 +76,30 @@ def read_shards(frames: Sequence[DataFrame], schema: T.StructType | None = None)
     return reduce(DataFrame.unionByName, frames)
 
 
+def read_shard_files(
+    spark: SparkSession,
+    paths: Mapping[str, str] | Sequence[str],
+    schema: T.StructType | None = None,
+    shard_col: str | None = None,
+) -> DataFrame:
+    """Numbered shards stored as separate datasets, read as one table.
+
+    ``paths`` maps a shard label to its location (a plain list labels shards by
+    position, from 1). Each shard is read on its own, so shards whose columns
+    differ in type can still be combined: with ``schema`` every shard is cast
+    to it before the by-name union. With ``shard_col`` the label becomes a
+    column.
+    """
+    items = paths.items() if isinstance(paths, Mapping) else [(str(i + 1), p) for i, p in enumerate(paths)]
+    frames = []
+    for label, path in items:
+        df = spark.read.parquet(path)
+        if shard_col:
+            df = df.withColumn(shard_col, F.lit(label))
+        frames.append(df)
+    return read_shards(frames, schema)
+
+
 def read_feature_shards(spark: SparkSession, root: str, names: Iterable[str] = ("feature_rows", "legacy_feature_rows")) -> DataFrame:
     """All flat feature shards as one table, key and mode unified to DOUBLE."""
     target = RAW_TABLES["feature_rows"]
