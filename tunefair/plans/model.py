@@ -38,15 +38,15 @@ N_CLASSES = 101
 @dataclass(frozen=True)
 class ForestSettings:
     num_trees: int = 20
-    max_depth: int = 10
+    max_depth: int = 8
     max_bins: int = 16
     min_instances_per_node: int = 20
     feature_subset: str = "all"
     seed: int = 20200601
     partitions: int = 8
     # Split statistics per task; with 101 classes they dominate executor
-    # memory, so they are kept small and the fit takes more, smaller passes.
-    max_memory_mb: int = 32
+    # memory. None sizes them from the heap each concurrent task can use.
+    max_memory_mb: int | None = None
 
 
 def usable(df: DataFrame) -> DataFrame:
@@ -79,6 +79,27 @@ def _fit_input(train: DataFrame, settings: ForestSettings, classes: int | None)
     return rows.repartition(settings.partitions, "SongID").sortWithinPartitions("SongID")
 
 
+def _memory_units(text: str) -> int:
+    """Megabytes in a Spark memory setting such as '4g' or '512m'."""
+    text = text.strip().lower()
+    scale = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    return int(float(text[:-1]) * scale[text[-1]]) if text[-1] in scale else int(int(text) / (1024 * 1024))
+
+
+def split_memory_mb(spark: SparkSession) -> int:
+    """Memory for one task's split statistics: an eighth of the heap share of
+    each concurrently running task, between 8 and 32 MB. Larger buffers only
+    make each pass shuffle more mostly-empty statistics."""
+    sc = spark.sparkContext
+    if sc.master.startswith("local"):
+        heap_mb = sc._jvm.java.lang.Runtime.getRuntime().maxMemory() // (1024 * 1024)
+        tasks = sc.defaultParallelism
+    else:
+        heap_mb = _memory_units(sc.getConf().get("spark.executor.memory", "1g"))
+        tasks = int(sc.getConf().get("spark.executor.cores", "1"))
+    return int(min(32, max(8, heap_mb / (8 * max(tasks, 1)))))
+
+
 def fit_forest(train: DataFrame, task: str = "classify", settings: ForestSettings = ForestSettings()) -> PipelineModel:
     """Fit a random forest of Popularity on ``train`` only."""
     common = dict(
@@ -89,7 +110,7 @@ def fit_forest(train: DataFrame, task: str = "classify", settings: ForestSetting
         maxBins=settings.max_bins,
         minInstancesPerNode=settings.min_instances_per_node,
         seed=settings.seed,
-        maxMemoryInMB=settings.max_memory_mb,
+        maxMemoryInMB=settings.max_memory_mb or split_memory_mb(train.sparkSession),
         featureSubsetStrategy=settings.feature_subset,
     )
     if task == "classify":
