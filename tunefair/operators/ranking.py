@@ -24,15 +24,15 @@ MAX_GROUP_LIMIT = 1000
 
 def value_rank_counts(df: DataFrame, col: str) -> DataFrame:
     """One row per distinct value of ``col`` (NULL included, NULL smallest):
-    rows with it, ``less`` = rows with a smaller value, and ``n`` = all rows."""
+    rows with it, ``less`` = rows with a smaller value, and ``n`` = all rows.
+
+    The per-value counts come from a partial aggregation; the running sum over
+    them is range-partitioned, so even a column with very many distinct values
+    is never sorted inside one task.
+    """
     counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("rows"))
-    running = Window.orderBy(F.col(col).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return counts.select(
-        col,
-        "rows",
-        (F.sum("rows").over(running) - F.col("rows")).alias("less"),
-        F.sum("rows").over(Window.partitionBy()).alias("n"),
-    )
+    ranked = running_total(counts, [col], "rows", "_upto", total="n")
+    return ranked.select(col, "rows", (F.col("_upto") - F.col("rows")).alias("less"), "n")
 
 
 def percent_rank_column(less: str | Column = "less", n: str | Column = "n") -> Column:
@@ -75,35 +75,50 @@ def chronological_split(
     return ranked.withColumn(split_col, expr).drop("less", "n")
 
 
-def global_row_number(
-    df: DataFrame, order_by: Sequence[str], name: str = "position", partitions: int | None = None, total: str | None = None
+def running_total(
+    df: DataFrame,
+    order_by: Sequence[str],
+    weight: str | Column,
+    name: str,
+    partitions: int | None = None,
+    total: str | None = None,
 ) -> DataFrame:
-    """Number rows 1..n in ascending ``order_by`` order (NULL first) without a
-    single-partition sort. ``order_by`` should make the order total.
-
-    The rows are range-partitioned and sorted within partitions; each row's
-    number is its index inside its partition plus the rows of all earlier
-    partitions. The per-partition counts table has one row per partition, so
-    broadcasting it is bounded by the partition count. With ``total`` the row
-    count n is attached as a column of that name.
+    """Attach the sum of ``weight`` over all rows up to and including each row
+    in ascending ``order_by`` order (NULL first), without a single-partition
+    sort. ``order_by`` should make the order total.
+
+    The rows are range-partitioned; each row's total is the running sum inside
+    its range partition plus the sums of all earlier partitions. The table of
+    per-partition sums has one row per partition, so broadcasting it is
+    bounded by the partition count. With ``total`` the grand sum is attached
+    as a column of that name.
     """
     keys = [F.col(c).asc_nulls_first() for c in order_by]
+    w = F.col(weight) if isinstance(weight, str) else weight
     n_parts = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n_parts, *keys).sortWithinPartitions(*keys)
-    ranged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
-    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
+    ranged = df.repartitionByRange(n_parts, *keys).withColumn("_pid", F.spark_partition_id()).withColumn("_w", w)
+    within = Window.partitionBy("_pid").orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.withColumn("_local", F.sum("_w").over(within))
+    sizes = ranged.groupBy("_pid").agg(F.sum("_w").alias("_size"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         "_pid",
         F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
         F.sum("_size").over(Window.partitionBy()).alias("_total"),
     )
-    numbered = ranged.join(F.broadcast(offsets), "_pid")
-    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
-    out = numbered.withColumn(name, F.col("_offset") + local + 1)
+    out = local.join(F.broadcast(offsets), "_pid").withColumn(name, F.col("_offset") + F.col("_local"))
     if total:
         out = out.withColumnRenamed("_total", total)
-    return out.drop("_pid", "_mid", "_offset", "_total")
+    return out.drop("_pid", "_w", "_local", "_offset", "_total")
+
+
+def global_row_number(
+    df: DataFrame, order_by: Sequence[str], name: str = "position", partitions: int | None = None, total: str | None = None
+) -> DataFrame:
+    """Number rows 1..n in ascending ``order_by`` order (NULL first) without a
+    single-partition sort: a running total of 1 per row. ``order_by`` should
+    make the order total."""
+    return running_total(df, order_by, F.lit(1).cast("long"), name, partitions, total)
 
 
 def slice_keys(df: DataFrame, key: str, start: int, stop: int | None = None, position: str = "position") -> DataFrame:
