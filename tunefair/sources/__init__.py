@@ -11,7 +11,7 @@ from tunefair.sources.readers import (
     stream_table,
     table_path,
 )
-from tunefair.sources.sinks import write_stage
+from tunefair.sources.sinks import path_exists, stage_once, write_stage
 
 __all__ = [
     "read_artist_dump",
@@ -23,5 +23,7 @@ __all__ = [
     "read_table",
     "stream_table",
     "table_path",
+    "path_exists",
+    "stage_once",
     "write_stage",
 ]

@@ -20,3 +20,18 @@ def write_stage(df: DataFrame, path: str, mode: str = "errorifexists", partition
     if not partition_by:
         reader = reader.schema(df.schema)
     return reader.parquet(path)
+
+
+def path_exists(spark, path: str) -> bool:
+    """Whether ``path`` exists in its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
+def stage_once(df: DataFrame, path: str) -> DataFrame:
+    """The table stored at ``path``, writing ``df`` there first if nothing is
+    stored yet. A restarted job reuses what its first run stored."""
+    if not path_exists(df.sparkSession, path):
+        write_stage(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -11,7 +11,7 @@ from tunefair.plans.labels import artist_labels
 from tunefair.plans.search import collect_hits, is_answered
 from tunefair.schemas import FEATURES
 from tunefair.session import new_run_dir
-from tunefair.sources import stream_table
+from tunefair.sources import path_exists, stage_once, stream_table
 
 # How late a response may arrive and still count in its own hour.
 LATENESS = "3 days"
@@ -38,21 +38,37 @@ def _append(df: DataFrame, path: str, checkpoint: str):
 def stream_track_hits(spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Flat track rows for labelled names from a stream of search responses.
 
-    The label table is a fixed table joined to each micro-batch. Hits and
-    failed calls go to two append-only file sinks with their own checkpoints;
-    run again with the same ``out`` to resume after the last committed batch.
+    The label table is resolved once per run folder and stored, so every
+    micro-batch joins the same fixed table (and a restart keeps using it).
+    Each micro-batch is read once and written to two tables, hits and failed
+    calls, under a folder named by its batch id: a batch replayed after a
+    failure rewrites its own folders, so a restart with the same ``out``
+    neither loses nor repeats rows.
     """
     out = out or new_run_dir(spark, "stream_track_hits")
+    labels = stage_once(artist_labels(spark, root), f"{out}/labels")
     responses = stream_table(spark, root, "search_responses", max_files_per_trigger)
-    _, failed = route_failures(responses, "tracks")
-    hits = collect_hits(responses, artist_labels(spark, root))
-    queries = [
-        _append(hits, f"{out}/tracks", f"{out}/_checkpoints/tracks"),
-        _append(failed.select("response_id", "query", "shard", "fetched_at", "error"), f"{out}/retry", f"{out}/_checkpoints/retry"),
-    ]
-    for q in queries:
-        _run_to_end(q)
-    return spark.read.schema(hits.schema).parquet(f"{out}/tracks")
+    hits_schema = collect_hits(spark.createDataFrame([], responses.schema), labels).schema
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        _, failed = route_failures(batch, "tracks")
+        collect_hits(batch, labels).write.mode("overwrite").parquet(f"{out}/tracks/batch_id={batch_id}")
+        failed.select("response_id", "query", "shard", "fetched_at", "error").write.mode("overwrite").parquet(
+            f"{out}/retry/batch_id={batch_id}"
+        )
+        batch.unpersist()
+
+    query = (
+        responses.writeStream.option("checkpointLocation", f"{out}/_checkpoints/ingest")
+        .foreachBatch(write_batch)
+        .trigger(availableNow=True)
+        .start()
+    )
+    _run_to_end(query)
+    if not path_exists(spark, f"{out}/tracks"):
+        return spark.createDataFrame([], hits_schema)
+    return spark.read.parquet(f"{out}/tracks").select(*hits_schema.names)
 
 
 def stream_feature_rows(spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
