@@ -43,7 +43,10 @@ class ForestSettings:
     min_instances_per_node: int = 20
     feature_subset: str = "all"
     seed: int = 20200601
-    partitions: int = 8
+    # Fit partitions; None takes one per ``rows_per_partition`` train rows (at
+    # least 8). A count fixed by the data keeps fits repeatable.
+    partitions: int | None = None
+    rows_per_partition: int = 500_000
     # Split statistics per task; with 101 classes they dominate executor
     # memory. None sizes them from the heap each concurrent task can use.
     max_memory_mb: int | None = None
@@ -76,7 +79,8 @@ def _fit_input(train: DataFrame, settings: ForestSettings, classes: int | None)
     else:
         label = label.alias("label")
     rows = usable(train).select("SongID", label, *PREDICTORS)
-    return rows.repartition(settings.partitions, "SongID").sortWithinPartitions("SongID")
+    parts = settings.partitions or max(8, -(-rows.count() // settings.rows_per_partition))
+    return rows.repartition(parts, "SongID").sortWithinPartitions("SongID")
 
 
 def _memory_units(text: str) -> int:
