@@ -88,3 +88,12 @@ def test_median_class_rule(spark):
     # median of row 1 is class 0; row 2 class 2 is 8x as likely; row 3 class 2 is
     # only 2.3x; row 4's median class 1 is under twice as likely as class 0.
     assert got == [0, 2, 2, 0]
+
+
+def test_feature_importance_ranks_every_predictor(spark, data_dir):
+    result = model.popularity_feature_importance(spark, f"{data_dir}/sf0.01", tempfile.mkdtemp(prefix="imp-"))
+    rows = sorted(result.collect(), key=lambda r: r["rank"])
+    assert sorted(r["predictor"] for r in rows) == sorted(model.PREDICTORS)
+    assert abs(sum(r["importance"] for r in rows) - 1.0) < 1e-9
+    assert [r["rank"] for r in rows] == list(range(1, 14))
+    assert rows[0]["predictor"] == "danceability"

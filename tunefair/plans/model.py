@@ -271,3 +271,22 @@ def predicted_balanced_ranking(spark: SparkSession, root: str, k: int = 100) ->
     """The gender-balanced top k of test tracks by predicted popularity."""
     ranked = balanced_top_k(_test_scores(spark, root, "predicted_ranking"), "Gender", "prediction", k)
     return ranked.select("rank", "SongID", "Gender", "prediction")
+
+
+def popularity_feature_importance(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Which predictors drive popularity: the regression forest's importance of
+    each of the 13 predictors (they sum to 1), ranked, next to each
+    predictor's Pearson correlation with Popularity on the train part."""
+    from tunefair.operators.stats import correlation_pairs
+
+    out = out or new_run_dir(spark, "importance")
+    parts = stored_split(spark, root, out)
+    fitted = fit_forest(parts["train"], "regress")
+    fitted.write().save(f"{out}/model")
+    weights = [float(w) for w in fitted.stages[-1].featureImportances.toArray()]
+    corr = correlation_pairs(usable(parts["train"]), [LABEL, *PREDICTORS]).where(
+        (F.col("col_a") == LABEL) & (F.col("col_b") != LABEL)
+    )
+    importance = F.element_at(F.create_map(*[x for p, w in zip(PREDICTORS, weights) for x in (F.lit(p), F.lit(w))]), F.col("col_b"))
+    scored = corr.select(F.col("col_b").alias("predictor"), importance.alias("importance"), F.col("corr").alias("correlation"))
+    return top_k(scored, "importance", len(PREDICTORS), tiebreak="predictor").select("rank", "predictor", "importance", "correlation")
