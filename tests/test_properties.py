@@ -62,3 +62,17 @@ def test_feature_join_loses_no_track(spark, data, feats):
     per_track = Counter(r["SongID"] for r in catalog.collect())
     for s, n in Counter(r[0] for r in data).items():
         assert per_track[s] == n * max(versions.get(s, 0), 1)
+
+
+def test_salted_join_equals_plain_join_under_a_hot_key(spark):
+    from tunefair.operators.joins import salted_join
+
+    big_rows = [("hot", f"s{i}") for i in range(300)] + [("cold", "s1"), (None, "s2"), ("missing", "s3"), ("hot", None)]
+    big = spark.createDataFrame(big_rows, "Artist string, SongId string")
+    small = spark.createDataFrame([("hot", "Female"), ("cold", "Male"), (None, "Male")], "name string, gender string")
+    for how in ("inner", "left"):
+        salted = salted_join(big, small, "Artist", "name", ["SongId"], how, buckets=7)
+        plain = big.join(small, big["Artist"] == small["name"], how)
+        assert as_set(salted) == as_set(plain)
+    spread = salted_join(big, small, "Artist", "name", ["SongId"], "inner", buckets=7)
+    assert spread.columns == ["Artist", "SongId", "name", "gender"]

@@ -80,8 +80,7 @@ def shard_label_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Per round, how often the gender written with a row disagrees with the
     resolved label of its artist (a NULL written gender disagrees)."""
     hits = read_table(spark, root, "track_hits")
-    labels = artist_labels(spark, root).select(F.col("name").alias("Artist"), F.col("gender").alias("_label"))
-    joined = hits.join(labels, "Artist", "left")
+    joined = relabel(hits, artist_labels(spark, root), how="left")
     labelled = F.col("_label").isNotNull()
     differs = labelled & ~F.coalesce(F.col("Gender") == F.col("_label"), F.lit(False))
     per = joined.groupBy("shard").agg(
