@@ -1,6 +1,7 @@
 """Run one job and store its result.
 
-    spark-submit --py-files tunefair.zip -m tunefair <job> <root> <out> [--format parquet]
+    spark-submit --py-files tunefair.zip tunefair/__main__.py <job> <root> <out> [--format parquet]
+    python -m tunefair <job> <root> <out>          (local runs)
 
 ``job`` is the name of a public job in ``tunefair.plans`` or
 ``tunefair.streaming`` (for example ``balanced_popularity_ranking``), ``root``
