@@ -72,3 +72,15 @@ def test_nan_and_null_are_one_version(spark):
     tempos = [r["tempo"] for r in distinct]
     assert len(distinct) == 2
     assert sum(t is None for t in tempos) == 1 and sum(t is not None and math.isnan(t) for t in tempos) == 1
+
+
+def test_store_splits_gives_every_part_a_table(spark):
+    import tempfile
+
+    from tunefair.plans.catalog import store_splits
+
+    rows = spark.createDataFrame([("s1", 2000, "train"), ("s2", 2001, "train"), ("s3", 2002, "validation")],
+                                 "SongID string, Year int, split string")
+    tables = store_splits(rows, f"{tempfile.mkdtemp(prefix='splits-')}/model")
+    assert {k: v.count() for k, v in tables.items()} == {"train": 2, "validation": 1, "test": 0}
+    assert all(t.columns == ["SongID", "Year"] for t in tables.values())

@@ -22,7 +22,7 @@ from tunefair.plans.search import collect_hits
 from tunefair.plans.tracks import consolidate, consolidated_tracks
 from tunefair.schemas import CATALOG_COLUMNS, FEATURES
 from tunefair.session import new_run_dir
-from tunefair.sources import read_feature_shards, read_table, write_stage
+from tunefair.sources import path_exists, read_feature_shards, read_table, write_stage
 
 SPLITS = ("train", "validation", "test")
 
@@ -151,16 +151,19 @@ def split_year_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def store_splits(parts: DataFrame, out: str) -> dict[str, DataFrame]:
-    """Store each part as its own table under ``out``. The split is computed
-    once into a stage partitioned by part; each part table is then copied
-    from its partition alone, and an empty part still gets an empty table.
-    Every write fails if its target exists."""
-    stage = write_stage(parts, f"{out}/_by_split", partition_by=["split"])
+    """Store each part as its own table: one write partitioned by part, so
+    ``out/split=train``, ``out/split=validation`` and ``out/split=test`` each
+    hold only their rows with the prepared catalog's columns. An empty part
+    still gets an empty table. The write fails if ``out`` exists."""
+    spark = parts.sparkSession
     prepared_schema = parts.drop("split").schema
+    parts.write.mode("errorifexists").partitionBy("split").parquet(out)
     tables = {}
     for name in SPLITS:
-        rows = stage.where(F.col("split") == name).drop("split").select(*prepared_schema.names)
-        tables[name] = write_stage(rows, f"{out}/{name}")
+        path = f"{out}/split={name}"
+        if not path_exists(spark, path):
+            spark.createDataFrame([], prepared_schema).write.parquet(path)
+        tables[name] = spark.read.schema(prepared_schema).parquet(path)
     return tables
 
 
