@@ -85,3 +85,28 @@ def slice_work_list(spark: SparkSession, root: str) -> DataFrame:
     return numbered.where(F.col("position") > F.floor(F.col("_n") / 2)).select(
         F.col("position").cast("long"), "name", "gender"
     )
+
+
+def label_loss_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Where label resolution loses records: per artist type (NULL as its own
+    type), records, records labelled exactly 'Female' or 'Male', and the share
+    lost to other values or NULL. Groups carry no gender, so most loss should
+    sit there."""
+    records = read_table(spark, root, "artist_records")
+    kept = F.coalesce(F.col("gender").isin(list(LABELS)), F.lit(False))
+    per = records.groupBy("artist_type").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("gender") == FEMALE).alias("female"),
+        F.count_if(F.col("gender") == MALE).alias("male"),
+        F.count_if(~kept).alias("lost"),
+    )
+    return per.withColumn("lost_share", F.col("lost") / F.col("records"))
+
+
+def name_areas(records: DataFrame) -> DataFrame:
+    """One area per artist name: the area its records agree on, else NULL
+    (no area, or namesakes from different areas)."""
+    per = records.where(F.col("area").isNotNull()).groupBy("name").agg(
+        F.min("area").alias("_lo"), F.max("area").alias("_hi")
+    )
+    return per.select("name", F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).alias("area"))

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from tunefair.operators.ranking import balanced_top_k as balanced
 from tunefair.operators.ranking import reserved_top_k as reserved
 from tunefair.operators.ranking import top_k
+from tunefair.operators.joins import salted_join
 from tunefair.plans.catalog import catalog_or
+from tunefair.plans.labels import name_areas
+from tunefair.sources import read_table
 
 # Seats reserved for female artists (Gender 1) in the reserved ranking.
 FEMALE_SHARE = "0.5"
@@ -65,3 +68,14 @@ def ranking_female_seats(spark: SparkSession, root: str, k: int = 100, prepared:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def balanced_top_k_by_area(spark: SparkSession, root: str, k: int = 10, prepared: DataFrame | None = None) -> DataFrame:
+    """Regional charts: the round-robin balanced top k of prepared tracks per
+    artist area. A name's area is the one its records agree on; tracks of
+    names without one are left out."""
+    areas = name_areas(read_table(spark, root, "artist_records")).where(F.col("area").isNotNull())
+    tracks = catalog_or(spark, root, prepared)
+    placed = salted_join(tracks, areas, "Artist", "name", ["SongID"], "inner").drop("name")
+    ranked = balanced(placed, "Gender", "Popularity", k, partition_by=["area"])
+    return ranked.select("area", "rank", "SongID", "Artist", "Gender", "Popularity")
