@@ -45,9 +45,14 @@ def test_track_hits_stream_resumes(spark, data_dir):
 
 def test_feature_stream_is_distinct_and_complete(spark, data_dir):
     src = f"{data_dir}/odd"
-    got = stream_feature_rows(spark, src)
-    expected = collect_features(read_table(spark, src, "feature_responses")).select("SongID", *FEATURES).distinct()
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    got = stream_feature_rows(spark, src, out=out)
+    responses = read_table(spark, src, "feature_responses")
+    expected = collect_features(responses).select("SongID", *FEATURES).distinct()
     assert normalized(got.collect()) == normalized(expected.collect())
+    failed = responses.where(F.col("error").isNotNull() | F.col("audio_features").isNull())
+    retry = spark.read.parquet(f"{out}/retry")
+    assert sorted(r[0] for r in retry.select("batch_id").collect()) == sorted(r[0] for r in failed.select("batch_id").collect())
 
 
 def test_feature_stream_resumes(spark, data_dir):

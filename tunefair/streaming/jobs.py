@@ -71,24 +71,67 @@ def stream_track_hits(spark: SparkSession, root: str, out: str | None = None, ma
     return spark.read.parquet(f"{out}/tracks").select(*hits_schema.names)
 
 
+def _tagged_elements(batches: DataFrame) -> DataFrame:
+    """One element per output row of a feature batch response, read in a
+    single pass: a feature row ('row') per requested id paired with a non-NULL
+    answer (NaN given as NULL), or one 'retry' element for a failed batch."""
+    ok = F.col("error").isNull() & F.col("audio_features").isNotNull()
+    no_text, no_ts = F.lit(None).cast("string"), F.lit(None).cast("timestamp")
+
+    def feature_row(i):
+        answer = F.get(F.col("audio_features"), i - 1)
+        values = [F.when(~F.isnan(answer[f]), answer[f]).alias(f) for f in FEATURES]
+        return F.struct(
+            F.lit("row").alias("kind"), F.get(F.col("song_ids"), i - 1).alias("SongID"), *values,
+            F.lit(None).cast("long").alias("batch_id"), no_text.alias("shard"), no_ts.alias("fetched_at"),
+            F.lit(None).cast("array<string>").alias("song_ids"), no_text.alias("error"),
+        )
+
+    retry = F.struct(
+        F.lit("retry").alias("kind"), no_text.alias("SongID"), *[F.lit(None).cast("double").alias(f) for f in FEATURES],
+        F.col("batch_id"), F.col("shard"), F.col("fetched_at"), F.col("song_ids"), F.col("error"),
+    )
+    positions = F.sequence(F.lit(1), F.greatest(F.size("song_ids"), F.lit(1)))
+    answered = F.filter(positions, lambda i: (i <= F.size("song_ids")) & F.get(F.col("audio_features"), i - 1).isNotNull())
+    elements = F.when(ok, F.transform(answered, feature_row)).otherwise(F.array(retry))
+    return batches.select(F.explode(elements).alias("e")).select("e.*")
+
+
 def stream_feature_rows(spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Distinct feature rows per track id from a stream of batch responses.
 
-    Deduplication keeps one state entry per distinct row in the state store,
-    spread over the shuffle partitions; an id answered again identically adds
-    nothing to the sink.
+    Each micro-batch is read once: every response becomes its feature rows or
+    one retry entry, deduplicated in the state store (one entry per distinct
+    feature row, spread over the shuffle partitions; retry entries are unique
+    by batch id), and written to the feature and retry tables under a folder
+    per batch id, which a replayed batch rewrites. An id answered again
+    identically adds nothing.
     """
     out = out or new_run_dir(spark, "stream_feature_rows")
     batches = stream_table(spark, root, "feature_responses", max_files_per_trigger)
-    _, failed = route_failures(batches, "audio_features")
-    rows = collect_features(batches).select("SongID", *FEATURES).dropDuplicates(["SongID", *FEATURES])
-    queries = [
-        _append(rows, f"{out}/features", f"{out}/_checkpoints/features"),
-        _append(failed.select("batch_id", "shard", "fetched_at", "song_ids", "error"), f"{out}/retry", f"{out}/_checkpoints/retry"),
-    ]
-    for q in queries:
-        _run_to_end(q)
-    return spark.read.schema(rows.schema).parquet(f"{out}/features")
+    keys = ["kind", "SongID", *FEATURES, "batch_id"]
+    elements = _tagged_elements(batches).dropDuplicates(keys)
+    columns = ["SongID", *FEATURES]
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        batch.where(F.col("kind") == "row").select(*columns).write.mode("overwrite").parquet(f"{out}/features/batch_id={batch_id}")
+        batch.where(F.col("kind") == "retry").select("batch_id", "shard", "fetched_at", "song_ids", "error").write.mode(
+            "overwrite"
+        ).parquet(f"{out}/retry/batch_id={batch_id}")
+        batch.unpersist()
+
+    query = (
+        elements.writeStream.option("checkpointLocation", f"{out}/_checkpoints/ingest")
+        .foreachBatch(write_batch)
+        .trigger(availableNow=True)
+        .start()
+    )
+    _run_to_end(query)
+    schema = elements.select(*columns).schema
+    if not path_exists(spark, f"{out}/features"):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(f"{out}/features").select(*columns)
 
 
 def stream_response_health(spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
