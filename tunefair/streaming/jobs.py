@@ -41,7 +41,7 @@ def stream_track_hits(spark: SparkSession, root: str, out: str | None = None, ma
     The label table is resolved once per run folder and stored, so every
     micro-batch joins the same fixed table (and a restart keeps using it).
     Each micro-batch is read once and written to two tables, hits and failed
-    calls, under a folder named by its batch id: a batch replayed after a
+    calls, under a folder named by its micro-batch id: a batch replayed after a
     failure rewrites its own folders, so a restart with the same ``out``
     neither loses nor repeats rows.
     """
@@ -53,9 +53,9 @@ def stream_track_hits(spark: SparkSession, root: str, out: str | None = None, ma
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         _, failed = route_failures(batch, "tracks")
-        collect_hits(batch, labels).write.mode("overwrite").parquet(f"{out}/tracks/batch_id={batch_id}")
+        collect_hits(batch, labels).write.mode("overwrite").parquet(f"{out}/tracks/micro_batch={batch_id}")
         failed.select("response_id", "query", "shard", "fetched_at", "error").write.mode("overwrite").parquet(
-            f"{out}/retry/batch_id={batch_id}"
+            f"{out}/retry/micro_batch={batch_id}"
         )
         batch.unpersist()
 
@@ -104,7 +104,7 @@ def stream_feature_rows(spark: SparkSession, root: str, out: str | None = None,
     one retry entry, deduplicated in the state store (one entry per distinct
     feature row, spread over the shuffle partitions; retry entries are unique
     by batch id), and written to the feature and retry tables under a folder
-    per batch id, which a replayed batch rewrites. An id answered again
+    per micro-batch id, which a replayed batch rewrites. An id answered again
     identically adds nothing.
     """
     out = out or new_run_dir(spark, "stream_feature_rows")
@@ -115,10 +115,10 @@ def stream_feature_rows(spark: SparkSession, root: str, out: str | None = None,
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        batch.where(F.col("kind") == "row").select(*columns).write.mode("overwrite").parquet(f"{out}/features/batch_id={batch_id}")
+        batch.where(F.col("kind") == "row").select(*columns).write.mode("overwrite").parquet(f"{out}/features/micro_batch={batch_id}")
         batch.where(F.col("kind") == "retry").select("batch_id", "shard", "fetched_at", "song_ids", "error").write.mode(
             "overwrite"
-        ).parquet(f"{out}/retry/batch_id={batch_id}")
+        ).parquet(f"{out}/retry/micro_batch={batch_id}")
         batch.unpersist()
 
     query = (
@@ -155,7 +155,7 @@ def stream_response_health(spark: SparkSession, root: str, out: str | None = Non
     log = f"{out}/changes"
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{log}/micro_batch={batch_id}")
 
     query = (
         per_query.writeStream.outputMode("update")
@@ -167,7 +167,7 @@ def stream_response_health(spark: SparkSession, root: str, out: str | None = Non
     _run_to_end(query)
     changes = spark.read.parquet(log)
     latest = changes.groupBy("window_start", "query").agg(
-        F.max_by(F.struct("calls", "failures"), "batch_id").alias("_last")
+        F.max_by(F.struct("calls", "failures"), "micro_batch").alias("_last")
     )
     return latest.groupBy("window_start").agg(
         F.sum("_last.calls").alias("calls"),
