@@ -1,6 +1,7 @@
 """Percent rank, chronological split, numbering and top-k rules, checked
 against brute-force versions computed in plain Python."""
 
+from collections import Counter
 from fractions import Fraction
 
 from hypothesis import given, settings
@@ -122,3 +123,47 @@ def test_even_prefixes_are_balanced(spark, rows, k):
         prefix = ranked[:j]
         if all(prefix.count(g) < left[g] for g in "FM"):
             assert prefix.count("F") == prefix.count("M")
+
+
+def brute_reserved(rows, k, shares):
+    from decimal import Decimal
+
+    eligible = [r for r in rows if r[1] is not None and r[2] is not None]
+    best = sorted(eligible, key=lambda r: (-r[2], r[0]))
+    held = []
+    for g, share in shares.items():
+        seats = int(Decimal(share) * k)
+        held += [r for r in best if r[1] == g][:seats]
+    rest = [r for r in best if r not in held][: k - len(held)]
+    return [r[0] for r in sorted(held + rest, key=lambda r: (-r[2], r[0]))]
+
+
+@settings(max_examples=12, deadline=None)
+@given(
+    st.lists(st.tuples(st.one_of(st.none(), st.sampled_from("FMX")), st.one_of(st.none(), st.integers(0, 6))), min_size=1, max_size=25),
+    st.integers(1, 10),
+    st.sampled_from([{"F": "0.5"}, {"F": "0.3", "X": "0.2"}, {"M": "0.25"}, {"F": "0.5", "M": "0.5"}]),
+)
+def test_reserved_top_k_matches_brute_force(spark, data, k, shares):
+    rows = [(f"s{i:02d}", g, s) for i, (g, s) in enumerate(data)]
+    df = spark.createDataFrame(rows, "SongID string, g string, score long")
+    got = order_of(reserved_top_k(df, "g", "score", k, shares))
+    assert got == brute_reserved(rows, k, shares)
+
+
+@settings(max_examples=12, deadline=None)
+@given(
+    st.lists(st.tuples(st.one_of(st.none(), st.sampled_from("FMX")), st.one_of(st.none(), st.integers(0, 6))), min_size=1, max_size=25),
+    st.integers(1, 10),
+)
+def test_balanced_top_k_matches_brute_force(spark, data, k):
+    rows = [(f"s{i:02d}", g, s) for i, (g, s) in enumerate(data)]
+    df = spark.createDataFrame(rows, "SongID string, g string, score long")
+    eligible = sorted((r for r in rows if r[1] is not None and r[2] is not None), key=lambda r: (-r[2], r[0]))
+    seen = Counter()
+    keyed = []
+    for r in eligible:
+        seen[r[1]] += 1
+        keyed.append(((seen[r[1]], -r[2], r[0]), r[0]))
+    expected = [sid for _, sid in sorted(keyed)[:k]]
+    assert order_of(balanced_top_k(df, "g", "score", k)) == expected
