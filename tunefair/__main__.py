@@ -38,6 +38,7 @@ def jobs() -> dict[str, object]:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the named job and store its result."""
     parser = argparse.ArgumentParser(prog="tunefair", description="Run one catalog job and store its result.")
     parser.add_argument("job", choices=sorted(jobs()))
     parser.add_argument("root", help="folder holding <table>.parquet inputs")

@@ -62,6 +62,7 @@ def any_credit_contains(credits: str | Column, name: str | Column) -> Column:
 
 
 def any_credit_equals(credits: str | Column, name: str | Column) -> Column:
+    """True when some credited name equals ``name`` exactly; NULL names never match."""
     name = _col(name)
     return F.coalesce(F.exists(_col(credits), lambda a: F.coalesce(a["name"] == name, F.lit(False))), F.lit(False))
 

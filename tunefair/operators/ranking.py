@@ -36,6 +36,7 @@ def value_rank_counts(df: DataFrame, col: str) -> DataFrame:
 
 
 def percent_rank_column(less: str | Column = "less", n: str | Column = "n") -> Column:
+    """less / (n - 1), and 0 for a table of one row."""
     less = F.col(less) if isinstance(less, str) else less
     n = F.col(n) if isinstance(n, str) else n
     return F.when(n > 1, less / (n - 1)).otherwise(F.lit(0.0))

@@ -45,6 +45,7 @@ def build(tracks: DataFrame, features: DataFrame) -> DataFrame:
 
 
 def catalog_table(spark: SparkSession, root: str) -> DataFrame:
+    """The 16-column catalog as a lazy plan over the raw tables."""
     return build(consolidated_tracks(spark, root), distinct_features(read_feature_shards(spark, root)))
 
 
@@ -83,6 +84,7 @@ def clean(catalog: DataFrame) -> DataFrame:
 
 
 def prepared_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned catalog (one complete row per SongID) as a lazy plan over the raw tables."""
     return clean(catalog_table(spark, root))
 
 
@@ -93,6 +95,7 @@ def catalog_or(spark: SparkSession, root: str, prepared: DataFrame | None = None
 
 
 def clean_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The catalog cleaned into one complete row per track, Year as INT and Gender as 1 (female) or 0."""
     return prepared_catalog(spark, root)
 
 
@@ -102,10 +105,12 @@ def split(prepared: DataFrame) -> DataFrame:
 
 
 def split_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The prepared catalog with its chronological part in ``split``."""
     return split(prepared_catalog(spark, root))
 
 
 def split_by_release_year(spark: SparkSession, root: str) -> DataFrame:
+    """Every prepared row with its part: train, validation or test by the percent rank of Year."""
     return split_catalog(spark, root)
 
 
@@ -147,6 +152,7 @@ def split_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_year_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per (part, Year); each year lands in exactly one part."""
     return split_catalog(spark, root).groupBy("split", "Year").agg(F.count(F.lit(1)).alias("rows"))
 
 

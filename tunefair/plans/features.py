@@ -48,6 +48,7 @@ def collect_audio_features(spark: SparkSession, root: str, out: str | None = Non
 
 
 def zip_feature_results(spark: SparkSession, root: str) -> DataFrame:
+    """Each requested id of a successful batch next to the answer at its position, NaN kept as stored."""
     z = zipped_answers(read_table(spark, root, "feature_responses"))
     return z.select(
         "batch_id",
@@ -59,6 +60,7 @@ def zip_feature_results(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalize_missing_features(spark: SparkSession, root: str) -> DataFrame:
+    """Flat feature rows with every NaN cell given as NULL, so missing has one representation."""
     rows = read_table(spark, root, "feature_rows")
     return rows.select("SongID", *[tf.nan_to_null(f).alias(f) for f in FEATURES], "shard")
 

@@ -41,11 +41,13 @@ def read_artist_dump(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_gender_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Artist records labelled exactly 'Female' or 'Male'; repeats stay."""
     records = read_table(spark, root, "artist_records")
     return keep_categories(records, "gender", LABELS).select("record_id", "name", "gender")
 
 
 def encode_gender(spark: SparkSession, root: str) -> DataFrame:
+    """Every record with its gender code: 1 for exactly 'Female', 0 for exactly 'Male', else NULL."""
     records = read_table(spark, root, "artist_records")
     return records.select("record_id", "gender", tf.encode_gender("gender").alias("gender_code"))
 

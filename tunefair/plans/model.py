@@ -58,6 +58,7 @@ def usable(df: DataFrame) -> DataFrame:
 
 
 def assembler() -> VectorAssembler:
+    """Packs the 13 predictors into one vector column."""
     return VectorAssembler(inputCols=list(PREDICTORS), outputCol="features")
 
 
@@ -68,6 +69,7 @@ def training_frame(prepared: DataFrame) -> DataFrame:
 
 
 def assemble_training_frame(spark: SparkSession, root: str) -> DataFrame:
+    """SongID, the label as DOUBLE and the predictors as an array, one row per usable prepared track."""
     frame = training_frame(prepared_catalog(spark, root))
     return frame.select("SongID", "label", vector_to_array("features").alias("features"))
 
@@ -164,6 +166,7 @@ def most_frequent(train: DataFrame, col: str = LABEL) -> int | None:
 
 
 def train_mean(train: DataFrame, col: str = LABEL) -> float | None:
+    """Mean of ``col`` over the usable train rows, as one scalar."""
     return usable(train).agg(F.avg(col).alias("v")).first()["v"]
 
 
@@ -186,6 +189,7 @@ def predict(model: PipelineModel, rows: DataFrame, task: str = "classify", mode:
 
 
 def stored_split(spark: SparkSession, root: str, out: str) -> dict[str, DataFrame]:
+    """Compute the split of the raw tables in ``root`` and store its parts under ``out``."""
     return store_splits(split_catalog(spark, root), f"{out}/split")
 
 
@@ -214,6 +218,7 @@ def regression_scores(spark: SparkSession, root: str, out: str) -> DataFrame:
 
 
 def popularity_forest_regression(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Fit a forest regression on train, store it, and score the validation and test parts."""
     out = out or new_run_dir(spark, "regressor")
     scores = regression_scores(spark, root, out)
     return scores.select("SongID", "split", LABEL, "prediction")

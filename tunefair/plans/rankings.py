@@ -18,11 +18,13 @@ FEMALE_SHARE = "0.5"
 
 
 def top_k_popular(spark: SparkSession, root: str, k: int = 100, prepared: DataFrame | None = None) -> DataFrame:
+    """The k most popular prepared tracks, ties by SongID."""
     best = top_k(catalog_or(spark, root, prepared), "Popularity", k)
     return best.select("rank", "SongID", "Artist", "Gender", "Popularity")
 
 
 def balanced_top_k(spark: SparkSession, root: str, k: int = 50, prepared: DataFrame | None = None) -> DataFrame:
+    """Round-robin balanced top k with each track's rank inside its gender."""
     ranked = balanced(catalog_or(spark, root, prepared), "Gender", "Popularity", k)
     return ranked.select("rank", "SongID", "Gender", "Popularity", "group_rank")
 
@@ -35,6 +37,7 @@ def balanced_popularity_ranking(spark: SparkSession, root: str, k: int = 100, pr
 
 
 def balanced_top_k_per_year(spark: SparkSession, root: str, k: int = 10, prepared: DataFrame | None = None) -> DataFrame:
+    """The round-robin balanced top k for every release year."""
     prepared = catalog_or(spark, root, prepared).where(F.col("Year").isNotNull())
     ranked = balanced(prepared, "Gender", "Popularity", k, partition_by=["Year"])
     return ranked.select("Year", "rank", "SongID", "Gender", "Popularity")

@@ -24,12 +24,14 @@ def _female() -> F.Column:
 
 
 def female_share_by_year(spark: SparkSession, root: str, prepared: DataFrame | None = None) -> DataFrame:
+    """Prepared tracks and the female share per release year (NULL as its own year)."""
     prepared = catalog_or(spark, root, prepared)
     per = prepared.groupBy("Year").agg(F.count(F.lit(1)).alias("tracks"), F.count_if(_female()).alias("female"))
     return per.withColumn("female_share", share(F.col("female"), F.col("tracks")))
 
 
 def popularity_by_gender_year(spark: SparkSession, root: str, prepared: DataFrame | None = None) -> DataFrame:
+    """Mean popularity and share of zero popularity per release year and gender."""
     prepared = catalog_or(spark, root, prepared)
     return prepared.groupBy("Year", "Gender").agg(
         F.count(F.lit(1)).alias("tracks"),
@@ -39,6 +41,7 @@ def popularity_by_gender_year(spark: SparkSession, root: str, prepared: DataFram
 
 
 def feature_means_by_gender(spark: SparkSession, root: str, prepared: DataFrame | None = None) -> DataFrame:
+    """Mean of every audio feature for female and for male artists' tracks."""
     prepared = catalog_or(spark, root, prepared)
     return prepared.groupBy("Gender").agg(F.count(F.lit(1)).alias("tracks"), *[F.avg(f).alias(f) for f in FEATURES])
 
@@ -59,6 +62,7 @@ def artist_stats(prepared: DataFrame) -> DataFrame:
 
 
 def artist_popularity_summary(spark: SparkSession, root: str, prepared: DataFrame | None = None) -> DataFrame:
+    """Tracks, popularity and year range per artist name."""
     return artist_stats(catalog_or(spark, root, prepared))
 
 
@@ -85,6 +89,7 @@ def female_share_top_k_by_year(spark: SparkSession, root: str, k: int = 100, pre
 
 
 def popularity_decile_shares(spark: SparkSession, root: str, prepared: DataFrame | None = None) -> DataFrame:
+    """Female share per ten-point popularity band (100 counted in the top band)."""
     prepared = catalog_or(spark, root, prepared)
     band = F.least(F.floor(F.col("Popularity") / 10) * 10, F.lit(90)).cast("int")
     per = prepared.where(F.col("Popularity").isNotNull()).groupBy(band.alias("band_lo")).agg(
@@ -94,6 +99,7 @@ def popularity_decile_shares(spark: SparkSession, root: str, prepared: DataFrame
 
 
 def feature_summary_stats(spark: SparkSession, root: str, prepared: DataFrame | None = None) -> DataFrame:
+    """Count, mean, sample standard deviation, minimum and maximum of each audio feature."""
     return column_summary(catalog_or(spark, root, prepared), FEATURES)
 
 
@@ -119,11 +125,13 @@ def representation_gap(spark: SparkSession, root: str, prepared: DataFrame | Non
 
 
 def correlation_pairs(spark: SparkSession, root: str, prepared: DataFrame | None = None) -> DataFrame:
+    """Pearson correlation of every pair among gender, popularity, year and the audio features."""
     prepared = catalog_or(spark, root, prepared).where(F.col("Year").isNotNull())
     return pair_correlations(prepared, CORRELATION_COLUMNS)
 
 
 def correlation_table(spark: SparkSession, root: str, prepared: DataFrame | None = None) -> DataFrame:
+    """The correlation matrix as a square table labelled by column name."""
     return square_table(correlation_pairs(spark, root, prepared), CORRELATION_COLUMNS)
 
 
@@ -132,6 +140,7 @@ POPULARITY_QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.99)
 
 
 def approx_popularity_quantiles(spark: SparkSession, root: str, prepared: DataFrame | None = None) -> DataFrame:
+    """Popularity quantiles per gender within a rank error of 1% of the group size."""
     prepared = catalog_or(spark, root, prepared)
     est = approx_quantiles(prepared, ["Gender"], "Popularity", POPULARITY_QUANTILES, 0.01)
     return est.select("Gender", "q", F.col("value").cast("long"))

@@ -24,6 +24,7 @@ TRACK_SHARD_COLUMNS = ("response_id", "item_pos", "Artist", "Gender", "SongId",
 
 
 def is_answered() -> F.Column:
+    """A search call that returned tracks without an error."""
     return F.col("error").isNull() & F.col("tracks").isNotNull()
 
 
@@ -75,6 +76,7 @@ def collect_track_hits(spark: SparkSession, root: str, out: str | None = None) -
 
 
 def flatten_search_items(spark: SparkSession, root: str) -> DataFrame:
+    """One row per hit of every successful search answer, nested fields as columns."""
     flat = successful_items(read_table(spark, root, "search_responses"))
     credits = F.col("item.artists")
     return flat.select(

@@ -27,6 +27,7 @@ def consolidate(tracks: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def consolidated_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """All stored track rows relabelled by resolved artist labels, as a lazy plan."""
     return consolidate(read_table(spark, root, "track_hits"), artist_labels(spark, root))
 
 
@@ -37,6 +38,7 @@ def consolidate_tracks(spark: SparkSession, root: str, out: str | None = None) -
 
 
 def distinct_track_hits(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct stored track row once (NULL equal to NULL)."""
     return read_table(spark, root, "track_hits").distinct()
 
 
@@ -116,6 +118,7 @@ BANDS = (("=0", "= 0"), ("<10", "< 10"), (">10", "> 10"), (">80", "> 80"))
 
 
 def band_condition(test: str, score: str = "Popularity"):
+    """The test of one popularity band as a column."""
     return F.expr(f"`{score}` {test}")
 
 

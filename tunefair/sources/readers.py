@@ -23,6 +23,7 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """A Parquet dataset, with a declared schema when one is given."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)

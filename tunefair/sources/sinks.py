@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 
 def write_stage(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` to ``path`` (failing if it exists by default) and return the stored table."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
