@@ -167,3 +167,11 @@ def test_balanced_top_k_matches_brute_force(spark, data, k):
         keyed.append(((seen[r[1]], -r[2], r[0]), r[0]))
     expected = [sid for _, sid in sorted(keyed)[:k]]
     assert order_of(balanced_top_k(df, "g", "score", k)) == expected
+
+
+def test_balanced_top_k_beyond_the_partial_limit_threshold(spark):
+    rows = [(f"s{i:04d}", "F" if i % 3 else "M", i % 97) for i in range(2400)]
+    df = spark.createDataFrame(rows, "SongID string, g string, score long")
+    ranked = balanced_top_k(df, "g", "score", 1500).orderBy("rank").collect()
+    assert len(ranked) == 1500 and [r["rank"] for r in ranked] == list(range(1, 1501))
+    assert sum(r["g"] == "M" for r in ranked) == 750

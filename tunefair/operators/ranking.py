@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 
 from tunefair.operators.joins import broadcast_if_bounded
 
-# Spark applies the partial per-partition top-k only up to this many rows per group.
-MAX_GROUP_LIMIT = 1000
+# Spark plans the partial per-partition top-k (WindowGroupLimit) only for k up
+# to spark.sql.optimizer.windowGroupLimitThreshold, 1000 by default; above it
+# the rankings stay exact but sort whole groups, so raise that setting for a
+# larger k.
+GROUP_LIMIT_THRESHOLD = 1000
 
 
 def value_rank_counts(df: DataFrame, col: str) -> DataFrame:
@@ -167,8 +170,6 @@ def balanced_top_k(
 
     With ``partition_by`` the ranking is built separately per partition value.
     """
-    if k > MAX_GROUP_LIMIT:
-        raise ValueError(f"k must be at most {MAX_GROUP_LIMIT}")
     parts = list(partition_by)
     eligible = df.where(F.col(group).isNotNull() & F.col(score).isNotNull())
     within = Window.partitionBy(*parts, group).orderBy(*_order(score, tiebreak))
