@@ -166,3 +166,22 @@ def approx_distinct_artists_per_shard(spark: SparkSession, root: str) -> DataFra
     est = approx_distinct(hits, ["shard"], "Artist", 0.05)
     return est.select("shard", "tracks", F.col("approx").alias("approx_artists"))
 
+
+
+def female_share_by_shard(spark: SparkSession, root: str) -> DataFrame:
+    """Per scrape round, after relabelling: labelled track rows, female rows and
+    their share, and the female share among the round's distinct names, to
+    see whether some rounds under-sample female artists."""
+    hits = read_table(spark, root, "track_hits")
+    joined = relabel(hits, artist_labels(spark, root))
+    female = F.col("_label") == FEMALE
+    per = joined.groupBy("shard").agg(
+        F.count(F.lit(1)).alias("tracks"),
+        F.count_if(female).alias("female"),
+        F.count_distinct("Artist").alias("artists"),
+        F.count_distinct(F.when(female, F.col("Artist"))).alias("female_artists"),
+    )
+    return per.select(
+        "shard", "tracks", "female", share(F.col("female"), F.col("tracks")).alias("female_share"),
+        "artists", share(F.col("female_artists"), F.col("artists")).alias("female_artist_share"),
+    )
