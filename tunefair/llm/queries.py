@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunefair.llm import exact_dedup, language_id, line_dedup, url_reputation
+from tunefair.llm import exact_dedup, language_id, line_dedup, quality, url_reputation
 from tunefair.llm.tables import corpus_table
 
 URL_RULES = (
@@ -51,3 +51,14 @@ def common_line_removal(spark: SparkSession, root: str) -> DataFrame:
     n_lines = (F.length("text") - F.length(F.replace("text", F.lit("\n"))) + 1).cast("long")
     kept = line_dedup.drop_common_lines(docs.withColumn("n_lines", n_lines), min_docs=10)
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def trusted_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Ids of the documents labelled as good and harmless."""
+    return corpus_table(spark, root, "labels").where("quality = 1 AND toxic = 0").select("doc_id")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality counts and the keep decision for every document."""
+    docs = corpus_table(spark, root, "documents")
+    return quality.judge_quality(docs, quality.ngram_weights(docs, trusted_documents(spark, root)))
