@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunefair.llm import exact_dedup, language_id, line_dedup, quality, url_reputation
+from tunefair.llm import exact_dedup, language_id, line_dedup, packing, quality, url_reputation
 from tunefair.llm.tables import corpus_table
 
 URL_RULES = (
@@ -62,3 +65,13 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality counts and the keep decision for every document."""
     docs = corpus_table(spark, root, "documents")
     return quality.judge_quality(docs, quality.ngram_weights(docs, trusted_documents(spark, root)))
+
+
+def tokenizer_file(name: str) -> Path:
+    """A tokenizer's file in the folder that the environment variable TOKENIZER_DIR names."""
+    return Path(os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """The place of every tokenised document in training sequences of 2048 tokens."""
+    return packing.packed_documents(corpus_table(spark, root, "documents"), tokenizer_file("word_bpe_49k.json").read_text())
