@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunefair.llm import exact_dedup, language_id, line_dedup, packing, quality, url_reputation
+from tunefair.llm import exact_dedup, language_id, line_dedup, ngram_join, packing, quality, url_reputation
 from tunefair.llm.tables import corpus_table
 
 URL_RULES = (
@@ -75,3 +75,8 @@ def tokenizer_file(name: str) -> Path:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """The place of every tokenised document in training sequences of 2048 tokens."""
     return packing.packed_documents(corpus_table(spark, root, "documents"), tokenizer_file("word_bpe_49k.json").read_text())
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents linked by a similarity of 0.8 on five-word runs."""
+    return ngram_join.similar_documents(corpus_table(spark, root, "documents"))
