@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunefair.llm import exact_dedup, language_id, line_dedup, ngram_join, packing, quality, url_reputation
+from tunefair.llm import exact_dedup, language_id, licence_scan, line_dedup, ngram_join, packing, quality, url_reputation
 from tunefair.llm.tables import corpus_table
 
 URL_RULES = (
@@ -80,3 +80,8 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents linked by a similarity of 0.8 on five-word runs."""
     return ngram_join.similar_documents(corpus_table(spark, root, "documents"))
+
+
+def licence_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Licence texts and notices found in the documents."""
+    return licence_scan.find_licences(corpus_table(spark, root, "documents"))

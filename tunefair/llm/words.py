@@ -44,15 +44,16 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def word_hashes(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, lower: bool = True, separators: np.ndarray = SEPARATORS) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit hashes of all words of ``texts`` in order, and the bounds of
-    each text's words among them. ``lower`` lower-cases A-Z first."""
+    each text's words among them. ``lower`` lower-cases A-Z first; ``separators``
+    marks the byte values that end a word."""
     raw, bounds = text_bytes(texts)
     hashes, starts = [], []
     at = 0
     while at < len(raw):
-        end = window_end(raw, at)
-        first, h = _hash_window(raw[at:end], bounds, at, LOWER_KEYS if lower else BYTE_KEYS)
+        end = window_end(raw, at, separators)
+        first, h = _hash_window(raw[at:end], bounds, at, LOWER_KEYS if lower else BYTE_KEYS, separators)
         hashes.append(h)
         starts.append(first + at)
         at = end
@@ -61,19 +62,19 @@ def word_hashes(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.nda
     return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), bounds)
 
 
-def window_end(raw: np.ndarray, at: int) -> int:
+def window_end(raw: np.ndarray, at: int, separators: np.ndarray = SEPARATORS) -> int:
     """Where a window that begins at ``at`` ends: after a separator, so that no word is cut."""
     end = min(at + WINDOW, len(raw))
     while end < len(raw):
-        cuts = np.flatnonzero(SEPARATORS[raw[end : end + WINDOW]])
+        cuts = np.flatnonzero(separators[raw[end : end + WINDOW]])
         if len(cuts):
             return end + int(cuts[0]) + 1
         end = min(end + WINDOW, len(raw))
     return end
 
 
-def _hash_window(raw: np.ndarray, bounds: np.ndarray, at: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    inside = ~SEPARATORS[raw]
+def _hash_window(raw: np.ndarray, bounds: np.ndarray, at: int, keys: np.ndarray, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    inside = ~separators[raw]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     cuts = bounds[(bounds >= at) & (bounds < at + len(raw))] - at
