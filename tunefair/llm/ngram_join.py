@@ -6,11 +6,15 @@ stands for all. The others are compared by a sparse matrix product, documents by
 n-grams times its transpose, whose blocks are chosen so that no pair that could
 link is left out:
 
-* If two sets are similar, they share one of their first n-grams in any fixed
-  order (about a fifth of each set for a similarity of 0.8). The order puts
-  n-grams that many documents share last, as they tell little.
-* Documents that are connected through such n-grams form a block. Blocks too
-  large for a task are cut into parts, and every pair of parts is a block.
+* N-grams with low hashes, a third of all, are sorted once to find those that
+  several documents share. Pairs that share rare ones are counted. Two similar
+  sets differ in so few n-grams that most of the smaller one's low n-grams must
+  be among them; pairs with fewer are discarded.
+* In a fixed order with the common n-grams last, similar sets share one of their
+  first n-grams (about a fifth of each for a similarity of 0.8). Documents with
+  too few rare n-grams to fill that fifth are connected through common ones.
+* Connected documents form a block. Blocks too large for a task are cut into
+  parts, and every pair of parts is a block.
 * Within a block the product accumulates the overlap of each pair, and pairs
   below the overlap that their sizes require are discarded.
 """
@@ -29,9 +33,8 @@ from tunefair.llm.components import connected_components, local_components
 from tunefair.llm.tables import stored
 from tunefair.llm.words import shingle_sets, slices
 
-COUNTED = np.uint64(int(0.4 * 2**64))  # n-grams with smaller hashes are counted to find the common ones
-COMMON_DOCS = 10
-MOST_COMMON = 1 << 20  # size of the table of common n-grams, which only affects the order
+LOW = np.uint64(2**64 // 3)
+COMMON_DOCS = 10  # an n-gram of so many documents is common
 BLOCK_DOCS, BLOCK_NGRAMS = 3000, 4_000_000
 
 
@@ -87,20 +90,12 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, doc_id:
             digests = pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary())
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array([len(s) for s in sets], pa.int64()), digests], ["id", "n", "digest"])
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            grams = [s[: np.searchsorted(s, COUNTED)] for s in shingle_sets(batch["text"], size)]
-            found, docs_with = np.unique(np.concatenate(grams), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(docs_with)], ["gram", "docs"])
-
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
     sets = stored(rows.mapInArrow(described, "id long, n long, digest binary"), "ngram-sets")
     classes = stored(sets.where("id IS NOT NULL AND n > 0").groupBy("digest").agg(F.min("id").alias("id"), F.first("n").alias("n")), "ngram-classes")
 
     usable = rows.where("id IS NOT NULL AND text IS NOT NULL")
-    often = usable.mapInArrow(counted, "gram long, docs long").groupBy("gram").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= COMMON_DOCS)
-    common = np.sort(np.array([r["gram"] for r in often.orderBy(F.desc("docs"), "gram").limit(MOST_COMMON).select("gram").toLocalIterator()], np.int64).view(np.uint64))
-    blocks = _blocks(usable, classes, common, size, percent)
+    blocks = _blocks(_candidates(usable, size, percent), classes)
 
     def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in _by_block(batches):
@@ -118,27 +113,46 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, doc_id:
     return sets.join(owners, "digest", "left").select(F.col("id").alias(doc_id), F.col("n").alias("n_shingles"), F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"))
 
 
-def _blocks(usable: DataFrame, classes: DataFrame, common: np.ndarray, size: int, percent: int) -> DataFrame:
-    """(id, block, part) such that any two similar documents meet in a (block, part)."""
+def _candidates(usable: DataFrame, size: int, percent: int) -> DataFrame:
+    """Edges (a, b) that connect any two similar documents, directly or through others."""
 
-    def leading(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def low_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             sets = list(shingle_sets(batch["text"], size))
             sizes = np.array([len(s) for s in sets], np.int64)
-            grams = np.concatenate(sets)
-            rows = np.repeat(np.arange(len(sets)), sizes)
-            late = np.isin(grams, common)
-            order = np.lexsort((late, rows))  # stable: by document, common n-grams last, then by hash
-            within = np.arange(len(grams)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            first = (sizes + -percent * sizes // 100 + 1)[rows]
-            chosen = order[within < first]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(grams[chosen].view(np.int64)), batch["id"].take(pa.array(rows[chosen])), pa.array(sizes[rows[chosen]].astype(np.int32))], ["gram", "id", "n"]
-            )
-
+            low = np.array([np.searchsorted(s, LOW) for s in sets], np.int64)
+            taken = np.where(sizes > 0, np.maximum(low, sizes + -percent * sizes // 100 + 1), 0)
+            grams = np.concatenate([s[:t] for s, t in zip(sets, taken)])
+            per_row = lambda x: pa.array(np.repeat(x, taken).astype(np.int32))
+            ids = batch["id"].take(per_row(np.arange(len(sets))))
+            yield pa.RecordBatch.from_arrays([pa.array((grams >> np.uint64(1)).view(np.int64)), ids, per_row(sizes), per_row(low)], ["gram", "id", "n", "low"])
+
+    holders = F.count("*").over(Window.partitionBy("gram"))
+    grams = usable.mapInArrow(low_ngrams, "gram long, id long, n int, low int")
+    shared = stored(grams.withColumn("holders", holders).where("holders > 1"), "shared-ngrams")
+    rare, common = shared.where(F.col("holders") < COMMON_DOCS), shared.where(F.col("holders") >= COMMON_DOCS)
+    commons = common.groupBy("id").agg(F.count("*").alias("common"))
+
+    one, other = (rare.select("gram", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "low"))) for side in "ab")
+    pairs = one.join(other, "gram").where("id_a < id_b").groupBy("id_a", "id_b").agg(F.count("*").alias("both"), *(F.first(c).alias(c) for c in ("n_a", "n_b", "low_a", "low_b")))
+    overlap = F.ceil(percent * (F.col("n_a") + F.col("n_b")) / (100 + percent) - 1e-6)
+    missing = lambda side: F.col(f"low_{side}") - (F.col(f"n_{side}") - overlap)  # low n-grams of one side that the other must hold, rare or common
+    pairs = pairs.where((overlap <= F.least("n_a", "n_b"))).select("id_a", "id_b", "both", missing("a").alias("must_a"), missing("b").alias("must_b"))
+    for side in "ab":
+        pairs = pairs.join(commons.select(F.col("id").alias(f"id_{side}"), F.col("common").alias(f"common_{side}")), f"id_{side}", "left")
+        pairs = pairs.where(F.col("both") + F.coalesce(f"common_{side}", F.lit(0)) >= F.col(f"must_{side}"))
+
+    first = F.col("n") - F.ceil(percent * F.col("n") / 100 - 1e-6) + 1
+    spare = F.greatest("low", first) - F.col("common")  # rare n-grams of a document
+    placed = F.row_number().over(Window.partitionBy("id").orderBy("gram"))
+    leading = common.join(commons, "id").where(spare < first).withColumn("place", placed).where(F.col("place") <= first - spare)
     by_gram = Window.partitionBy("gram").orderBy("n", "id")
-    near = usable.mapInArrow(leading, "gram long, id long, n int").select("id", "n", F.lag("id").over(by_gram).alias("b"), F.lag("n").over(by_gram).alias("m"))
-    edges = near.where(100 * F.col("m") >= percent * F.col("n")).select(F.col("id").alias("a"), "b")
+    near = leading.select("id", "n", F.lag("id").over(by_gram).alias("b"), F.lag("n").over(by_gram).alias("m")).where(100 * F.col("m") >= percent * F.col("n"))
+    return pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).union(near.select("id", "b"))
+
+
+def _blocks(edges: DataFrame, classes: DataFrame) -> DataFrame:
+    """(id, block, part) such that any two similar documents meet in a (block, part)."""
     members = connected_components(edges).join(classes.select(F.col("id").alias("node"), "n"), "node")
     totals = members.groupBy("component").agg(F.count("*").alias("docs"), F.sum("n").alias("ngrams")).where("docs > 1")
     parts = F.ceil(F.greatest(F.col("docs") / BLOCK_DOCS, F.col("ngrams") / BLOCK_NGRAMS))
