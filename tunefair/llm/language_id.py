@@ -19,6 +19,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -172,28 +173,45 @@ def identify_language(docs: DataFrame, training: dict[str, str], doc_id: str = "
     ``und``. ``phrase_chars`` is the mean length of the winner's phrases: near 1
     or 2 for text that resembles no trained language. Whole texts are parsed.
     """
-    names = sorted(training)
     learned = tuple(sorted(training.items()))
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 4 << 20):
-            texts = [t or "" for t in batch["text"].to_pylist()]
-            best, score, mean = np.full(len(texts), len(names)), np.zeros(len(texts)), np.zeros(len(texts))
-            if names:
-                parser = _parser(learned)
-                phrases, sizes = parser.phrases(texts)
-                bits = phrases * parser.cost[:, None]
-                best = np.where(sizes > 0, bits.argmin(axis=0), len(names))
-                score = np.where(sizes > 0, 1 / np.exp2(np.maximum(bits.min(axis=0) - bits, -1000)).sum(axis=0), 0)
-                mean = sizes / np.maximum(phrases[bits.argmin(axis=0), np.arange(len(texts))], 1)
-            chosen = pa.array([*names, "und"]).take(pa.array(best))
-            yield pa.RecordBatch.from_arrays([batch["id"], chosen, pa.array(score), pa.array(mean)], ["id", "lang_pred", "score", "phrase_chars"])
+            yield pa.RecordBatch.from_arrays([batch["id"], *_predict(batch["text"], learned)], ["id", "lang_pred", "score", "phrase_chars"])
 
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).cast("string").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(predicted, f"id {kind}, lang_pred string, score double, phrase_chars double").withColumnRenamed("id", doc_id)
 
 
+def keep_identified(docs: DataFrame, training: dict[str, str], least_phrase: float = 2.0, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text resembles a trained language: it has
+    letters, and its phrases are ``least_phrase`` characters long on average.
+    All columns stay as they are. Without any training text no row stays."""
+    learned = tuple(sorted(training.items()))
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, text, 4 << 20):
+            yield batch.filter(pc.greater_equal(_predict(batch[text], learned)[2], least_phrase))
+
+    return docs.mapInArrow(kept, docs.schema)
+
+
+def _predict(column: pa.Array, learned: tuple[tuple[str, str], ...]) -> tuple[pa.Array, pa.Array, pa.Array]:
+    """Language, score and mean phrase length of each text."""
+    texts, names = [t or "" for t in column.to_pylist()], [name for name, _ in learned]
+    best, score, mean = np.full(len(texts), len(names)), np.zeros(len(texts)), np.zeros(len(texts))
+    if names:
+        parser = _parser(learned)
+        phrases, sizes = parser.phrases(texts)
+        bits = phrases * parser.cost[:, None]
+        winner = bits.argmin(axis=0)
+        best = np.where(sizes > 0, winner, len(names))
+        score = np.where(sizes > 0, 1 / np.exp2(np.maximum(bits.min(axis=0) - bits, -1000)).sum(axis=0), 0)
+        mean = sizes / np.maximum(phrases[winner, np.arange(len(texts))], 1)
+    return pa.array([*names, "und"]).take(pa.array(best)), pa.array(score), pa.array(mean)
+
+
 def held_out(doc_id: Column, parts: int, part: int) -> Column:
     """Whether the CRC-32 of the id, written as text, leaves the remainder ``part``."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % parts == part, F.lit(False))

@@ -106,6 +106,17 @@ def likeness(text: Column, weights: list[float]) -> Column:
     return _let(token_hashes(text), lambda h: F.when(F.size(h) > 0, sums(h) / (2 * F.size(h))).otherwise(0.0))
 
 
+def _failed(words: Column, repeated: Column, fewest_words: int, most_repeated: int) -> Column:
+    return (words < fewest_words) | (100 * repeated > most_repeated * words)
+
+
+def good_text(text: Column, weights: list[float], least: float = -0.25, fewest_words: int = 10, most_repeated: int = 20) -> Column:
+    """Whether ``judge_quality`` keeps a text; false for NULL."""
+    words = word_list(text)
+    failed = _let(words, lambda w: _failed(F.size(w), repeated_window_words(w), fewest_words, most_repeated))
+    return F.coalesce(~failed & (likeness(text, weights) >= least), F.lit(False))
+
+
 def judge_quality(docs: DataFrame, weights: list[float], doc_id: str = "doc_id", text: str = "text", least: float = -0.25, fewest_words: int = 10, most_repeated: int = 20) -> DataFrame:
     """One row per row of ``docs``: id, the counts of ``base_signals``,
     ``base_failed``, ``kept`` and ``likeness``.
@@ -118,5 +129,5 @@ def judge_quality(docs: DataFrame, weights: list[float], doc_id: str = "doc_id",
     content = F.coalesce("_text", F.lit(""))
     rows = docs.select(F.col(doc_id), F.col(text).cast("string").alias("_text"))
     judged = rows.select(doc_id, *(c.alias(name) for name, c in base_signals(content).items()), likeness(content, weights).alias("likeness"))
-    failed = (F.col("n_words") < fewest_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
+    failed = _failed(F.col("n_words"), F.col("n_repeat_words"), fewest_words, most_repeated)
     return judged.select(*(c for c in judged.columns if c != "likeness"), failed.alias("base_failed"), (~failed & (F.col("likeness") >= least)).alias("kept"), "likeness")
