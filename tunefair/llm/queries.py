@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunefair.llm import exact_dedup, language_id, licence_scan, line_dedup, ngram_join, packing, quality, url_reputation
+from tunefair.llm import exact_dedup, language_id, language_model, licence_scan, line_dedup, ngram_join, packing, quality, url_reputation
 from tunefair.llm.tables import corpus_table
 
 URL_RULES = (
@@ -85,3 +85,11 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def licence_passages(spark: SparkSession, root: str) -> DataFrame:
     """Licence texts and notices found in the documents."""
     return licence_scan.find_licences(corpus_table(spark, root, "documents"))
+
+
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """The log10 probability of every document under a language model learned
+    from six sevenths of them."""
+    out = language_id.held_out(F.col("doc_id"), 7, 2)
+    scored = language_model.score_texts(corpus_table(spark, root, "documents").withColumn("learn", ~out), "learn")
+    return scored.select("doc_id", out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
