@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunefair.llm import exact_dedup, language_id, language_model, licence_scan, line_dedup, ngram_join, packing, quality, url_reputation
+from tunefair.llm import byte_bpe, exact_dedup, language_id, language_model, licence_scan, line_dedup, ngram_join, packing, quality, url_reputation
 from tunefair.llm.tables import corpus_table
 
 URL_RULES = (
@@ -93,3 +93,11 @@ def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
     out = language_id.held_out(F.col("doc_id"), 7, 2)
     scored = language_model.score_texts(corpus_table(spark, root, "documents").withColumn("learn", ~out), "learn")
     return scored.select("doc_id", out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's byte-level BPE ids and of the text decoded from them."""
+    ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken").read_text())
+    found = byte_bpe.encode_documents(corpus_table(spark, root, "documents"), ranks)
+    digest = lambda content: F.sha2(content, 256)
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), digest(byte_bpe.little_endian(F.col("ids"))).alias("ids_sha256"), digest("bytes").alias("decoded_sha256"))
