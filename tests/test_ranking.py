@@ -1,9 +1,11 @@
 """Percent rank, chronological split, numbering and top-k rules, checked
 against brute-force versions computed in plain Python."""
 
+import hashlib
 from collections import Counter
 from fractions import Fraction
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Window
@@ -175,3 +177,17 @@ def test_balanced_top_k_beyond_the_partial_limit_threshold(spark):
     ranked = balanced_top_k(df, "g", "score", 1500).orderBy("rank").collect()
     assert len(ranked) == 1500 and [r["rank"] for r in ranked] == list(range(1, 1501))
     assert sum(r["g"] == "M" for r in ranked) == 750
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_numbering_many_rows_with_other_columns(spark, reuse):
+    """Beyond the range sample, with all columns read, whether or not Spark reuses exchanges."""
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        df = spark.range(60_000).selectExpr("sha1(cast(id AS string)) AS name", "id % 7 AS other", "id")
+        rows = global_row_number(df, ["name"]).collect()
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)
+    expected = sorted((hashlib.sha1(str(i).encode()).hexdigest(), i % 7, i) for i in range(60_000))
+    assert sorted((r["position"], r["name"], r["other"], r["id"]) for r in rows) == [(k + 1, *e) for k, e in enumerate(expected)]

@@ -25,7 +25,7 @@ def release_year(date: str | Column) -> Column:
 def whole_number(text: str | Column) -> Column:
     """Text of digits only as an INT ('0000' is 0); anything else is NULL."""
     c = _col(text)
-    return F.when(c.rlike("^[0-9]+$"), c.try_cast("int"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("int"))
 
 
 def encode_category(c: str | Column, mapping: Mapping[str, int]) -> Column:

@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunefair.operators.joins import broadcast_if_bounded
+from tunefair.session import new_run_dir
+from tunefair.sources.sinks import write_stage
 
 # Spark plans the partial per-partition top-k (WindowGroupLimit) only for k up
 # to spark.sql.optimizer.windowGroupLimitThreshold, 1000 by default; above it
@@ -91,8 +93,10 @@ def running_total(
     in ascending ``order_by`` order (NULL first), without a single-partition
     sort. ``order_by`` should make the order total.
 
-    The rows are range-partitioned; each row's total is the running sum inside
-    its range partition plus the sums of all earlier partitions. The table of
+    The rows are range-partitioned and stored with their partition's number;
+    each row's total is the running sum inside its partition plus the sums of
+    all earlier ones. Both parts must come from the stored rows: range bounds
+    are sampled, so partitioning a second time could cut elsewhere. The table of
     per-partition sums has one row per partition, so broadcasting it is
     bounded by the partition count. With ``total`` the grand sum is attached
     as a column of that name.
@@ -101,6 +105,7 @@ def running_total(
     w = F.col(weight) if isinstance(weight, str) else weight
     n_parts = partitions or df.sparkSession.sparkContext.defaultParallelism
     ranged = df.repartitionByRange(n_parts, *keys).withColumn("_pid", F.spark_partition_id()).withColumn("_w", w)
+    ranged = write_stage(ranged, f"{new_run_dir(df.sparkSession, 'ranges')}/table")
     within = Window.partitionBy("_pid").orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("_local", F.sum("_w").over(within))
     sizes = ranged.groupBy("_pid").agg(F.sum("_w").alias("_size"))

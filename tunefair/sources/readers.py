@@ -43,14 +43,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A raw table read as a stream of arriving files.
 
-    The path is given as a glob so that both a folder of part files and a
-    single file work as the source.
+    The path is given as a glob, which lets both a folder of part files and a
+    single file be the source. The glob matches only the table's own name.
     """
     reader = spark.readStream.schema(RAW_TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(root, name)
-    return reader.parquet(path + "*" if not path.endswith("*") else path)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def read_artist_dump(spark: SparkSession, root: str) -> DataFrame:

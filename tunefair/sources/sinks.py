@@ -31,8 +31,17 @@ def path_exists(spark, path: str) -> bool:
 
 
 def stage_once(df: DataFrame, path: str) -> DataFrame:
-    """The table stored at ``path``, writing ``df`` there first if nothing is
-    stored yet. A restarted job reuses what its first run stored."""
-    if not path_exists(df.sparkSession, path):
-        write_stage(df, path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """The table stored under ``path``, writing ``df`` there first if no finished
+    copy exists. A restarted job reuses what its first run stored.
+
+    Each attempt writes a folder of its own, and only one that Spark marked as
+    complete is read, so a run that died while writing leaves no partial table.
+    """
+    spark = df.sparkSession
+    attempt = 0
+    while path_exists(spark, f"{path}/attempt={attempt}") and not path_exists(spark, f"{path}/attempt={attempt}/_SUCCESS"):
+        attempt += 1
+    stored = f"{path}/attempt={attempt}"
+    if not path_exists(spark, stored):
+        write_stage(df, stored)
+    return spark.read.schema(df.schema).parquet(stored)

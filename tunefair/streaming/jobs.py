@@ -24,17 +24,6 @@ def _run_to_end(query) -> None:
         raise query.exception()
 
 
-def _append(df: DataFrame, path: str, checkpoint: str):
-    return (
-        df.writeStream.format("parquet")
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-
-
 def stream_track_hits(spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Flat track rows for labelled names from a stream of search responses.
 
@@ -52,12 +41,14 @@ def stream_track_hits(spark: SparkSession, root: str, out: str | None = None, ma
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        _, failed = route_failures(batch, "tracks")
-        collect_hits(batch, labels).write.mode("overwrite").parquet(f"{out}/tracks/micro_batch={batch_id}")
-        failed.select("response_id", "query", "shard", "fetched_at", "error").write.mode("overwrite").parquet(
-            f"{out}/retry/micro_batch={batch_id}"
-        )
-        batch.unpersist()
+        try:
+            _, failed = route_failures(batch, "tracks")
+            collect_hits(batch, labels).write.mode("overwrite").parquet(f"{out}/tracks/micro_batch={batch_id}")
+            failed.select("response_id", "query", "shard", "fetched_at", "error").write.mode("overwrite").parquet(
+                f"{out}/retry/micro_batch={batch_id}"
+            )
+        finally:
+            batch.unpersist()
 
     query = (
         responses.writeStream.option("checkpointLocation", f"{out}/_checkpoints/ingest")
@@ -115,11 +106,13 @@ def stream_feature_rows(spark: SparkSession, root: str, out: str | None = None,
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        batch.where(F.col("kind") == "row").select(*columns).write.mode("overwrite").parquet(f"{out}/features/micro_batch={batch_id}")
-        batch.where(F.col("kind") == "retry").select("batch_id", "shard", "fetched_at", "song_ids", "error").write.mode(
-            "overwrite"
-        ).parquet(f"{out}/retry/micro_batch={batch_id}")
-        batch.unpersist()
+        try:
+            batch.where(F.col("kind") == "row").select(*columns).write.mode("overwrite").parquet(f"{out}/features/micro_batch={batch_id}")
+            batch.where(F.col("kind") == "retry").select("batch_id", "shard", "fetched_at", "song_ids", "error").write.mode(
+                "overwrite"
+            ).parquet(f"{out}/retry/micro_batch={batch_id}")
+        finally:
+            batch.unpersist()
 
     query = (
         elements.writeStream.option("checkpointLocation", f"{out}/_checkpoints/ingest")
