@@ -102,11 +102,12 @@ def find_licences(docs: DataFrame, templates: Mapping[str, list[str]] = TEMPLATE
             total = np.diff(bounds) - 1
             found = np.where(total > 0, hits[np.maximum(bounds[1:] - 1, 0)] - hits[bounds[:-1]], 0)
             likely = np.flatnonzero((found > 0) & (2 * found >= total))
-            breaks = np.flatnonzero((np.diff(likely) > 1) | (np.diff(owner[likely]) != 0)) + 1
+            number = np.cumsum(total > 0)[likely]  # lines of one word or none don't end a run
+            breaks = np.flatnonzero((np.diff(number) > 1) | (np.diff(owner[likely]) != 0)) + 1
             rows = []
             for run in np.split(likely, breaks) if len(likely) else []:
                 score, name = best(words[bounds[run[0]] : bounds[run[-1] + 1]])
-                whole = [(run[0], len(run), score, name)]
+                whole = [(run[0], run[-1] - run[0] + 1, score, name)]
                 rows += whole if score >= least else [(line, 1, *best(words[bounds[line] : bounds[line + 1]])) for line in run]
             rows = [r for r in rows if r[2] >= least]
             first = np.array([r[0] for r in rows], np.int64)

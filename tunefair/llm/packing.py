@@ -101,36 +101,35 @@ def best_fit(sizes: np.ndarray, capacity: int) -> np.ndarray:
     return bins
 
 
-def empty_bins(sizes: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarray:
+def empty_bins(sizes: np.ndarray, bins: np.ndarray, capacity: int, tries: int = 3000) -> np.ndarray:
     """Local search from a given packing.
 
-    The least filled bin gives items away: one moves to another bin, one is
-    exchanged for a smaller one, or two for one that is smaller than both
-    together. Each step makes a fuller bin still fuller, so the sum of squared
-    fills grows and the search ends. It stops when no bin can be emptied any
-    more or the items could not fit into fewer bins.
+    A bin gives to one that is at least as full: one item moves, or is exchanged
+    for a smaller one, or two are exchanged for one that is smaller than both
+    together. Each step raises the sum of squared fills. The least filled bin
+    tries first, until it is empty. The search stops when no bin can give, when
+    the items could not fit into fewer bins, or after ``tries`` tries; every
+    packing on the way is valid.
     """
     bins = bins.copy()
     fill = np.bincount(bins, sizes).astype(np.int64)
     fewest = -(-int(sizes.sum()) // capacity)
-    for source in np.argsort(fill, kind="stable").tolist():
-        if np.count_nonzero(fill) <= fewest:
-            break
-        before = bins.copy()
-        while fill[source] and _give(sizes, bins, fill, source, capacity):
-            pass
-        if fill[source]:  # it stays, so what left it has gained nothing
-            bins = before
-            fill = np.bincount(bins, sizes, len(fill)).astype(np.int64)
+    while np.count_nonzero(fill) > fewest and tries > 0:
+        givers = [g for g in np.argsort(fill, kind="stable").tolist() if 0 < fill[g] < capacity]
+        for giver in givers[:tries]:
+            tries -= 1
+            if _give(sizes, bins, fill, giver, capacity):
+                break
+        else:
             break
     return bins
 
 
-def _give(sizes: np.ndarray, bins: np.ndarray, fill: np.ndarray, source: int, capacity: int) -> bool:
-    own = np.flatnonzero(bins == source)
+def _give(sizes: np.ndarray, bins: np.ndarray, fill: np.ndarray, giver: int, capacity: int) -> bool:
+    own = np.flatnonzero(bins == giver)
     own = own[np.argsort(-sizes[own])]
-    room = np.where(fill > 0, capacity - fill, 0)
-    room[source] = 0
+    room = np.where(fill >= fill[giver], capacity - fill, 0)
+    room[giver] = 0
     for item in own:
         if (fits := np.flatnonzero(room >= sizes[item])).size:
             _put(sizes, bins, fill, [item], int(fits[room[fits].argmin()]))
@@ -138,11 +137,11 @@ def _give(sizes: np.ndarray, bins: np.ndarray, fill: np.ndarray, source: int, ca
     pairs = [[a, b] for i, a in enumerate(own[:12]) for b in own[i + 1 : 12]]
     for items in [*([i] for i in own), *pairs]:
         gain = int(sizes[items].sum()) - sizes
-        gain[(gain > room[bins]) | (bins == source)] = 0
+        gain[gain > room[bins]] = 0
         other = int(gain.argmax())
         if gain[other] > 0:
             target = int(bins[other])
-            _put(sizes, bins, fill, [other], source)
+            _put(sizes, bins, fill, [other], giver)
             _put(sizes, bins, fill, items, target)
             return True
     return False
