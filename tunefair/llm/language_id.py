@@ -176,7 +176,7 @@ def identify_language(docs: DataFrame, training: dict[str, str], doc_id: str = "
     learned = tuple(sorted(training.items()))
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 4 << 20):
+        for batch in slices(batches, "text", 2 << 20):
             yield pa.RecordBatch.from_arrays([batch["id"], *_predict(batch["text"], learned)], ["id", "lang_pred", "score", "phrase_chars"])
 
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).cast("string").alias("text"))
@@ -191,7 +191,7 @@ def keep_identified(docs: DataFrame, training: dict[str, str], least_phrase: flo
     learned = tuple(sorted(training.items()))
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text, 4 << 20):
+        for batch in slices(batches, text, 2 << 20):
             yield batch.filter(pc.greater_equal(_predict(batch[text], learned)[2], least_phrase))
 
     return docs.mapInArrow(kept, docs.schema)

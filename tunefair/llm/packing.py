@@ -9,6 +9,7 @@ more than packing everything at once could save, about 1 in 10,000.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from functools import cache
 
@@ -22,7 +23,7 @@ from tokenizers import Tokenizer
 from tunefair.llm.tables import stored
 from tunefair.llm.words import slices
 
-CACHED_WORDS = 1_000_000  # about 200 MB in each Python worker
+CACHED_WORDS = 400_000  # about 100 MB in each Python worker
 
 
 class WordEncoder:
@@ -33,6 +34,9 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {"": b""}
+        letters, normal, cut = string.ascii_letters, self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        # Whether ASCII letters are only lower-cased and stay together: such words can go straight to the merges.
+        self.direct = bool(normal and cut) and normal.normalize_str(letters) == letters.lower() and [p for p, _ in cut.pre_tokenize_str(letters.lower())] == [letters.lower()]
 
     def ids(self, texts: list[str]) -> Iterator[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
@@ -41,6 +45,12 @@ class WordEncoder:
         if len(self.known) > CACHED_WORDS:
             self.known = {"": b""}
         new = [w for w in words if w not in self.known]
+        if self.direct:
+            merge = self.tokenizer.model.tokenize
+            for word in new:
+                if word.isascii() and word.isalpha():
+                    self.known[word] = b"".join([t.id.to_bytes(4, "little") for t in merge(word.lower())])
+            new = [w for w in new if w not in self.known]
         for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.known[word] = np.array(found.ids, "<u4").tobytes()
         return (b"".join(map(self.known.__getitem__, row)) for row in cut)
@@ -59,7 +69,7 @@ def token_pieces(docs: DataFrame, model: str, length: int = 2048, end: int = 0,
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = np.array([end], "<u4").tobytes()
-        for batch in slices(batches, "text", 4 << 20):
+        for batch in slices(batches, "text", 2 << 20):
             rows, places, parts = [], [], []
             for row, ids in enumerate(_encoder(model).ids([t or "" for t in batch["text"].to_pylist()])):
                 ids += last
