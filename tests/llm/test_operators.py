@@ -4,7 +4,6 @@ Every table of ``odd_docs`` holds NULL, empty, blank, repeated and long texts
 and a column whose name clashes with an operator's output. All texts are made up.
 """
 
-import hashlib
 import itertools
 import math
 import os
@@ -203,7 +202,7 @@ def test_bpe_equals_the_library(odd_docs, no_docs):
     library = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN.removeprefix("(?U)"), mergeable_ranks={bytes.fromhex(k): v for k, v in ranks.items()}, special_tokens={})
     short = odd_docs.where("doc_id <> 10")  # one word of 3000 bytes takes minutes
     got = by_id(byte_bpe.encode_documents(short, ranks))
-    assert {i: (r["ids"], bytes(r["bytes"])) for i, r in got.items()} == {i: (library.encode_ordinary(t or ""), (t or "").encode()) for i, t in enumerate(odd_texts()) if i != 10}
+    assert {i: (np.frombuffer(r["ids"], "<u4").tolist(), bytes(r["bytes"])) for i, r in got.items()} == {i: (library.encode_ordinary(t or ""), (t or "").encode()) for i, t in enumerate(odd_texts()) if i != 10}
     assert byte_bpe.encode_documents(no_docs, ranks).count() == 0
 
 
@@ -238,8 +237,3 @@ def test_url_verdicts(spark):
         5: ("b.a.com", "/en/1", "a.com/en/", "allow"), 6: ("good.org", "/1", None, "allow"), 7: ("bad.org", "/1", None, "block"), 8: ("sub.bad.org", "/1", None, "block"),
     }
     assert url_reputation.judge_urls(pages, outcomes.limit(0)).where("verdict = 'allow'").count() == len(urls)
-
-
-def test_digest_of_ids(spark):
-    row = spark.range(1).select(byte_bpe.little_endian(F.array(F.lit(1), F.lit(50000))).alias("b")).first()
-    assert hashlib.sha256(row["b"]).digest() == hashlib.sha256(np.array([1, 50000], "<u4").tobytes()).digest()

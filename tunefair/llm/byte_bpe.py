@@ -1,10 +1,13 @@
-"""Byte-level BPE encoding and decoding with SQL functions.
+"""Byte-level BPE encoding and decoding.
 
-Texts are cut by the tokenizer's split pattern. Each distinct word is encoded
-once: a fold over its bytes merges the neighbours with the lowest rank, the
-leftmost first, until no neighbours have a rank. The results are joined back to
-the places where the words stand. Byte strings are written as hexadecimal text,
-and the rank map is a literal, cut into buckets so that a look-up is short.
+Texts are cut by the tokenizer's split pattern. Documents are taken in blocks as
+they lie, and each distinct word of a block is encoded once, with SQL functions: a
+fold over its bytes merges the neighbours with the lowest rank, the leftmost
+first, until no neighbours have a rank. The words' ids are then copied to the
+places where the words stand. A block stays in its task, so nothing is shuffled.
+
+Within the fold, byte strings are written as hexadecimal text. The rank map is a
+literal, cut into buckets so that a look-up is short.
 """
 
 from __future__ import annotations
@@ -12,15 +15,18 @@ from __future__ import annotations
 import base64
 import json
 import zlib
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunefair.llm.tables import stored
-
 # The split pattern that belongs to the rank files; (?U) gives \\s its Unicode meaning.
 PATTERN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 BUCKETS = 1 << 14
+BLOCK_WORDS = 2_000_000
 
 
 def read_ranks(content: str) -> dict[str, int]:
@@ -36,60 +42,80 @@ def rank_map(ranks: dict[str, int]) -> Column:
     return F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), "array<map<string,int>>")
 
 
-def merged_pieces(word: Column, ranks: Column) -> Column:
-    """The pieces that BPE leaves of a word; ``word`` and pieces are hexadecimal."""
+def _let(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def word_ids(word: Column, ranks: Column) -> Column:
+    """The ids of the pieces that BPE leaves of a word."""
     rank = lambda piece: F.try_element_at(F.get(ranks, (F.crc32(piece.cast("binary")) % BUCKETS).cast("int")), piece)
 
     def merge(pieces: Column) -> Column:
         joined = F.zip_with(pieces, F.slice(pieces, 2, F.size(pieces)), lambda a, b: rank(F.concat(a, b)))
-        return F.transform(F.array(joined), lambda r: _merge_at(pieces, F.array_position(r, F.array_min(r)).cast("int")))[0]
+        return _let(_let(joined, lambda r: F.array_position(r, F.array_min(r)).cast("int")), lambda at: _merge_at(pieces, at))
 
-    single = F.regexp_extract_all(word, F.lit(".."), F.lit(0))
-    steps = F.array_repeat(F.lit(0), (F.length(word) / 2 - 1).cast("int"))
-    return F.when(rank(word).isNotNull(), F.array(word)).otherwise(F.aggregate(steps, single, lambda pieces, _: merge(pieces)))
+    def fold(code: Column) -> Column:
+        single = F.regexp_extract_all(code, F.lit(".."), F.lit(0))
+        steps = F.array_repeat(F.lit(0), (F.length(code) / 2 - 1).cast("int"))
+        return F.transform(F.aggregate(steps, single, lambda pieces, _: merge(pieces)), rank)
+
+    return _let(F.hex(F.encode(word, "UTF-8")), lambda code: _let(rank(code), lambda whole: F.when(whole.isNotNull(), F.array(whole)).otherwise(fold(code))))
 
 
 def _merge_at(pieces: Column, at: Column) -> Column:
     """``pieces`` with the one at ``at`` (from 1) joined to the next; unchanged where ``at`` is NULL."""
-    both = F.array(F.concat(F.get(pieces, at - 1), F.get(pieces, at)))
-    return F.when(at.isNull(), pieces).otherwise(F.concat(F.slice(pieces, 1, at - 1), both, F.slice(pieces, at + 2, F.size(pieces))))
+    joined = F.transform(pieces, lambda piece, i: F.when(i == at - 1, F.concat(piece, F.get(pieces, at))).otherwise(piece))
+    return F.when(at.isNull(), pieces).otherwise(F.filter(joined, lambda _, i: i != at))
 
 
-def encode_words(words: DataFrame, ranks: dict[str, int]) -> DataFrame:
-    """(word, ids) for each row of ``words`` (word): the ids of its BPE pieces."""
-    table = rank_map(ranks)
-    rank = lambda piece: F.element_at(F.get(table, (F.crc32(piece.cast("binary")) % BUCKETS).cast("int")), piece)
-    return words.select("word", F.transform(merged_pieces(F.hex(F.encode("word", "UTF-8")), table), rank).alias("ids"))
+def _one_row(**columns: pa.Array) -> pa.RecordBatch:
+    """A batch of one row whose columns are lists."""
+    lists = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns.values()]
+    return pa.RecordBatch.from_arrays(lists, list(columns))
 
 
-def decoded(ids: Column, ranks: dict[str, int]) -> Column:
-    """The bytes of a list of ids, in hexadecimal."""
-    pieces = [""] * (max(ranks.values()) + 1)
-    for piece, rank in ranks.items():
-        pieces[rank] = piece
-    table = F.split(F.lit(",".join(pieces)), ",")
-    return F.array_join(F.transform(ids, lambda i: F.get(table, i)), "")
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (id, words) as one row per block: ids, words per id, the distinct
+    words, and for each place the number of its word."""
+    for batch in batches:
+        ends = np.cumsum(np.asarray(pc.list_value_length(batch["words"])), dtype=np.int64)
+        at = 0
+        while at < batch.num_rows:
+            end = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + BLOCK_WORDS, "right")))
+            part = batch.slice(at, end - at)
+            coded = part["words"].flatten().dictionary_encode()
+            yield _one_row(id=part["id"], size=pc.list_value_length(part["words"]), word=coded.dictionary, place=coded.indices)
+            at = end
 
 
 def encode_documents(docs: DataFrame, ranks: dict[str, int], doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per id of ``docs``: the id, ``ids`` (array of token ids) and
-    ``bytes``, the ids decoded again. NULL and empty texts have no ids. An id must
-    not repeat with different texts; other columns are ignored. Encoding a word
-    takes time in proportion to its squared length."""
-    words = F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(PATTERN), F.lit(0))
-    placed = docs.select(F.col(doc_id).alias("id"), F.posexplode_outer(words).alias("place", "word"))
-    known = encode_words(placed.where("word IS NOT NULL").select("word").distinct(), ranks)
-    known = stored(known.withColumn("piece", decoded(F.col("ids"), ranks)), "word-ids")
-    rows = placed.join(known, "word", "left").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("place", "ids", "piece"))).alias("parts"))
-    part = lambda name: F.filter(F.transform("parts", lambda p: p[name]), lambda x: x.isNotNull())
-    return rows.select(F.col("id").alias(doc_id), F.flatten(part("ids")).alias("ids"), F.unhex(F.array_join(part("piece"), "")).alias("bytes"))
-
-
-def little_endian(ids: Column) -> Column:
-    """Ids as unsigned little-endian 32-bit integers, one after the other."""
-
-    def reversed_hex(i: Column) -> Column:
-        digits = F.lpad(F.hex(i), 8, "0")
-        return F.concat(*(F.substring(digits, at, 2) for at in (7, 5, 3, 1)))
-
-    return F.unhex(F.array_join(F.transform(ids, reversed_hex), ""))
+    """One row per row of ``docs``: the id, ``ids`` (token ids as little-endian
+    unsigned 32-bit integers) and ``bytes``, the ids decoded again. NULL and empty
+    texts have no ids; other columns are ignored. Encoding a word takes time in
+    proportion to its squared length."""
+    pieces = [b""] * (max(ranks.values()) + 1)
+    for piece, rank in ranks.items():
+        pieces[rank] = bytes.fromhex(piece)
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                own = {name: batch[name].slice(row, 1).flatten() for name in batch.schema.names}
+                sizes = np.asarray(pc.list_value_length(own["code"]), np.int64)
+                codes, place = np.asarray(own["code"].flatten(), "<u4"), np.asarray(own["place"])
+                lengths = sizes[place]
+                ends = np.append(0, np.cumsum(lengths))
+                ids = codes[np.repeat((np.cumsum(sizes) - sizes)[place] - ends[:-1], lengths) + np.arange(ends[-1])]
+                bounds = ends[np.append(0, np.cumsum(np.asarray(own["size"], np.int64)))].tolist()
+                texts = [ids[a:b] for a, b in zip(bounds, bounds[1:])]
+                decoded = [b"".join(map(pieces.__getitem__, t.tolist())) for t in texts]
+                yield pa.RecordBatch.from_arrays([own["id"], pa.array([t.tobytes() for t in texts], pa.binary()), pa.array(decoded, pa.binary())], ["id", "ids", "bytes"])
+
+    words = F.regexp_extract_all(F.coalesce(F.col(text).cast("string"), F.lit("")), F.lit(PATTERN), F.lit(0))
+    rows = docs.select(F.col(doc_id).alias("id"), words.alias("words"))
+    kind = rows.schema["id"].dataType.simpleString()
+    blocks = rows.mapInArrow(_blocks, f"id array<{kind}>, size array<int>, word array<string>, place array<int>")
+    code = _let(rank_map(ranks), lambda table: F.transform("word", lambda w: word_ids(w, table)))
+    coded = blocks.select("id", "size", "place", code.alias("code"))
+    return coded.mapInArrow(placed, f"id {kind}, ids binary, bytes binary").withColumnRenamed("id", doc_id)

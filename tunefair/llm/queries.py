@@ -99,5 +99,4 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's byte-level BPE ids and of the text decoded from them."""
     ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken").read_text())
     found = byte_bpe.encode_documents(corpus_table(spark, root, "documents"), ranks)
-    digest = lambda content: F.sha2(content, 256)
-    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), digest(byte_bpe.little_endian(F.col("ids"))).alias("ids_sha256"), digest("bytes").alias("decoded_sha256"))
+    return found.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"))
