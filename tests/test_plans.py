@@ -12,8 +12,9 @@ def plan(df) -> str:
 
 
 def test_chain_has_no_python(spark, data_dir):
-    text = plan(catalog.split_catalog(spark, f"{data_dir}/sf0.01"))
-    assert "Python" not in text and "ArrowEval" not in text
+    for job in (catalog.prepared_catalog, catalog.split_catalog):
+        text = plan(job(spark, f"{data_dir}/sf0.01"))
+        assert "Python" not in text and "ArrowEval" not in text
 
 
 def test_label_filter_reaches_the_scan_once(spark, data_dir):

@@ -6,6 +6,7 @@ import numpy as np
 
 from tunefair.operators.approx import approx_distinct, approx_quantiles
 from tunefair.operators.stats import column_summary, correlation_pairs, correlation_table
+from tunefair.plans import tracks
 
 
 def test_correlation_matches_numpy_and_nulls_constants(spark):
@@ -53,3 +54,11 @@ def test_approx_distinct_within_five_percent(spark):
     df = spark.createDataFrame(rows, "shard int, Artist string")
     for r in approx_distinct(df, ["shard"], "Artist").collect():
         assert abs(r["approx"] - 100 * r["shard"]) <= 0.05 * 100 * r["shard"]
+
+
+def test_distinct_artists_per_round_within_five_percent(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    exact = {r["shard"]: r["artists"] for r in tracks.shard_census(spark, root).where("shard IS NOT NULL").collect()}
+    found = {r["shard"]: r["approx_artists"] for r in tracks.approx_distinct_artists_per_shard(spark, root).where("shard IS NOT NULL").collect()}
+    assert exact.keys() == found.keys()
+    assert all(abs(found[s] - n) <= 0.05 * n for s, n in exact.items())

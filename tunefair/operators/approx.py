@@ -6,6 +6,7 @@ so memory stays bounded however many rows a group holds.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -29,7 +30,8 @@ def approx_quantiles(df: DataFrame, group: Sequence[str], value: str, qs: Sequen
 
 
 def approx_distinct(df: DataFrame, group: Sequence[str], col: str, max_relative_error: float = 0.05) -> DataFrame:
-    """Distinct count per group from a HyperLogLog++ sketch whose standard
-    error is a fifth of the allowed relative error."""
-    rsd = max(max_relative_error / 5, 0.005)
-    return df.groupBy(*group).agg(F.count(F.lit(1)).alias("tracks"), F.approx_count_distinct(col, rsd).alias("approx"))
+    """Distinct count per group from a HyperLogLog sketch whose standard error,
+    1.04 / sqrt(registers), is at most a fifth of the allowed relative error."""
+    bits = math.ceil(2 * math.log2(1.04 * 5 / max_relative_error))
+    sketch = F.hll_sketch_agg(col, min(max(bits, 4), 21))
+    return df.groupBy(*group).agg(F.count(F.lit(1)).alias("tracks"), F.hll_sketch_estimate(sketch).alias("approx"))

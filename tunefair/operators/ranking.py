@@ -27,15 +27,16 @@ from tunefair.sources.sinks import write_stage
 GROUP_LIMIT_THRESHOLD = 1000
 
 
-def value_rank_counts(df: DataFrame, col: str) -> DataFrame:
+def value_rank_counts(df: DataFrame, col: str, weight: str | None = None) -> DataFrame:
     """One row per distinct value of ``col`` (NULL included, NULL smallest):
     rows with it, ``less`` = rows with a smaller value, and ``n`` = all rows.
+    Where ``df`` is already counted, ``weight`` names the rows each row stands for.
 
     The per-value counts come from a partial aggregation; the running sum over
     them is range-partitioned, so even a column with very many distinct values
     is never sorted inside one task.
     """
-    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("rows"))
+    counts = df.groupBy(col).agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("rows"))
     ranked = running_total(counts, [col], "rows", "_upto", total="n")
     return ranked.select(col, "rows", (F.col("_upto") - F.col("rows")).alias("less"), "n")
 
@@ -47,13 +48,14 @@ def percent_rank_column(less: str | Column = "less", n: str | Column = "n") -> C
     return F.when(n > 1, less / (n - 1)).otherwise(F.lit(0.0))
 
 
-def with_value_ranks(df: DataFrame, col: str, max_values: int = 1_000_000) -> DataFrame:
+def with_value_ranks(df: DataFrame, col: str, max_values: int = 1_000_000, weight: str | None = None) -> DataFrame:
     """Attach ``less`` and ``n`` of ``value_rank_counts`` to every row.
 
     The per-value table is broadcast after its size is checked, so the big
-    table is never shuffled for this join.
+    table is never shuffled for this join. ``df`` is read twice, so pass a
+    stored table where it is costly to compute.
     """
-    counts = value_rank_counts(df, col).withColumnRenamed(col, "_v")
+    counts = value_rank_counts(df, col, weight).withColumnRenamed(col, "_v")
     counts = broadcast_if_bounded(counts, max_values)
     return df.join(counts.select("_v", "less", "n"), df[col].eqNullSafe(counts["_v"]), "inner").drop("_v")
 
@@ -64,14 +66,16 @@ def chronological_split(
     cuts: Sequence[Fraction] = (Fraction(3, 5), Fraction(4, 5)),
     names: Sequence[str] = ("train", "validation", "test"),
     split_col: str = "split",
+    weight: str | None = None,
 ) -> DataFrame:
     """Label each row by the part its percent rank falls in.
 
     Part i holds ranks in ``(cuts[i-1], cuts[i]]``; the test is done on
     integers (``less * den <= num * (n - 1)``), so a rank of exactly 0.6 is
     never lost to rounding. Rows of one value never split across parts.
+    ``weight`` names a column with the number of rows that each row stands for.
     """
-    ranked = with_value_ranks(df, order_by)
+    ranked = with_value_ranks(df, order_by, weight=weight)
     expr = None
     for cut, name in zip(cuts, names):
         cut = Fraction(cut)

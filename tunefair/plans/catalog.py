@@ -1,8 +1,7 @@
 """The catalog chain: tracks plus features, cleaning, and the chronological split.
 
-``prepared_catalog`` and ``split_catalog`` are lazy plans over the raw tables;
-the jobs below store their stages so later work reads them back instead of
-recomputing the chain.
+``prepared_catalog`` is a lazy plan over the raw tables. Jobs that read its rows
+more than once store them first instead of recomputing the chain.
 """
 
 from __future__ import annotations
@@ -105,8 +104,9 @@ def split(prepared: DataFrame) -> DataFrame:
 
 
 def split_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """The prepared catalog with its chronological part in ``split``."""
-    return split(prepared_catalog(spark, root))
+    """The prepared catalog with its chronological part in ``split``. The prepared
+    rows are stored first, as ranking their years and labelling them both read them."""
+    return split(write_stage(prepared_catalog(spark, root), f"{new_run_dir(spark, 'prepared')}/table"))
 
 
 def split_by_release_year(spark: SparkSession, root: str) -> DataFrame:
@@ -135,25 +135,34 @@ def cleaning_funnel(spark: SparkSession, root: str) -> DataFrame:
     ).select(F.col("step_no").cast("int"), "step", F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"))
 
 
-def part_summary(parts: DataFrame) -> DataFrame:
-    """Rows and female rows per part, zero rows for an empty part."""
+def split_counts(prepared: DataFrame) -> DataFrame:
+    """``rows`` per (Year, Gender) with the part each year belongs to: the split
+    worked out on counts, without labelling any single row."""
+    counts = prepared.groupBy("Year", "Gender").agg(F.count(F.lit(1)).alias("rows"))
+    stored = write_stage(counts, f"{new_run_dir(prepared.sparkSession, 'year-counts')}/table")
+    return chronological_split(stored, "Year", weight="rows")
+
+
+def part_summary(counts: DataFrame) -> DataFrame:
+    """Rows and female rows per part of ``split_counts``, zero rows for an empty part."""
     aggs = []
     for i, name in enumerate(SPLITS):
         in_part = F.col("split") == name
-        aggs += [F.count_if(in_part).alias(f"t{i}"), F.count_if(in_part & (F.col("Gender") == 1)).alias(f"f{i}")]
+        for alias, cond in ((f"t{i}", in_part), (f"f{i}", in_part & (F.col("Gender") == 1))):
+            aggs.append(F.coalesce(F.sum(F.when(cond, F.col("rows"))), F.lit(0)).alias(alias))
     body = ", ".join(f"'{name}', t{i}, f{i}" for i, name in enumerate(SPLITS))
-    wide = parts.agg(*aggs).selectExpr(f"stack({len(SPLITS)}, {body}) as (split, tracks, female)")
+    wide = counts.agg(*aggs).selectExpr(f"stack({len(SPLITS)}, {body}) as (split, tracks, female)")
     return wide.select("split", "tracks", "female", share(F.col("female"), F.col("tracks")).alias("female_share"))
 
 
 def split_summary(spark: SparkSession, root: str) -> DataFrame:
     """After cleaning and splitting by year: tracks and female tracks per part."""
-    return part_summary(split_catalog(spark, root))
+    return part_summary(split_counts(prepared_catalog(spark, root)))
 
 
 def split_year_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows per (part, Year); each year lands in exactly one part."""
-    return split_catalog(spark, root).groupBy("split", "Year").agg(F.count(F.lit(1)).alias("rows"))
+    return split_counts(prepared_catalog(spark, root)).groupBy("split", "Year").agg(F.sum("rows").alias("rows"))
 
 
 def store_splits(parts: DataFrame, out: str) -> dict[str, DataFrame]:
@@ -221,7 +230,8 @@ def catalog_end_to_end(spark: SparkSession, root: str, out: str | None = None) -
     features = write_stage(distinct_features(shards), f"{out}/features")
 
     catalog = write_stage(build(tracks, features), f"{out}/catalog")
-    tables = store_splits(split(clean(catalog)), f"{out}/model")
+    prepared = write_stage(clean(catalog), f"{out}/prepared")
+    tables = store_splits(split(prepared), f"{out}/model")
     parts = [t.withColumn("split", F.lit(name)) for name, t in tables.items()]
     result = parts[0]
     for p in parts[1:]:

@@ -12,6 +12,8 @@ from tunefair.operators.stats import share
 from tunefair.plans.catalog import catalog_or
 from tunefair.plans.tracks import BANDS, band_condition
 from tunefair.schemas import FEATURES
+from tunefair.session import new_run_dir
+from tunefair.sources import write_stage
 
 # Columns of the correlation matrix, in order.
 CORRELATION_COLUMNS = ("Gender", "Popularity", "Year", *FEATURES)
@@ -126,8 +128,10 @@ def representation_gap(spark: SparkSession, root: str, prepared: DataFrame | Non
 
 def correlation_pairs(spark: SparkSession, root: str, prepared: DataFrame | None = None) -> DataFrame:
     """Pearson correlation of every pair among gender, popularity, year and the audio features."""
-    prepared = catalog_or(spark, root, prepared).where(F.col("Year").isNotNull())
-    return pair_correlations(prepared, CORRELATION_COLUMNS)
+    rows = catalog_or(spark, root, prepared).where(F.col("Year").isNotNull()).select(*CORRELATION_COLUMNS)
+    if prepared is None:  # two passes follow, so the chain's result is stored
+        rows = write_stage(rows, f"{new_run_dir(spark, 'correlation')}/table")
+    return pair_correlations(rows, CORRELATION_COLUMNS)
 
 
 def correlation_table(spark: SparkSession, root: str, prepared: DataFrame | None = None) -> DataFrame:
@@ -158,8 +162,6 @@ def artist_share_by_year(spark: SparkSession, root: str, prepared: DataFrame | N
     prepared tracks and the share of them that are female: representation
     counted by artists rather than by tracks."""
     prepared = catalog_or(spark, root, prepared)
-    per = prepared.groupBy("Year").agg(
-        F.count_distinct("Artist").alias("artists"),
-        F.count_distinct(F.when(_female(), F.col("Artist"))).alias("female_artists"),
-    )
+    names = prepared.where(F.col("Artist").isNotNull()).groupBy("Year", "Artist").agg(F.max(_female()).alias("_female"))
+    per = names.groupBy("Year").agg(F.count(F.lit(1)).alias("artists"), F.count_if("_female").alias("female_artists"))
     return per.withColumn("female_artist_share", share(F.col("female_artists"), F.col("artists")))

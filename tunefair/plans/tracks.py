@@ -68,14 +68,24 @@ def global_percent_rank(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shard_census(spark: SparkSession, root: str) -> DataFrame:
-    """Rows and distinct artist names per scrape round, plus a grand total."""
+    """Rows and distinct artist names per scrape round, plus a grand total.
+
+    Rows are reduced to one per round and name first, then to one per name, so
+    that distinct names are plain counts and no row is copied.
+    """
+    flags = {"_female": F.col("Gender") == FEMALE, "_male": F.col("Gender") == MALE}
     hits = read_table(spark, root, "track_hits")
-    return hits.rollup("shard").agg(
-        F.count(F.lit(1)).alias("tracks"),
-        F.count_distinct("Artist").alias("artists"),
-        F.count_distinct(F.when(F.col("Gender") == FEMALE, F.col("Artist"))).alias("female_artists"),
-        F.count_distinct(F.when(F.col("Gender") == MALE, F.col("Artist"))).alias("male_artists"),
-    )
+    names = hits.groupBy("shard", "Artist").agg(F.count(F.lit(1)).alias("_rows"), *[F.max(c).alias(n) for n, c in flags.items()])
+    overall = names.groupBy("Artist").agg(F.sum("_rows").alias("_rows"), *[F.max(n).alias(n) for n in flags])
+    named = F.col("Artist").isNotNull()
+    counts = [
+        F.sum("_rows").alias("tracks"),
+        F.count_if(named).alias("artists"),
+        F.count_if(named & F.col("_female")).alias("female_artists"),
+        F.count_if(named & F.col("_male")).alias("male_artists"),
+    ]
+    total = overall.groupBy(F.lit(None).cast("int").alias("shard")).agg(*counts)
+    return names.groupBy("shard").agg(*counts).unionByName(total)
 
 
 def shard_label_mismatch(spark: SparkSession, root: str) -> DataFrame:
@@ -175,11 +185,12 @@ def female_share_by_shard(spark: SparkSession, root: str) -> DataFrame:
     hits = read_table(spark, root, "track_hits")
     joined = relabel(hits, artist_labels(spark, root))
     female = F.col("_label") == FEMALE
-    per = joined.groupBy("shard").agg(
-        F.count(F.lit(1)).alias("tracks"),
-        F.count_if(female).alias("female"),
-        F.count_distinct("Artist").alias("artists"),
-        F.count_distinct(F.when(female, F.col("Artist"))).alias("female_artists"),
+    names = joined.groupBy("shard", "Artist").agg(F.count(F.lit(1)).alias("_rows"), F.count_if(female).alias("_female"))
+    per = names.groupBy("shard").agg(
+        F.sum("_rows").alias("tracks"),
+        F.sum("_female").alias("female"),
+        F.count(F.lit(1)).alias("artists"),
+        F.count_if(F.col("_female") > 0).alias("female_artists"),
     )
     return per.select(
         "shard", "tracks", "female", share(F.col("female"), F.col("tracks")).alias("female_share"),
