@@ -27,8 +27,9 @@ def filter_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Removes lines found in ten documents or more; ``n_chars`` follows the text."""
-    kept = line_dedup.drop_common_lines(docs, min_docs=10)
+    """Keeps lines found in ten documents or more only in the first of these, so
+    that no text is lost with all its copies; ``n_chars`` follows the text."""
+    kept = line_dedup.drop_common_lines(docs, min_docs=10, keep_first=True)
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

@@ -55,10 +55,10 @@ def line_occurrences(docs: DataFrame, doc_id: str, text: str, min_length: int) -
 
 
 def common_lines(occurrences: DataFrame, min_docs: int) -> DataFrame:
-    """The hashes found in at least ``min_docs`` documents."""
+    """The hashes found in at least ``min_docs`` documents, and the smallest id of these (``first``)."""
 
     def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """(hash, check, documents) per run; a run cut by a batch gives two rows that add up."""
+        """(hash, check, documents, first) per run; a run cut by a batch gives two rows that add up."""
         last = None
         for batch in batches:
             if not batch.num_rows:
@@ -69,11 +69,11 @@ def common_lines(occurrences: DataFrame, min_docs: int) -> DataFrame:
             new_doc = (np.diff(np.hstack([before, rows])) != 0).any(axis=0)
             starts = np.flatnonzero(np.append(True, (np.diff(rows[:2]) != 0).any(axis=0)))
             documents = np.add.reduceat(new_doc.astype(np.int64), starts)
-            yield pa.RecordBatch.from_arrays([pa.array(rows[0, starts]), pa.array(rows[1, starts]), pa.array(documents)], ["hash", "check", "documents"])
+            yield pa.RecordBatch.from_arrays([*(pa.array(r) for r in rows[:2, starts]), pa.array(documents), pa.array(rows[2, starts])], ["hash", "check", "documents", "first"])
 
     ordered = occurrences.select("hash", "check", "doc", "line").repartitionByRange("hash", "check", "doc").sortWithinPartitions("hash", "check", "doc", "line")
-    runs = ordered.mapInArrow(count_documents, "hash long, check long, documents long")
-    return runs.groupBy("hash", "check").agg(F.sum("documents").alias("documents")).where(F.col("documents") >= min_docs)
+    runs = ordered.mapInArrow(count_documents, "hash long, check long, documents long, first long")
+    return runs.groupBy("hash", "check").agg(F.sum("documents").alias("documents"), F.min("first").alias("first")).where(F.col("documents") >= min_docs)
 
 
 @F.udf(T.BinaryType(), useArrow=True)
@@ -84,16 +84,19 @@ def keep_bitmap(dropped: list[int]) -> bytes:
     return zlib.compress(np.packbits(bits).tobytes())
 
 
-def line_bitmaps(docs: DataFrame, min_docs: int = 10, min_length: int = 1, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def line_bitmaps(docs: DataFrame, min_docs: int = 10, min_length: int = 1, doc_id: str = "doc_id", text: str = "text", keep_first: bool = False) -> DataFrame:
     """(doc_id, keep, n_dropped) for each document that loses a line.
 
     A line goes when its key (see ``line_key``) has at least ``min_length`` code
     points and occurs in at least ``min_docs`` documents; all its copies go,
-    everywhere. Lines past the end of a bitmap stay. Documents with NULL text or
+    everywhere, or with ``keep_first`` everywhere but in the document with the
+    smallest id among those that hold it. Lines past the end of a bitmap stay. Documents with NULL text or
     id lose nothing; rows with the same id count as one document.
     """
     occurrences = stored(line_occurrences(docs, doc_id, text, min_length), "lines")
-    dropped = occurrences.join(common_lines(occurrences, min_docs).select("hash", "check"), ["hash", "check"])
+    dropped = occurrences.join(common_lines(occurrences, min_docs).select("hash", "check", "first"), ["hash", "check"])
+    if keep_first:
+        dropped = dropped.where("doc <> first")
     per_doc = dropped.groupBy("doc").agg(F.collect_set("line").alias("lines"))
     return per_doc.select(F.col("doc").alias(doc_id), keep_bitmap("lines").alias("keep"), F.size("lines").cast("long").alias("n_dropped"))
 
@@ -112,10 +115,10 @@ def kept_text(text: Column, keep: Column) -> Column:
     return F.when(keep.isNull(), text).otherwise(_kept_lines(F.when(keep.isNotNull(), text), keep))
 
 
-def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_length: int = 1, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_length: int = 1, doc_id: str = "doc_id", text: str = "text", keep_first: bool = False) -> DataFrame:
     """``docs`` without the lines that ``line_bitmaps`` drops, plus ``n_dropped``
     (0 where nothing goes). NULL texts stay NULL, all other columns stay as they
     are, and a text that loses every line becomes empty."""
-    found = line_bitmaps(docs, min_docs, min_length, doc_id, text).select(F.col(doc_id).alias("_doc"), F.col("keep").alias("_keep"), F.col("n_dropped").alias("_n"))
+    found = line_bitmaps(docs, min_docs, min_length, doc_id, text, keep_first).select(F.col(doc_id).alias("_doc"), F.col("keep").alias("_keep"), F.col("n_dropped").alias("_n"))
     joined = docs.drop("n_dropped").join(found, F.col(doc_id) == F.col("_doc"), "left")
     return joined.withColumns({text: kept_text(F.col(text), F.col("_keep")), "n_dropped": F.coalesce("_n", F.lit(0).cast("long"))}).drop("_doc", "_keep", "_n")
