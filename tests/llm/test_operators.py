@@ -13,12 +13,14 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tunefair.llm import byte_bpe, exact_dedup, language_id, language_model, licence_scan, line_dedup, ngram_join, packing, quality, url_reputation
+from tunefair.llm.words import word_hashes
 
 SCHEMA = "doc_id long, text string, score string, kept string, lang string"
 
@@ -219,6 +221,27 @@ def test_language_model(odd_docs, no_docs):
     assert language_model.score_texts(no_docs.withColumn("learn", F.lit(True)), "learn").count() == 0
 
 
+def test_every_previous_word_is_a_context_of_its_own(spark):
+    """Also two words whose hashes end in the same bits."""
+    names = [f"w{i}" for i in range(2000)]
+    hashes, _ = word_hashes(pa.array(names))
+    ends = defaultdict(list)
+    for name, h in zip(names, hashes.tolist()):
+        ends[h % 4096].append(name)
+    one, other = next(own for own in ends.values() if len(own) > 1)[:2]
+    texts = [f"{one} left"] * 40 + [f"{other} right"] * 40 + [f"{one} left", f"{one} right"]
+    docs = spark.createDataFrame([(i, t, i < 80) for i, t in enumerate(texts)], "doc_id long, text string, learn boolean")
+    got = by_id(language_model.score_texts(docs, "learn"))
+    assert got[80]["score"] > got[81]["score"] + 0.5
+
+
+def test_probabilities_after_a_context_add_up_to_one(spark):
+    counts = {(1, 1): 30, (2, 1): 1, (3, 1): 2, (1, 2): 2, (4, 3): 1}
+    rows = [(w, c, counts.get((w, c), 0)) for w in range(1, 6) for c in range(1, 5)]  # word 5 is unknown, context 4 was never learned
+    found = language_model.predictions(spark.createDataFrame(rows, "word long, context long, n long"))
+    assert [r["total"] for r in found.groupBy("context").agg(F.sum("chance").alias("total")).collect()] == pytest.approx([1] * 4)
+
+
 def test_licences(spark, no_docs):
     full = licence_scan.MIT_PERMISSION.replace(", ", ",\n")
     texts = [None, "", "Some words.\nReleased under the MIT license!\nMore", f"Title\n{full}\nend of it", "under the same licence of the city"]

@@ -1,51 +1,35 @@
 """A hierarchical Pitman-Yor language model, fitted and applied in Spark.
 
-Each word is a dish. The words that follow a given context sit in that context's
-restaurant; contexts are the previous word, hashed into ``CONTEXTS`` buckets. All
-context restaurants share one parent, which knows words regardless of context,
-and the parent falls back to equal shares for all known words and one unknown.
-
-One row per word holds its customers in all restaurants, at most ``CONTEXTS``
-counts. A Gibbs sweep is a map over these rows: given the numbers of tables in
-every restaurant from the sweep before, each word's customers are seated anew,
-in groups that double in size. Only the new table totals, one number per
-restaurant, reach the driver. Predictive probabilities are averaged over the
-last sweeps.
+Each word is a dish. The words that follow a given context, the previous word,
+sit in that context's restaurant. All context restaurants share one parent,
+which knows words regardless of context, and the parent falls back to equal
+shares for all known words and one unknown. A context without training text has
+an empty restaurant, so its words are as likely as in the parent.
+
+The customers of every (word, context) and the totals of every restaurant are
+stored tables, so the model grows with the corpus and no worker or driver holds
+all of it. A Gibbs sweep joins both and seats the customers of each (word,
+context) anew, given the tables of the sweep before, in groups that double in
+size. A single customer always has one table, so only words that follow a context
+repeatedly take part. Predictive probabilities are averaged over the last sweeps.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunefair.llm.tables import stored
 from tunefair.llm.words import slices, word_hashes
 
-CONTEXTS = 4096
 END = np.uint64(1)  # stands for the end of a text among the word hashes
 DISCOUNT, STRENGTH = 0.7, 5.0
 
 
-@dataclass
-class Totals:
-    """Per restaurant, the parent last: its customers and tables; and the number of known words."""
-
-    customers: np.ndarray
-    tables: np.ndarray
-    words: int
-
-    @property
-    def new_table(self) -> np.ndarray:
-        """How much weight a restaurant gives to its parent, before dividing by its customers."""
-        return STRENGTH + DISCOUNT * self.tables
-
-
 def word_events(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """(id, train, word, context, n): how often each text has each word after each context."""
 
@@ -54,20 +38,19 @@ def word_events(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
             words, bounds = word_hashes(batch["text"])
             rows = np.repeat(np.arange(batch.num_rows), np.diff(bounds) + 1)
             words = np.insert(words, bounds[1:], END)
-            before = np.append(END, words[:-1])  # a text begins after the end of another
-            context = (before % np.uint64(CONTEXTS)).astype(np.int32)
+            context = np.append(END, words[:-1])  # a text begins after the end of another
             order = np.lexsort((context, words, rows))
-            key = np.stack([rows[order], words[order].view(np.int64), context[order]])
+            key = np.stack([rows[order], words[order].view(np.int64), context[order].view(np.int64)])
             first = np.flatnonzero(np.append(True, (np.diff(key) != 0).any(axis=0)))
             counts = np.diff(np.append(first, key.shape[1]))
             owner = pa.array(key[0, first])
             yield pa.RecordBatch.from_arrays(
-                [batch["id"].take(owner), batch["train"].take(owner), pa.array(key[1, first]), pa.array(key[2, first].astype(np.int32)), pa.array(counts.astype(np.int32))],
+                [batch["id"].take(owner), batch["train"].take(owner), pa.array(key[1, first]), pa.array(key[2, first]), pa.array(counts.astype(np.int32))],
                 ["id", "train", "word", "context", "n"],
             )
 
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col("train"), F.col(text).cast("string").alias("text"))
-    return rows.mapInArrow(events, "id long, train boolean, word long, context int, n int")
+    return rows.mapInArrow(events, "id long, train boolean, word long, context long, n int")
 
 
 def seat(customers: np.ndarray, weight: np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -84,51 +67,62 @@ def seat(customers: np.ndarray, weight: np.ndarray, rng: np.random.Generator) ->
     return tables
 
 
-def _sweep(batch: pa.RecordBatch, totals: Totals, seed: int) -> tuple[np.ndarray, ...]:
-    """Contexts, customers, tables and predictive probability of each (word,
-    context) of a batch; then the parent's customers, tables and probability of each word."""
-    rng = np.random.default_rng([seed, int(batch["word"][0].as_py()) & (2**63 - 1)])
-    sizes = np.asarray(pc.list_value_length(batch["seats"]))
-    inner = batch["seats"].flatten()
-    context, customers = np.asarray(inner.field("context")), np.asarray(inner.field("n"))
-    owner = np.repeat(np.arange(batch.num_rows), sizes)
-    sent = np.bincount(owner, customers > 0, batch.num_rows).astype(np.int64)
-    base = totals.new_table[-1] / (totals.words + 1)
-    for _ in range(2):
-        parent_tables = seat(sent, np.full(len(sent), base), rng)
-        parent = (sent - DISCOUNT * parent_tables + base) / (STRENGTH + totals.customers[-1])
-        tables = seat(customers, totals.new_table[context] * parent[owner], rng)
-        sent = np.bincount(owner, tables, batch.num_rows).astype(np.int64)
-    chance = (customers - DISCOUNT * tables + totals.new_table[context] * parent[owner]) / (STRENGTH + totals.customers[context])
-    return context, customers, tables, chance, sent, parent_tables, parent
-
-
-def fit(words: DataFrame, sweeps: int = 4) -> list[Totals]:
-    """The table totals after each sweep over ``words`` (word, seats)."""
-    seats = words.select(F.explode("seats").alias("s")).where("s.n > 0")
-    start = seats.groupBy("s.context").agg(F.sum("s.n").alias("customers"), F.count("*").alias("tables")).collect()
-    known = words.where("count > 0").count()
-    totals = Totals(np.zeros(CONTEXTS + 1), np.zeros(CONTEXTS + 1), known)
-    for row in start:
-        totals.customers[row["context"]], totals.tables[row["context"]] = row["customers"], row["tables"]
-    totals.customers[-1], totals.tables[-1] = totals.tables[:-1].sum(), known
-    found = [totals]
-    for seed in range(sweeps):
-        now = found[-1]
-
-        def tables(batches: Iterator[pa.RecordBatch], now: Totals = now, seed: int = seed) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros(CONTEXTS + 1)
-            for batch in batches:
-                if batch.num_rows:
-                    context, _, seated, _, _, parent_tables, _ = _sweep(batch, now, seed)
-                    sums += np.append(np.bincount(context, seated, CONTEXTS), parent_tables.sum())
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(CONTEXTS + 1)), pa.array(sums)], ["restaurant", "tables"])
-
-        sums = np.zeros(CONTEXTS + 1)
-        for row in words.select("word", "seats").mapInArrow(tables, "restaurant long, tables double").groupBy("restaurant").agg(F.sum("tables").alias("tables")).collect():
-            sums[row["restaurant"]] = row["tables"]
-        found.append(Totals(np.append(totals.customers[:-1], sums[:-1].sum()), sums, known))
-    return found
+def seated(rows: DataFrame, customers: str, tables: str, seed: int) -> DataFrame:
+    """``rows`` (word, ..., weight) with the tables drawn for their ``customers``,
+    where a new table weighs ``weight``, in the column ``tables`` in place of the weight."""
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                rng = np.random.default_rng([seed, batch["word"][0].as_py() & (2**63 - 1)])
+                drawn = seat(np.asarray(batch[customers]), np.asarray(batch["weight"]), rng)
+                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(drawn)], [*batch.schema.names[:-1], tables])
+
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema[:-1])
+    return rows.mapInArrow(draw, f"{kinds}, {tables} long")
+
+
+def table_totals(restaurants: DataFrame, repeated: DataFrame, key: str, tables: list[str]) -> DataFrame:
+    """``restaurants`` (``key``, customers, single) with the sums of the columns
+    ``tables`` of ``repeated`` and of the tables of single customers."""
+    sums = repeated.groupBy(key).agg(*(F.sum(t).alias(f"_{t}") for t in tables))
+    return restaurants.join(sums, key, "left").select(key, "customers", *((F.col("single") + F.coalesce(f"_{t}", F.lit(0))).alias(f"all_{t}") for t in tables))
+
+
+def predictions(pairs: DataFrame, sweeps: int = 4, samples: int = 2) -> DataFrame:
+    """(word, context, count, chance) for each of ``pairs`` (word, context, n):
+    how often the word was learned in all contexts, and its probability after this one.
+
+    ``n`` counts what is learned; pairs of 0 are only predicted. The probabilities
+    of all learned words and of one unknown word after a context add up to 1.
+    """
+    single = F.count_if(F.col("n") == 1).alias("single")
+    contexts, words = (stored(pairs.groupBy(key).agg(F.sum("n").alias("customers"), single), f"{key}-customers") for key in ("context", "word"))
+    known = words.where("customers > 0").count()
+    last = [f"t{i}" for i in range(sweeps - samples + 1, sweeps + 1)]
+    repeated, parents, parent_tables = pairs.where("n > 1").withColumn("t0", F.lit(1).cast("long")), {}, known
+    for sweep in range(sweeps + 1):
+        now, new = f"t{sweep}", f"t{sweep + 1}"
+        base = F.lit((STRENGTH + DISCOUNT * parent_tables) / (known + 1))
+        sent = table_totals(words, repeated, "word", [now]).select("word", F.col(f"all_{now}").alias("sent"), base.alias("weight"))
+        parent = stored(seated(sent, "sent", "own", sweep), "parent-tables")
+        customers, parent_tables = parent.agg(F.coalesce(F.sum("sent"), F.lit(0)), F.coalesce(F.sum("own"), F.lit(0))).first()
+        base = F.lit((STRENGTH + DISCOUNT * parent_tables) / (known + 1))
+        parents[now] = parent.select("word", ((F.col("sent") - DISCOUNT * F.col("own") + base) / (STRENGTH + customers)).alias(f"parent_{now}"))
+        if sweep < sweeps:
+            given = repeated.join(table_totals(contexts, repeated, "context", [now]), "context").join(parents[now], "word")
+            weight = (STRENGTH + DISCOUNT * F.col(f"all_{now}")) * F.col(f"parent_{now}")
+            kept = [t for t in repeated.columns if t in last]
+            given = given.select("word", "context", "n", *kept, weight.alias("weight"))
+            repeated = stored(seated(given, "n", new, sweep), "repeated-words")
+
+    rows = pairs.where("n <= 1").select("word", "context", "n", *(F.col("n").alias(t) for t in last)).unionByName(repeated)
+    rows = rows.join(table_totals(contexts, repeated, "context", last), "context")
+    model = words.select("word", F.col("customers").alias("count"))
+    for t in last:
+        model = model.join(parents[t], "word")
+    chances = [(F.col("n") - DISCOUNT * F.col(t) + (STRENGTH + DISCOUNT * F.col(f"all_{t}")) * F.col(f"parent_{t}")) / (STRENGTH + F.col("customers")) for t in last]
+    return rows.join(model, "word").select("word", "context", "count", (sum(chances) / samples).alias("chance"))
 
 
 def score_texts(docs: DataFrame, train: str, doc_id: str = "doc_id", text: str = "text", samples: int = 2) -> DataFrame:
@@ -142,24 +136,12 @@ def score_texts(docs: DataFrame, train: str, doc_id: str = "doc_id", text: str =
     scored as one text. Without training text every token is unknown.
     """
     events = word_events(docs.withColumn("train", F.coalesce(F.col(train), F.lit(False))), doc_id, text)
-    pairs = events.groupBy("word", "context").agg(F.sum(F.when(F.col("train"), F.col("n")).otherwise(0)).alias("n"))
-    words = stored(pairs.groupBy("word").agg(F.sum("n").alias("count"), F.collect_list(F.struct("context", "n")).alias("seats")), "word-seats")
-    sums = words.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("tokens")).first()
-    history = fit(words)
-    used, known, tokens = history[-1 - samples : -1], history[0].words, sums["tokens"]
-
-    def chances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                drawn = [_sweep(batch, totals, len(history) - 1 - samples + i) for i, totals in enumerate(used)]
-                owner = pa.array(np.repeat(np.arange(batch.num_rows), np.asarray(pc.list_value_length(batch["seats"]))))
-                mean = np.mean([d[3] for d in drawn], axis=0)
-                yield pa.RecordBatch.from_arrays([batch["word"].take(owner), pa.array(drawn[0][0]), batch["count"].take(owner), pa.array(np.log10(mean))], ["word", "context", "count", "chance"])
-
-    model = words.mapInArrow(chances, "word long, context int, count long, chance double")
+    learned = F.sum(F.when(F.col("train"), F.col("n")).otherwise(0)).alias("n")
+    pairs = stored(events.groupBy("word", "context").agg(learned), "word-contexts")
+    tokens, known = pairs.groupBy("word").agg(F.sum("n").alias("n")).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     base = F.log10((F.col("count") + 1) / F.lit(float(tokens + known + 1)))
-    scored = events.join(model, ["word", "context"]).groupBy("id").agg(
+    scored = events.join(predictions(pairs, samples=samples), ["word", "context"]).groupBy("id").agg(
         F.sum("n").alias("n_tokens"), F.sum(F.when(F.col("count") > 0, F.col("n")).otherwise(0)).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-        F.sum(F.col("n") * base).alias("base_score"), F.sum(F.col("n") * F.col("chance")).alias("score"),
+        F.sum(F.col("n") * base).alias("base_score"), F.sum(F.col("n") * F.log10("chance")).alias("score"),
     )
     return scored.withColumnRenamed("id", doc_id)
