@@ -9,6 +9,7 @@ import math
 import os
 import random
 import re
+import textwrap
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -250,6 +251,15 @@ def test_licences(spark, no_docs):
     assert licence_scan.find_licences(no_docs).count() == 0
 
 
+def test_adjacent_wrapped_licences(spark):
+    wrapped = lambda *texts: "\n".join(textwrap.fill(t, 76) for t in texts)
+    texts = [wrapped(licence_scan.MIT_PERMISSION, licence_scan.APACHE_NOTICE), wrapped(licence_scan.BSD_CONDITIONS, "", licence_scan.GPL_NOTICE)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = licence_scan.find_licences(docs).orderBy("doc_id", "first_line").collect()
+    assert [(r["doc_id"], r["licence"], r["dice"]) for r in found] == [(0, "MIT", 1), (0, "Apache-2.0", 1), (1, "BSD-3-Clause", 1), (1, "GPL-3.0", 1)]
+    assert [r["first_line"] for r in found] == [0, texts[0].split("\n").index(next(x for x in texts[0].split("\n") if x.startswith("you may not"))), 0, texts[1].split("\n").index("") + 1]
+
+
 def test_url_verdicts(spark):
     urls = [None, "", "no scheme", "http://A.com", "http://a.com/x?y#z", "https://b.a.com/en/1", "x://good.org/1", "x://bad.org/1", "x://sub.bad.org/1"]
     pages = spark.createDataFrame([(i, u, "clash") for i, u in enumerate(urls)], "page_id long, url string, host string")

@@ -1,10 +1,11 @@
 """Finding licence texts and notices inside documents.
 
-Texts are normalised to lower-case words of letters and digits. A passage is a
-run of lines that consist mostly of word pairs known from licences. It is
-compared to licence templates by the Dice coefficient of their sets of word
-pairs. As the coefficient cannot exceed 2 * smaller / (smaller + larger) set
-size, only templates of a similar size are compared.
+Texts are normalised to lower-case words of letters and digits, whatever their
+lines. A passage is a run of words that is compared to a licence template by the
+Dice coefficient of their sets of word pairs. As the coefficient cannot exceed
+2 * smaller / (smaller + larger) set size, a passage must hold most of the
+template's pairs within about the template's length. Only where pairs of one
+template lie so densely are passages compared, from every such pair on.
 """
 
 from __future__ import annotations
@@ -72,44 +73,82 @@ def dice_bounds(size: int, least: float) -> tuple[float, float]:
 def find_licences(docs: DataFrame, templates: Mapping[str, list[str]] = TEMPLATES, least: float = 0.85, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per licence passage: id, ``licence``, ``dice``, ``first_line`` (from 0) and ``n_lines``.
 
-    A passage names the template with the highest coefficient of at least
-    ``least``, ties going to the licence name that sorts first. If a run of lines
-    matches no template as a whole, its lines are tried one by one. NULL and
-    empty texts have no passages; a repeated row repeats its passages; other
+    A passage has a coefficient of at least ``least`` with its template. Of
+    passages that overlap the one with the highest coefficient counts, then the
+    one with the larger template, then the licence name that sorts first. Lines
+    are those that hold a passage's words; several passages may share one. NULL
+    and empty texts have no passages; a repeated row repeats its passages; other
     columns are ignored. ``templates`` travel with the tasks, so they should
     be thousands at most.
     """
     known = []
     for name in sorted(templates):
         words, bounds = word_hashes(pa.array(templates[name], pa.string()), separators=PUNCTUATION)
-        known += [(name, np.unique(shingles(words[a:b], 2))) for a, b in zip(bounds[:-1], bounds[1:])]
-    pairs = np.unique(np.concatenate([p for _, p in known])) if known else np.zeros(0, np.uint64)
-
-    def best(words: np.ndarray) -> tuple[float, str]:
-        own = np.unique(shingles(words, 2))
-        low, high = dice_bounds(len(own), least)
-        near = [(name, p) for name, p in known if low <= len(p) <= high]
-        scores = [2 * len(np.intersect1d(own, p, assume_unique=True)) / (len(own) + len(p)) for _, p in near]
-        at = int(np.argmax(scores)) if scores else -1
-        return (scores[at], near[at][0]) if scores else (0.0, "")
+        known += [(name, shingles(words[a:b], 2)) for a, b in zip(bounds[:-1], bounds[1:]) if b - a > 1]
+    sets = [np.unique(p) for _, p in known]
+    sizes = np.array([len(p) for p in sets], np.int64)
+    fewest = np.ceil(dice_bounds(sizes, least)[0] - 1e-9).astype(np.int64)  # pairs that a passage shares with its template
+    longest = np.ceil(dice_bounds(np.array([len(p) for _, p in known], np.int64), least)[1]).astype(np.int64)
+    every = np.concatenate([np.zeros(0, np.uint64), *sets])
+    holders = np.repeat(np.arange(len(sets)), sizes)[np.argsort(every, kind="stable")]  # templates by pair
+    pairs, n_holders = np.unique(every, return_counts=True)
+    first_holder = np.cumsum(n_holders) - n_holders
+
+    def dense(found: np.ndarray, text: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Templates with the places from which enough of their pairs follow closely."""
+        at = np.flatnonzero(np.isin(found, pairs) & (text >= 0))
+        pair = np.searchsorted(pairs, found[at])
+        n = n_holders[pair]
+        template = holders[np.repeat(first_holder[pair] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+        at = np.repeat(at, n)
+        order = np.argsort(template, kind="stable")
+        template, at = template[order], at[order]
+        last = np.arange(len(at)) + fewest[template] - 1
+        inside = last < len(at)
+        last = np.minimum(last, len(at) - 1)
+        starts = np.flatnonzero(inside & (template[last] == template) & (text[at[last]] == text[at]) & (at[last] - at < longest[template]))
+        breaks = np.flatnonzero((np.diff(template[starts]) != 0) | (np.diff(at[starts]) > longest[template[starts[1:]]]) | (np.diff(text[at[starts]]) != 0)) + 1
+        for group in np.split(starts, breaks) if len(starts) else []:
+            for i in range(0, len(group), 1000):
+                yield int(template[group[0]]), at[group[i : i + 1000]]
+
+    def candidates(found: np.ndarray, text: np.ndarray) -> Iterator[tuple[float, int, int, int]]:
+        """(coefficient, template, first pair, last pair) of the best passage from each dense place."""
+        for k, starts in dense(found, text):
+            here = slice(int(starts[0]), int(starts[-1] + longest[k]))
+            own, same_text = found[here], text[here] == text[starts[0]]
+            order = np.argsort(own, kind="stable")
+            before = np.full(len(own), -1)  # where the same pair was last
+            again = np.flatnonzero(own[order[1:]] == own[order[:-1]])
+            before[order[again + 1]] = order[again]
+            shared = np.isin(own, sets[k])
+            begin = (starts - starts[0])[:, None]
+            place = begin + np.arange(longest[k])
+            valid = place < len(own)
+            place = np.minimum(place, len(own) - 1)
+            valid &= same_text[place]
+            new = valid & (before[place] < begin)
+            scores = np.where(valid, 2 * np.cumsum(new & shared[place], axis=1) / (np.cumsum(new, axis=1) + sizes[k]), 0)
+            ends = scores.argmax(axis=1)
+            best = scores[np.arange(len(starts)), ends]
+            for i in np.flatnonzero(best >= least):
+                yield float(best[i]), k, int(starts[i]), int(starts[i] + ends[i])
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             split = pc.split_pattern(batch["text"].cast(pa.large_string()).fill_null(""), "\n")
             lines, owner = split.flatten(), np.asarray(pc.list_parent_indices(split))
             words, bounds = word_hashes(lines, separators=PUNCTUATION)
-            hits = np.concatenate([[0], np.cumsum(np.isin(shingles(words, 2), pairs)), [0, 0]])
-            total = np.diff(bounds) - 1
-            found = np.where(total > 0, hits[np.maximum(bounds[1:] - 1, 0)] - hits[bounds[:-1]], 0)
-            likely = np.flatnonzero((found > 0) & (2 * found >= total))
-            number = np.cumsum(total > 0)[likely]  # lines of one word or none don't end a run
-            breaks = np.flatnonzero((np.diff(number) > 1) | (np.diff(owner[likely]) != 0)) + 1
+            text = np.repeat(owner, np.diff(bounds))
+            text = np.where(text[1:] == text[:-1], text[1:], -1)  # of each pair; -1 if it spans two texts
+            taken: dict[int, list[tuple[int, int]]] = {}
             rows = []
-            for run in np.split(likely, breaks) if len(likely) else []:
-                score, name = best(words[bounds[run[0]] : bounds[run[-1] + 1]])
-                whole = [(run[0], run[-1] - run[0] + 1, score, name)]
-                rows += whole if score >= least else [(line, 1, *best(words[bounds[line] : bounds[line + 1]])) for line in run]
-            rows = [r for r in rows if r[2] >= least]
+            for score, k, a, b in sorted(candidates(shingles(words, 2), text), key=lambda c: (-c[0], -sizes[c[1]], c[1], c[2])):
+                others = taken.setdefault(int(text[a]), [])
+                if all(b + 1 < c or d + 1 < a for c, d in others):
+                    others.append((a, b))
+                    first, last = np.searchsorted(bounds, [a, b + 1], "right") - 1
+                    rows.append((first, last - first + 1, score, known[k][0]))
             first = np.array([r[0] for r in rows], np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
