@@ -260,6 +260,13 @@ def test_adjacent_wrapped_licences(spark):
     assert [r["first_line"] for r in found] == [0, texts[0].split("\n").index(next(x for x in texts[0].split("\n") if x.startswith("you may not"))), 0, texts[1].split("\n").index("") + 1]
 
 
+def test_licence_within_a_line(spark):
+    words = " ".join(f"word{i}" for i in range(120))
+    texts = [f"Title\n{words} {licence_scan.MIT_PERMISSION} {words}", f"{words} {licence_scan.GPL_NOTICE}\n{words}"]
+    found = licence_scan.find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [tuple(r) for r in found] == [(0, "MIT", 1, 1, 1), (1, "GPL-3.0", 1, 0, 1)]
+
+
 def test_url_verdicts(spark):
     urls = [None, "", "no scheme", "http://A.com", "http://a.com/x?y#z", "https://b.a.com/en/1", "x://good.org/1", "x://bad.org/1", "x://sub.bad.org/1"]
     pages = spark.createDataFrame([(i, u, "clash") for i, u in enumerate(urls)], "page_id long, url string, host string")
