@@ -34,9 +34,10 @@ def remove_common_lines(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of similar ones."""
-    first = ngram_join.similar_documents(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """Keeps the document with the smallest id of each group of similar ones, and
+    every document without an id."""
+    others = ngram_join.similar_documents(docs).where("doc_id <> component_id").select("doc_id")
+    return docs.join(others, "doc_id", "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -11,3 +11,9 @@ def test_one_copy_of_a_frequent_text_stays(spark):
     lines = corpus_pipeline.remove_common_lines(spark, docs, "")
     kept = corpus_pipeline.remove_near_duplicates(spark, lines, "")
     assert {(r["doc_id"], r["text"], r["n_chars"]) for r in kept.where("text <> ''").collect()} == {(1, "own text 1", 10), (2, "own text 2", 10), (3, text, len(text))}
+
+
+def test_documents_without_an_id_stay(spark):
+    docs = spark.createDataFrame([(1, "a text", 6), (2, "a text", 6), (None, "a text", 6), (None, "another", 7)], SCHEMA)
+    kept = corpus_pipeline.remove_near_duplicates(spark, docs, "").collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == [(0, "a text"), (0, "another"), (1, "a text")]
