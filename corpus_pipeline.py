@@ -17,7 +17,8 @@ from tunefair.llm.tables import corpus_table, stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drops documents that resemble none of the languages labelled in them."""
+    """Drops documents that resemble none of the languages labelled in them; if
+    none is labelled, only documents without letters."""
     return language_id.keep_identified(docs, language_id.training_text(docs))
 
 

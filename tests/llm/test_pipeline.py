@@ -17,3 +17,8 @@ def test_documents_without_an_id_stay(spark):
     docs = spark.createDataFrame([(1, "a text", 6), (2, "a text", 6), (None, "a text", 6), (None, "another", 7)], SCHEMA)
     kept = corpus_pipeline.remove_near_duplicates(spark, docs, "").collect()
     assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == [(0, "a text"), (0, "another"), (1, "a text")]
+
+
+def test_unlabelled_documents_stay(spark):
+    docs = spark.createDataFrame([(1, "a text", None), (2, "1 2 3", None), (3, None, None), (4, "été", None)], "doc_id long, text string, lang string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.identify_language(spark, docs, "").collect()) == [1, 4]

@@ -187,7 +187,10 @@ def identify_language(docs: DataFrame, training: dict[str, str], doc_id: str = "
 def keep_identified(docs: DataFrame, training: dict[str, str], least_phrase: float = 2.0, text: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text resembles a trained language: it has
     letters, and its phrases are ``least_phrase`` characters long on average.
-    All columns stay as they are. Without any training text no row stays."""
+    All columns stay as they are. Without any training text every row with
+    letters stays."""
+    if not training:
+        return docs.where(F.col(text).rlike(r"\p{L}"))
     learned = tuple(sorted(training.items()))
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
