@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunefair.llm import byte_bpe, exact_dedup, language_id, language_model, licence_scan, line_dedup, ngram_join, packing, quality, url_reputation
+from tunefair.llm import byte_bpe, credential_scan, exact_dedup, language_id, language_model, licence_scan, line_dedup, ngram_join, packing, quality, url_reputation
 from tunefair.llm.tables import corpus_table
 
 URL_RULES = (
@@ -100,3 +100,13 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken").read_text())
     found = byte_bpe.encode_documents(corpus_table(spark, root, "documents"), ranks)
     return found.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"))
+
+
+def credentials(spark: SparkSession, root: str) -> DataFrame:
+    """Credential spans of every document, with counts and a digest of those that need no other part."""
+    spans = F.col("spans")
+    base = F.filter(spans, lambda s: s["kind"].isin(credential_scan.BASE_KINDS))
+    listed = lambda some: F.array_join(F.transform(some, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(F.filter(spans, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in credential_scan.BASE_KINDS]
+    found = credential_scan.find_credentials(corpus_table(spark, root, "documents"))
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(spans).alias("spans"))
