@@ -8,8 +8,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunefair.llm import byte_bpe, credential_scan, exact_dedup, language_id, language_model, licence_scan, line_dedup, ngram_join, packing, quality, url_reputation
-from tunefair.llm.tables import corpus_table
+from tunefair.llm import byte_bpe, credential_scan, exact_dedup, language_id, language_model, lexical_search, licence_scan, line_dedup, ngram_join, packing, quality, url_reputation
+from tunefair.llm.tables import corpus_table, stored
 
 URL_RULES = (
     ("allow", "com/"),
@@ -110,3 +110,9 @@ def credentials(spark: SparkSession, root: str) -> DataFrame:
     counts = [F.size(F.filter(spans, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in credential_scan.BASE_KINDS]
     found = credential_scan.find_credentials(corpus_table(spark, root, "documents"))
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(spans).alias("spans"))
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    index = stored(lexical_search.build_index(corpus_table(spark, root, "documents")), "search-index")
+    return lexical_search.search(index, corpus_table(spark, root, "benchmark"))
