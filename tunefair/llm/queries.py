@@ -107,9 +107,9 @@ def credentials(spark: SparkSession, root: str) -> DataFrame:
     spans = F.col("spans")
     base = F.filter(spans, lambda s: s["kind"].isin(credential_scan.BASE_KINDS))
     listed = lambda some: F.array_join(F.transform(some, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [F.size(F.filter(spans, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in credential_scan.BASE_KINDS]
+    count = lambda kind: F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     found = credential_scan.find_credentials(corpus_table(spark, root, "documents"))
-    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(spans).alias("spans"))
+    return found.select("doc_id", *map(count, credential_scan.BASE_KINDS), F.sha2(listed(base), 256).alias("base_sha256"), listed(spans).alias("spans"))
 
 
 def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
