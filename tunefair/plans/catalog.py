@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tunefair import functions as tf
 from tunefair.operators.dedup import complete_rows, one_row_per_key
 from tunefair.operators.joins import attach_features as left_attach
+from tunefair.operators.joins import salted_join
 from tunefair.operators.nested import route_failures
 from tunefair.operators.ranking import chronological_split
 from tunefair.operators.stats import share
@@ -19,7 +20,7 @@ from tunefair.plans.features import collect_features
 from tunefair.plans.labels import artist_labels
 from tunefair.plans.search import collect_hits
 from tunefair.plans.tracks import consolidate, consolidated_tracks
-from tunefair.schemas import CATALOG_COLUMNS, FEATURES
+from tunefair.schemas import CATALOG_COLUMNS, FEATURES, LABELS
 from tunefair.session import new_run_dir
 from tunefair.sources import path_exists, read_feature_shards, read_table, write_stage
 
@@ -238,3 +239,22 @@ def catalog_end_to_end(spark: SparkSession, root: str, out: str | None = None) -
         result = result.unionByName(p)
     return result
 
+
+def missing_track_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """Every collected track that the prepared catalog lacks, with the first step
+    that lost it, seen from the end: ``incomplete`` (some feature or other value is
+    missing in each of its catalog rows), ``no_features`` (no feature row at all),
+    ``conflict`` (an artist name of it carries both labels) or ``unlabelled``."""
+    hits = read_table(spark, root, "track_hits").select(F.col("SongId").alias("SongID"), "Artist", "Popularity", "Year").distinct()
+    names = read_table(spark, root, "artist_records").where(F.col("gender").isin(list(LABELS))).groupBy("name").agg(F.count_distinct("gender").alias("_labels"))
+    marked = salted_join(hits, names, "Artist", "name", ["SongID"], "left")
+    # A track with a NULL in each of its labelled rows can't be in the prepared catalog, whatever its features.
+    usable = (F.col("_labels") == 1) & F.col("Artist").isNotNull() & F.col("Popularity").isNotNull() & F.col("Year").isNotNull()
+    tracks = marked.groupBy("SongID").agg(F.bool_or(F.coalesce(F.col("_labels") == 1, F.lit(False))).alias("labelled"), F.bool_or(F.coalesce(F.col("_labels") == 2, F.lit(False))).alias("conflict"), F.bool_or(F.coalesce(usable, F.lit(False))).alias("usable"))
+    whole = F.lit(True)
+    for f in FEATURES:
+        whole = whole & ~tf.is_missing(f)
+    features = read_feature_shards(spark, root).groupBy("SongID").agg(F.bool_or(whole).alias("complete"))
+    found = tracks.join(features, "SongID", "left").where(~(F.col("usable") & F.coalesce("complete", F.lit(False))))
+    reason = F.when(F.col("labelled"), F.when(F.col("complete").isNotNull(), "incomplete").otherwise("no_features")).otherwise(F.when(F.col("conflict"), "conflict").otherwise("unlabelled"))
+    return found.select("SongID", reason.alias("reason"))

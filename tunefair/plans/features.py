@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunefair import functions as tf
 from tunefair.operators.dedup import complete_rows as drop_incomplete
+from tunefair.operators.lookup import answers_from_table, ask_in_waves
 from tunefair.operators.nested import route_failures, zip_results
 from tunefair.operators.ranking import batch_keys
-from tunefair.schemas import FEATURES
+from tunefair.schemas import FEATURES, RAW_TABLES
 from tunefair.session import new_run_dir
 from tunefair.sources import read_feature_shards as read_shards
 from tunefair.sources import read_table, write_stage
@@ -95,19 +98,20 @@ def feature_lookup_batches(spark: SparkSession, root: str, size: int = BATCH_SIZ
     return batches.select("batch_no", F.col("SongIds").alias("song_ids"), "n_ids")
 
 
-def answered_ids(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct ids that have a flat feature row or a non-NULL answer."""
-    flat = read_shards(spark, root).select("SongID")
-    answered = collect_features(read_table(spark, root, "feature_responses")).select("SongID")
-    return flat.unionByName(answered).distinct()
+def pending_ids(spark: SparkSession, root: str, responses: DataFrame) -> DataFrame:
+    """Distinct stored track ids that have neither a flat feature row nor a
+    non-NULL answer in ``responses``."""
+    ids = read_table(spark, root, "track_hits").select(F.col("SongId").alias("SongID")).distinct()
+    answered = read_shards(spark, root).select("SongID").unionByName(collect_features(responses).select("SongID")).distinct()
+    return ids.join(answered, "SongID", "left_anti")
 
 
 def resume_pending_feature_ids(spark: SparkSession, root: str) -> DataFrame:
     """Stored track ids still without features, flagged when already requested."""
-    ids = read_table(spark, root, "track_hits").select(F.col("SongId").alias("SongID")).distinct()
-    pending = ids.join(answered_ids(spark, root), "SongID", "left_anti")
+    responses = read_table(spark, root, "feature_responses")
+    pending = pending_ids(spark, root, responses)
     requested = (
-        read_table(spark, root, "feature_responses")
+        responses
         .select(F.explode("song_ids").alias("SongID"))
         .distinct()
         .withColumn("requested", F.lit(True))
@@ -115,6 +119,40 @@ def resume_pending_feature_ids(spark: SparkSession, root: str) -> DataFrame:
     return pending.join(requested, "SongID", "left").select("SongID", F.coalesce("requested", F.lit(False)).alias("requested"))
 
 
+def look_up_features(
+    pending: DataFrame, ask: Callable[[DataFrame], DataFrame], out: str, first_batch: int = 0, shard: str = "lookup", size: int = BATCH_SIZE
+) -> DataFrame:
+    """Ask for the features of all ``pending`` ids, ``size`` in a call, and return the
+    stored answers, one row per call in the shape of ``feature_responses``.
+
+    ``ask`` turns rows (batch_no, song_ids) into rows that also have
+    ``audio_features`` and ``error``, as ``enrich_batches`` or
+    ``answers_from_table`` do. A failed call is stored with its error, and its ids
+    stay pending. Batches are numbered from ``first_batch``. With the same ``out``
+    an interrupted job goes on where it stopped.
+    """
+    batches = batch_keys(pending.select("SongID"), "SongID", size).select("batch_no", F.col("SongIDs").alias("song_ids"))
+
+    def answered(some: DataFrame) -> DataFrame:
+        columns = {"batch_id": F.col("batch_no") + first_batch, "shard": F.lit(shard), "fetched_at": F.current_timestamp()}
+        answers = F.col("audio_features").cast(RAW_TABLES["feature_responses"]["audio_features"].dataType)
+        return ask(some).withColumns(columns).withColumn("audio_features", answers).select("batch_no", *RAW_TABLES["feature_responses"].names)
+
+    return ask_in_waves(batches, answered, out)
+
+
+def lookup_pending_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Look up every track id that still lacks features in ``feature_source`` and store
+    the answers as new responses: one row per id, with NULL features if unanswered."""
+    responses = read_table(spark, root, "feature_responses")
+    source = answers_from_table(read_table(spark, root, "feature_source"), "SongID", "song_ids", "audio_features")
+    first = responses.agg(F.coalesce(F.max("batch_id") + 1, F.lit(0))).first()[0]
+    found = look_up_features(pending_ids(spark, root, responses), source, out or new_run_dir(spark, "feature-lookup"), first)
+    answer = F.get("audio_features", F.col("pos"))
+    rows = found.select("batch_no", "audio_features", F.posexplode("song_ids").alias("pos", "SongID")).select("SongID", "batch_no", answer.alias("answer"))
+    return rows.select("SongID", "batch_no", F.col("answer").isNotNull().alias("answered"), *[tf.nan_to_null(F.col("answer")[f]).alias(f) for f in FEATURES])
+
+
 def retry_failed_feature_batches(spark: SparkSession, root: str) -> DataFrame:
     """Ids listed only in failed batches and never answered, for a retry run."""
     responses = read_table(spark, root, "feature_responses")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tunefair import functions as tf
 from tunefair.operators.approx import approx_distinct
 from tunefair.operators.dedup import drop_ambiguous_keys, filter_range, one_row_per_key
-from tunefair.operators.joins import relabel
+from tunefair.operators.joins import relabel, salted_join
 from tunefair.operators.ranking import percent_rank_column, value_rank_counts
 from tunefair.operators.stats import share
 from tunefair.plans.labels import artist_labels
@@ -196,3 +196,26 @@ def female_share_by_shard(spark: SparkSession, root: str) -> DataFrame:
         "shard", "tracks", "female", share(F.col("female"), F.col("tracks")).alias("female_share"),
         "artists", share(F.col("female_artists"), F.col("artists")).alias("female_artist_share"),
     )
+
+
+def label_by_record(hits: DataFrame, credits: DataFrame, records: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every track row with the gender of the artist records that its credit links
+    to, if these agree, else with its name's label; rows with neither vanish.
+
+    The links are brought down to one gender per (track, credit) first, so a track
+    row never multiplies however many links it has.
+    """
+    genders = records.where(F.col("gender").isin(list(LABELS))).select(F.col("record_id").alias("_record"), F.col("gender").alias("_linked")).distinct()
+    linked = salted_join(credits.distinct(), genders, "record_id", "_record", ["SongId", "credit"])
+    agreed = linked.groupBy("SongId", F.col("credit").alias("Artist")).agg(F.min("_linked").alias("_linked"), F.max("_linked").alias("_other")).where("_linked = _other")
+    found = relabel(hits.join(agreed.drop("_other"), ["SongId", "Artist"], "left"), labels, how="left")
+    by = F.when(F.col("_linked").isNotNull(), "record").otherwise("name")
+    rows = found.select("Artist", F.coalesce("_linked", "_label").alias("Gender"), F.col("SongId").alias("SongID"), "Popularity", "Year", by.alias("labelled_by"))
+    return rows.where("Gender IS NOT NULL")
+
+
+def consolidate_tracks_by_record(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the track table labelled by linked artist records, which keeps tracks of
+    namesakes with different genders; fails if ``out`` exists."""
+    tables = [read_table(spark, root, name) for name in ("track_hits", "track_credits", "artist_records")]
+    return write_stage(label_by_record(*tables, artist_labels(spark, root)), out or f"{new_run_dir(spark, 'tracks')}/tracks")

@@ -96,7 +96,28 @@ LEGACY_FEATURE_ROWS = _fields(
     ("shard", T.StringType()),
 )
 
+# Artist records delivered after the first dump: new records and new versions.
+ARTIST_UPDATES = _fields(
+    ("update_id", T.LongType()),
+    ("delivery", T.IntegerType()),
+    ("record_id", T.LongType()),
+    ("name", T.StringType()),
+    ("sort_name", T.StringType()),
+    ("gender", T.StringType()),
+    ("aliases", T.ArrayType(T.StringType())),
+    ("last_updated", T.TimestampType()),
+)
+
+# Which artist record a track's credited name means.
+TRACK_CREDITS = _fields(("SongId", T.StringType()), ("credit", T.StringType()), ("record_id", T.LongType()))
+
+# What an audio-feature lookup can answer, one row per known track id.
+FEATURE_SOURCE = _fields(("SongID", T.StringType()), *[(f, T.DoubleType()) for f in FEATURES])
+
 RAW_TABLES = {
+    "artist_updates": ARTIST_UPDATES,
+    "track_credits": TRACK_CREDITS,
+    "feature_source": FEATURE_SOURCE,
     "artist_records": ARTIST_RECORDS,
     "search_responses": SEARCH_RESPONSES,
     "feature_responses": FEATURE_RESPONSES,

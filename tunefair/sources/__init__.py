@@ -11,7 +11,7 @@ from tunefair.sources.readers import (
     stream_table,
     table_path,
 )
-from tunefair.sources.sinks import path_exists, stage_once, write_stage
+from tunefair.sources.sinks import path_exists, stage_once, write_json, write_stage
 
 __all__ = [
     "read_artist_dump",
@@ -25,5 +25,6 @@ __all__ = [
     "table_path",
     "path_exists",
     "stage_once",
+    "write_json",
     "write_stage",
 ]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tunefair.schemas import FEATURES, RAW_TABLES
+from tunefair.sources.sinks import JSON_TIMESTAMPS
 
 
 def table_path(root: str, name: str) -> str:
@@ -30,9 +31,9 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(path)
 
 
-def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """JSON Lines; pass a schema to skip the inference pass over the files."""
-    return spark.read.json(path, schema=schema)
+def read_json(spark: SparkSession, path: str | Sequence[str], schema: T.StructType | None = None) -> DataFrame:
+    """JSON Lines from one path or several; pass a schema to skip the inference pass over the files."""
+    return spark.read.option("timestampFormat", JSON_TIMESTAMPS).json(path if isinstance(path, str) else list(path), schema=schema)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

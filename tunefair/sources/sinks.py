@@ -8,7 +8,9 @@ stage is never silently replaced.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+JSON_TIMESTAMPS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def write_stage(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> DataFrame:
@@ -23,6 +25,13 @@ def write_stage(df: DataFrame, path: str, mode: str = "errorifexists", partition
     return reader.parquet(path)
 
 
+def write_json(df: DataFrame, path: str) -> str:
+    """Write ``df`` as JSON Lines to ``path``, which must not exist, and return the path.
+    Timestamps keep their microseconds."""
+    df.write.mode("errorifexists").option("timestampFormat", JSON_TIMESTAMPS).json(path)
+    return path
+
+
 def path_exists(spark, path: str) -> bool:
     """Whether ``path`` exists in its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm
@@ -30,6 +39,22 @@ def path_exists(spark, path: str) -> bool:
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
+def _attempts(spark: SparkSession, path: str) -> tuple[str, bool]:
+    """The finished attempt under ``path`` and True, or where to write the next and False."""
+    attempt = 0
+    while path_exists(spark, f"{path}/attempt={attempt}"):
+        if path_exists(spark, f"{path}/attempt={attempt}/_SUCCESS"):
+            return f"{path}/attempt={attempt}", True
+        attempt += 1
+    return f"{path}/attempt={attempt}", False
+
+
+def finished_stage(spark: SparkSession, path: str) -> DataFrame | None:
+    """What ``stage_once`` stored under ``path``, or None if no run has finished it."""
+    stored, finished = _attempts(spark, path)
+    return spark.read.parquet(stored) if finished else None
+
+
 def stage_once(df: DataFrame, path: str) -> DataFrame:
     """The table stored under ``path``, writing ``df`` there first if no finished
     copy exists. A restarted job reuses what its first run stored.
@@ -37,11 +62,7 @@ def stage_once(df: DataFrame, path: str) -> DataFrame:
     Each attempt writes a folder of its own, and only one that Spark marked as
     complete is read, so a run that died while writing leaves no partial table.
     """
-    spark = df.sparkSession
-    attempt = 0
-    while path_exists(spark, f"{path}/attempt={attempt}") and not path_exists(spark, f"{path}/attempt={attempt}/_SUCCESS"):
-        attempt += 1
-    stored = f"{path}/attempt={attempt}"
-    if not path_exists(spark, stored):
+    stored, finished = _attempts(df.sparkSession, path)
+    if not finished:
         write_stage(df, stored)
-    return spark.read.schema(df.schema).parquet(stored)
+    return df.sparkSession.read.schema(df.schema).parquet(stored)
