@@ -16,11 +16,11 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from tunefair.plans import catalog, features, labels, model, rankings, reports, search, tracks, updates, upkeep
+from tunefair.plans import catalog, features, labels, model, rankings, recommend, reports, search, tracks, updates, upkeep
 from tunefair.session import RECOMMENDED_CONF
 from tunefair.streaming import jobs as streaming
 
-MODULES = (labels, updates, upkeep, search, features, tracks, catalog, reports, rankings, model, streaming)
+MODULES = (labels, updates, upkeep, search, features, tracks, catalog, reports, rankings, recommend, model, streaming)
 
 
 def jobs() -> dict[str, object]:

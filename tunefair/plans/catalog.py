@@ -174,13 +174,16 @@ def store_splits(parts: DataFrame, out: str) -> dict[str, DataFrame]:
     spark = parts.sparkSession
     prepared_schema = parts.drop("split").schema
     parts.write.mode("errorifexists").partitionBy("split").parquet(out)
-    tables = {}
     for name in SPLITS:
         path = f"{out}/split={name}"
         if not path_exists(spark, path):
             spark.createDataFrame([], prepared_schema).write.parquet(path)
-        tables[name] = spark.read.schema(prepared_schema).parquet(path)
-    return tables
+    return read_splits(spark, out)
+
+
+def read_splits(spark: SparkSession, out: str) -> dict[str, DataFrame]:
+    """The parts that ``store_splits`` wrote under ``out``."""
+    return {name: spark.read.parquet(f"{out}/split={name}") for name in SPLITS}
 
 
 def store_model_splits(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -8,7 +8,8 @@ the same model and predictions.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -22,10 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tunefair.operators.ranking import balanced_top_k, top_k
-from tunefair.plans.catalog import prepared_catalog, split_catalog, store_splits
-from tunefair.schemas import FEATURES
-from tunefair.session import new_run_dir
+from tunefair.operators.ranking import balanced_top_k, global_row_number, top_k
+from tunefair.operators.stats import correlation_pairs
+from tunefair.plans.catalog import build, clean, distinct_features, prepared_catalog, read_splits, split_catalog, store_splits
+from tunefair.plans.features import collect_features
+from tunefair.plans.labels import artist_labels
+from tunefair.plans.search import collect_hits
+from tunefair.schemas import FEATURES, GENDER_CODES, TRACK_COLUMNS
+from tunefair.session import new_run_dir, shared_dir
+from tunefair.sources import path_exists, path_version, read_table, table_path, write_stage
 
 # Predictors, in order; Artist, SongID and the label never enter them.
 PREDICTORS = ("Gender", "Year", *FEATURES)
@@ -57,9 +63,9 @@ def usable(df: DataFrame) -> DataFrame:
     return df.where(F.col("Year").isNotNull())
 
 
-def assembler() -> VectorAssembler:
-    """Packs the 13 predictors into one vector column."""
-    return VectorAssembler(inputCols=list(PREDICTORS), outputCol="features")
+def assembler(predictors: Sequence[str] = PREDICTORS) -> VectorAssembler:
+    """Packs the predictors into one vector column."""
+    return VectorAssembler(inputCols=list(predictors), outputCol="features")
 
 
 def training_frame(prepared: DataFrame) -> DataFrame:
@@ -106,7 +112,7 @@ def split_memory_mb(spark: SparkSession) -> int:
     return int(min(32, max(8, heap_mb / (8 * max(tasks, 1)))))
 
 
-def fit_forest(train: DataFrame, task: str = "classify", settings: ForestSettings = ForestSettings()) -> PipelineModel:
+def fit_forest(train: DataFrame, task: str = "classify", settings: ForestSettings = ForestSettings(), predictors: Sequence[str] = PREDICTORS) -> PipelineModel:
     """Fit a random forest of Popularity on ``train`` only."""
     common = dict(
         featuresCol="features",
@@ -127,7 +133,7 @@ def fit_forest(train: DataFrame, task: str = "classify", settings: ForestSetting
         classes = None
     else:
         raise ValueError(f"unknown task {task!r}")
-    return Pipeline(stages=[assembler(), forest]).fit(_fit_input(train, settings, classes))
+    return Pipeline(stages=[assembler(predictors), forest]).fit(_fit_input(train, settings, classes))
 
 
 # A class other than the floor class is allowed only when the forest finds it
@@ -208,20 +214,112 @@ def model_popularity(spark: SparkSession, root: str, out: str | None = None) ->
     return _with_label(pred, parts["validation"]).select("SongID", LABEL, "prediction")
 
 
-def regression_scores(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Validation and test rows scored by a forest regression fitted on train."""
+def _models_path(spark: SparkSession) -> str:
+    return f"{shared_dir(spark)}/tunefair/popularity-models"
+
+
+def _catalog_version(spark: SparkSession, root: str) -> str:
+    return " ".join(path_version(spark, table_path(root, name)) for name in ("track_hits", "artist_records", "feature_rows", "legacy_feature_rows"))
+
+
+def fit_popularity_model(spark: SparkSession, root: str, out: str) -> tuple[PipelineModel, dict[str, DataFrame]]:
+    """Fit the forest regression on the train part and store it under ``out`` with all
+    parts. It is entered in the list of stored models once both are complete."""
     parts = stored_split(spark, root, out)
     model = fit_forest(parts["train"], "regress")
     model.write().save(f"{out}/model")
-    scored = [_with_label(predict(model, parts[p], "regress"), parts[p]).withColumn("split", F.lit(p)) for p in ("validation", "test")]
-    return scored[0].unionByName(scored[1])
+    entry = spark.range(1).select(
+        F.lit(root).alias("root"), F.lit(_catalog_version(spark, root)).alias("version"), F.array(*map(F.lit, PREDICTORS)).alias("predictors"), F.lit(out).alias("out"), F.current_timestamp().alias("stored_at")
+    )
+    entry.write.mode("append").parquet(_models_path(spark))
+    return model, parts
+
+
+def stored_popularity_model(spark: SparkSession, root: str) -> tuple[PipelineModel, dict[str, DataFrame]] | None:
+    """The newest stored model of the tables in ``root`` as they are now, with its
+    train, validation and test parts, or None. A model with other predictors than
+    today's, or one whose files are gone, is passed over."""
+    if not path_exists(spark, _models_path(spark)):
+        return None
+    models = spark.read.parquet(_models_path(spark)).where((F.col("root") == root) & (F.col("version") == _catalog_version(spark, root)))
+    fitting = models.where(F.col("predictors") == F.array(*map(F.lit, PREDICTORS))).orderBy(F.desc("stored_at"))
+    for entry in fitting.select("out").toLocalIterator():
+        if path_exists(spark, f"{entry['out']}/model") and path_exists(spark, f"{entry['out']}/split"):
+            return PipelineModel.load(f"{entry['out']}/model"), read_splits(spark, f"{entry['out']}/split")
+    return None
+
+
+def popularity_model(spark: SparkSession, root: str) -> tuple[PipelineModel, dict[str, DataFrame]]:
+    """The stored model of the tables in ``root``, fitted now only if there is none."""
+    return stored_popularity_model(spark, root) or fit_popularity_model(spark, root, new_run_dir(spark, "regressor"))
 
 
 def popularity_forest_regression(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Fit a forest regression on train, store it, and score the validation and test parts."""
-    out = out or new_run_dir(spark, "regressor")
-    scores = regression_scores(spark, root, out)
-    return scores.select("SongID", "split", LABEL, "prediction")
+    """Fit a forest regression on the train part, store it, and score the validation and test parts."""
+    model, parts = fit_popularity_model(spark, root, out or new_run_dir(spark, "regressor"))
+    scored = [_with_label(predict(model, parts[p], "regress"), parts[p]).withColumn("split", F.lit(p)) for p in ("validation", "test")]
+    return scored[0].unionByName(scored[1]).select("SongID", "split", LABEL, "prediction")
+
+
+def score_new_tracks(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Predicted popularity of the tracks found by new searches that the prepared
+    catalog lacks. The stored model is loaded, and the scores are stored."""
+    out = out or new_run_dir(spark, "new-tracks")
+    model, parts = popularity_model(spark, root)
+    hits = collect_hits(read_table(spark, root, "search_responses"), artist_labels(spark, root)).withColumnRenamed("SongId", "SongID")
+    fresh = clean(build(hits.select(*TRACK_COLUMNS), distinct_features(collect_features(read_table(spark, root, "feature_responses")))))
+    for part in parts.values():
+        fresh = fresh.join(part.select("SongID"), "SongID", "left_anti")
+    fresh = write_stage(usable(fresh), f"{out}/tracks")
+    scores = fresh.drop("Gender").join(predict(model, fresh, "regress"), "SongID")
+    return write_stage(scores.select("SongID", "Artist", "Gender", "Year", LABEL, "prediction"), f"{out}/scores")
+
+
+def squared_error(model: PipelineModel, part: DataFrame) -> float | None:
+    """Root mean squared error of a regression over the usable rows of ``part``."""
+    error = F.col("prediction") - F.col(LABEL)
+    return _with_label(predict(model, part, "regress"), part).agg(F.sqrt(F.avg(error * error))).first()[0]
+
+
+# Trees and depth of the forests that tuning compares.
+TUNED_SETTINGS = ((10, 4), (20, 6), (20, 8), (40, 6))
+
+
+def tune_popularity_model(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Fit one forest regression per setting on the train part, choose the one with the
+    lowest error on the validation part, store it, and measure it once on the test part."""
+    out = out or new_run_dir(spark, "tuning")
+    stored = stored_popularity_model(spark, root)
+    parts = stored[1] if stored else stored_split(spark, root, out)
+    models = [fit_forest(parts["train"], "regress", replace(ForestSettings(), num_trees=n, max_depth=d)) for n, d in TUNED_SETTINGS]
+    errors = [squared_error(m, parts["validation"]) for m in models]
+    best = min(range(len(models)), key=lambda i: (errors[i] is None, errors[i] or 0, i))
+    models[best].write().save(f"{out}/model")
+    test = squared_error(models[best], parts["test"])
+    rows = [(i + 1, n, d, errors[i], i == best, test if i == best else None) for i, (n, d) in enumerate(TUNED_SETTINGS)]
+    return spark.createDataFrame(rows, "setting_no int, num_trees int, max_depth int, validation_rmse double, chosen boolean, test_rmse double")
+
+
+def underexposed_tracks(spark: SparkSession, root: str, folds: int = 3, out: str | None = None) -> DataFrame:
+    """Tracks ranked by how far their popularity falls short of what year and sound
+    suggest, within each gender.
+
+    Each track's expected popularity comes from a forest fitted on the other folds,
+    so its own popularity never counts. Gender and artist are no predictors, since
+    an existing disadvantage would then pass as normal.
+    """
+    out = out or new_run_dir(spark, "underexposed")
+    fold = F.pmod(F.xxhash64("SongID"), F.lit(folds))
+    rows = write_stage(usable(prepared_catalog(spark, root)), f"{out}/prepared")
+    scores = None
+    for i in range(folds):
+        model = fit_forest(rows.where(fold != i), "regress", predictors=[p for p in PREDICTORS if p != "Gender"])
+        own = predict(model, rows.where(fold == i), "regress").select("SongID", F.col("prediction").alias("expected"))
+        scores = own if scores is None else scores.union(own)
+    gaps = rows.select("SongID", "Artist", "Gender", LABEL).join(scores, "SongID").withColumn("gap", F.col("expected") - F.col(LABEL))
+    gaps = write_stage(gaps.withColumn("_shortfall", -F.col("gap")), f"{out}/gaps")
+    ranked = [global_row_number(gaps.where(F.col("Gender") == g), ["_shortfall", "SongID"], "rank") for g in GENDER_CODES.values()]
+    return ranked[0].unionByName(ranked[1]).select("SongID", "Artist", "Gender", LABEL, "expected", "gap", F.col("rank").cast("long").alias("rank"))
 
 
 def model_validation_error(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -261,33 +359,29 @@ def _metric_aggs(col: str, name: str) -> list:
     ]
 
 
-def _test_scores(spark: SparkSession, root: str, job: str) -> DataFrame:
-    scores = regression_scores(spark, root, new_run_dir(spark, job))
-    return scores.where(F.col("split") == "test")
+def _test_scores(spark: SparkSession, root: str) -> DataFrame:
+    model, parts = popularity_model(spark, root)
+    return predict(model, parts["test"], "regress")
 
 
 def predicted_top_k(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
-    """The k test tracks with the highest predicted popularity."""
-    best = top_k(_test_scores(spark, root, "predicted_top_k"), "prediction", k)
+    """The k test tracks with the highest popularity predicted by the stored model."""
+    best = top_k(_test_scores(spark, root), "prediction", k)
     return best.select("rank", "SongID", "Gender", "prediction")
 
 
 def predicted_balanced_ranking(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     """The gender-balanced top k of test tracks by predicted popularity."""
-    ranked = balanced_top_k(_test_scores(spark, root, "predicted_ranking"), "Gender", "prediction", k)
+    ranked = balanced_top_k(_test_scores(spark, root), "Gender", "prediction", k)
     return ranked.select("rank", "SongID", "Gender", "prediction")
 
 
 def popularity_feature_importance(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Which predictors drive popularity: the regression forest's importance of
     each of the 13 predictors (they sum to 1), ranked, next to each
-    predictor's Pearson correlation with Popularity on the train part."""
-    from tunefair.operators.stats import correlation_pairs
-
-    out = out or new_run_dir(spark, "importance")
-    parts = stored_split(spark, root, out)
-    fitted = fit_forest(parts["train"], "regress")
-    fitted.write().save(f"{out}/model")
+    predictor's Pearson correlation with Popularity on the train part. The stored
+    model is used unless ``out`` names a place for a new one."""
+    fitted, parts = fit_popularity_model(spark, root, out) if out else popularity_model(spark, root)
     weights = [float(w) for w in fitted.stages[-1].featureImportances.toArray()]
     corr = correlation_pairs(usable(parts["train"]), [LABEL, *PREDICTORS]).where(
         (F.col("col_a") == LABEL) & (F.col("col_b") != LABEL)

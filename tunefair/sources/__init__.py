@@ -11,7 +11,7 @@ from tunefair.sources.readers import (
     stream_table,
     table_path,
 )
-from tunefair.sources.sinks import path_exists, stage_once, write_json, write_stage
+from tunefair.sources.sinks import finished_stage, path_exists, path_version, stage_once, write_json, write_stage
 
 __all__ = [
     "read_artist_dump",
@@ -23,7 +23,9 @@ __all__ = [
     "read_table",
     "stream_table",
     "table_path",
+    "finished_stage",
     "path_exists",
+    "path_version",
     "stage_once",
     "write_json",
     "write_stage",

@@ -32,11 +32,22 @@ def write_json(df: DataFrame, path: str) -> str:
     return path
 
 
-def path_exists(spark, path: str) -> bool:
-    """Whether ``path`` exists in its file system (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+def _file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path`` (local, HDFS or object store), and the path in its terms."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in its file system."""
+    files, hadoop_path = _file_system(spark, path)
+    return files.exists(hadoop_path)
+
+
+def path_version(spark: SparkSession, path: str) -> str:
+    """Size and time of the last change of a table, which tell whether it is the same as before."""
+    files, hadoop_path = _file_system(spark, path)
+    return f"{files.getContentSummary(hadoop_path).getLength()}@{files.getFileStatus(hadoop_path).getModificationTime()}"
 
 
 def _attempts(spark: SparkSession, path: str) -> tuple[str, bool]:
