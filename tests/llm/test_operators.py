@@ -202,10 +202,9 @@ def test_local_search_empties_a_bin():
 
 def test_bpe_equals_the_library(odd_docs, no_docs):
     ranks = byte_bpe.read_ranks(tokenizer("byte_bpe_50k.tiktoken"))
-    library = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN.removeprefix("(?U)"), mergeable_ranks={bytes.fromhex(k): v for k, v in ranks.items()}, special_tokens={})
-    short = odd_docs.where("doc_id <> 10")  # one word of 3000 bytes takes minutes
-    got = by_id(byte_bpe.encode_documents(short, ranks))
-    assert {i: (np.frombuffer(r["ids"], "<u4").tolist(), bytes(r["bytes"])) for i, r in got.items()} == {i: (library.encode_ordinary(t or ""), (t or "").encode()) for i, t in enumerate(odd_texts()) if i != 10}
+    library = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN.removeprefix("(?U)"), mergeable_ranks=ranks, special_tokens={})
+    got = by_id(byte_bpe.encode_documents(odd_docs, ranks))
+    assert {i: (np.frombuffer(r["ids"], "<u4").tolist(), bytes(r["bytes"])) for i, r in got.items()} == {i: (library.encode_ordinary(t or ""), (t or "").encode()) for i, t in enumerate(odd_texts())}
     assert byte_bpe.encode_documents(no_docs, ranks).count() == 0
 
 

@@ -2,20 +2,19 @@
 
 Texts are cut by the tokenizer's split pattern. Documents are taken in blocks as
 they lie, and each distinct word of a block is encoded once, with SQL functions: a
-fold over its bytes merges the neighbours with the lowest rank, the leftmost
-first, until no neighbours have a rank. The words' ids are then copied to the
-places where the words stand. A block stays in its task, so nothing is shuffled.
+fold over the array of its bytes merges the neighbours with the lowest rank, the
+leftmost first, until no neighbours have a rank. The words' ids are then copied to
+the places where the words stand. A block stays in its task, so nothing is shuffled.
 
-Within the fold, byte strings are written as hexadecimal text. The rank map is a
-literal, cut into buckets so that a look-up is short.
+The fold keeps the ranks of all neighbours next to the pieces. A merge changes two of
+them, which are looked up in a literal map from two pieces' ids to their rank.
 """
 
 from __future__ import annotations
 
 import base64
 import json
-import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,50 +22,70 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunefair.llm.words import text_bytes
+
 # The split pattern that belongs to the rank files; (?U) gives \\s its Unicode meaning.
 PATTERN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-BUCKETS = 1 << 14
-BLOCK_WORDS = 2_000_000
+BUCKETS = 65521
+EDGE = -1  # stands before and after the pieces of a word
+BLOCK_WORDS = 300_000
+
+
+def read_ranks(content: str) -> dict[bytes, int]:
+    """Byte string -> rank, from lines of base64 text and rank."""
+    return {base64.b64decode(piece): int(rank) for piece, rank in map(str.split, content.splitlines())}
 
 
-def read_ranks(content: str) -> dict[str, int]:
-    """Hexadecimal byte string -> rank, from lines of base64 text and rank."""
-    return {base64.b64decode(piece).hex().upper(): int(rank) for piece, rank in map(str.split, content.splitlines())}
+def _pair(a: Column | int, b: Column | int) -> Column | int:
+    return a * (1 << 24) + b
 
 
-def rank_map(ranks: dict[str, int]) -> Column:
-    """The map as a literal: an array of small maps, indexed by CRC-32."""
-    buckets: list[dict[str, int]] = [{} for _ in range(BUCKETS)]
+def pair_ranks(ranks: dict[bytes, int]) -> Column:
+    """The rank of every two pieces that make up a third, as a literal: arrays of
+    pairs and of their ranks, dealt to buckets by the pair's remainder."""
+    pairs: list[list[int]] = [[] for _ in range(BUCKETS)]
+    values: list[list[int]] = [[] for _ in range(BUCKETS)]
     for piece, rank in ranks.items():
-        buckets[zlib.crc32(piece.encode()) % BUCKETS][piece] = rank
-    return F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), "array<map<string,int>>")
+        for cut in range(1, len(piece)):
+            a, b = ranks.get(piece[:cut]), ranks.get(piece[cut:])
+            if a is not None and b is not None:
+                pair = _pair(a, b)
+                pairs[pair % BUCKETS].append(pair)
+                values[pair % BUCKETS].append(rank)
+    return F.from_json(F.lit(json.dumps({"pairs": pairs, "ranks": values}, separators=(",", ":"))), "pairs array<array<bigint>>, ranks array<array<int>>")
 
 
-def _let(value: Column, use) -> Column:
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once."""
     return F.transform(F.array(value), use)[0]
 
 
-def word_ids(word: Column, ranks: Column) -> Column:
-    """The ids of the pieces that BPE leaves of a word."""
-    rank = lambda piece: F.try_element_at(F.get(ranks, (F.crc32(piece.cast("binary")) % BUCKETS).cast("int")), piece)
+def merged_ids(word: Column, table: Column) -> Column:
+    """The ids of the pieces that BPE leaves of a word, given as the ids of its bytes between two ``EDGE``."""
 
-    def merge(pieces: Column) -> Column:
-        joined = F.zip_with(pieces, F.slice(pieces, 2, F.size(pieces)), lambda a, b: rank(F.concat(a, b)))
-        return _let(_let(joined, lambda r: F.array_position(r, F.array_min(r)).cast("int")), lambda at: _merge_at(pieces, at))
+    def rank(a: Column, b: Column) -> Column:
+        place = lambda pair: F.array_position(F.get(table["pairs"], (pair % BUCKETS).cast("int")), pair)
+        found = lambda pair: F.get(F.get(table["ranks"], (pair % BUCKETS).cast("int")), (place(pair) - 1).cast("int"))
+        return F.when((a != EDGE) & (b != EDGE), _let(_pair(a.cast("long"), b), found))
 
-    def fold(code: Column) -> Column:
-        single = F.regexp_extract_all(code, F.lit(".."), F.lit(0))
-        steps = F.array_repeat(F.lit(0), (F.length(code) / 2 - 1).cast("int"))
-        return F.transform(F.aggregate(steps, single, lambda pieces, _: merge(pieces)), rank)
+    def merge(state: Column, lowest: Column) -> Column:
+        """The state after joining the leftmost neighbours whose rank is ``lowest``, which is also the new piece's id."""
+        ids, ranks = state["ids"], state["ranks"]
 
-    return _let(F.hex(F.encode(word, "UTF-8")), lambda code: _let(rank(code), lambda whole: F.when(whole.isNotNull(), F.array(whole)).otherwise(fold(code))))
+        def at(i: Column) -> Column:
+            around = F.array(rank(F.get(ids, i - 2), lowest), rank(lowest, F.get(ids, i + 1)))
+            rest = F.size(ids)
+            return F.struct(
+                F.concat(F.slice(ids, F.lit(1), i - 1), F.array(lowest), F.slice(ids, i + 2, rest)).alias("ids"),
+                F.concat(F.slice(ranks, F.lit(1), i - 2), around, F.slice(ranks, i + 2, rest)).alias("ranks"),
+            )
 
+        return _let(F.array_position(ranks, lowest).cast("int"), at)
 
-def _merge_at(pieces: Column, at: Column) -> Column:
-    """``pieces`` with the one at ``at`` (from 1) joined to the next; unchanged where ``at`` is NULL."""
-    joined = F.transform(pieces, lambda piece, i: F.when(i == at - 1, F.concat(piece, F.get(pieces, at))).otherwise(piece))
-    return F.when(at.isNull(), pieces).otherwise(F.filter(joined, lambda _, i: i != at))
+    step = lambda state, _: _let(F.array_min(state["ranks"]), lambda lowest: F.when(lowest.isNull(), state).otherwise(merge(state, lowest)))
+    ranks = F.zip_with(word, F.slice(word, F.lit(2), F.size(word)), lambda a, b: rank(a, b))
+    start = F.struct(word.alias("ids"), ranks.alias("ranks"))
+    return F.aggregate(F.array_repeat(F.lit(0), F.size(word) - 3), start, step, lambda state: F.slice(state["ids"], F.lit(2), F.size(state["ids"]) - 2))
 
 
 def _one_row(**columns: pa.Array) -> pa.RecordBatch:
@@ -75,28 +94,44 @@ def _one_row(**columns: pa.Array) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(lists, list(columns))
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (id, words) as one row per block: ids, words per id, the distinct
-    words, and for each place the number of its word."""
-    for batch in batches:
-        ends = np.cumsum(np.asarray(pc.list_value_length(batch["words"])), dtype=np.int64)
-        at = 0
-        while at < batch.num_rows:
-            end = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + BLOCK_WORDS, "right")))
-            part = batch.slice(at, end - at)
-            coded = part["words"].flatten().dictionary_encode()
-            yield _one_row(id=part["id"], size=pc.list_value_length(part["words"]), word=coded.dictionary, place=coded.indices)
-            at = end
+def _start_ids(words: pa.Array, ranks: dict[bytes, int], byte_ids: np.ndarray) -> pa.Array:
+    """Each word as the ids of its bytes between two ``EDGE``; a word that is a piece itself as its one id."""
+    raw, bounds = text_bytes(words)
+    whole = np.array([ranks.get(word, EDGE) for word in words.cast(pa.binary()).to_pylist()], np.int32)
+    values, kept = byte_ids[raw], np.repeat(whole == EDGE, np.diff(bounds))
+    known = np.flatnonzero(whole != EDGE)
+    values[bounds[known]], kept[bounds[known]] = whole[known], True
+    ends = np.cumsum(np.where(whole == EDGE, np.diff(bounds), 1) + 2)
+    starts = np.append(0, ends[:-1])[: len(ends)]
+    ids = np.full(int(ends[-1]) if len(ends) else 0, EDGE, np.int32)
+    inside = np.ones(len(ids), bool)
+    inside[starts] = inside[ends - 1] = False
+    ids[inside] = values[kept]
+    return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(ids))
 
 
-def encode_documents(docs: DataFrame, ranks: dict[str, int], doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def encode_documents(docs: DataFrame, ranks: dict[bytes, int], doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of ``docs``: the id, ``ids`` (token ids as little-endian
-    unsigned 32-bit integers) and ``bytes``, the ids decoded again. NULL and empty
-    texts have no ids; other columns are ignored. Encoding a word takes time in
-    proportion to its squared length."""
+    unsigned 32-bit integers) and ``bytes``, the ids decoded again. ``ranks`` holds
+    every single byte. NULL and empty texts have no ids; other columns are ignored.
+    Encoding a word takes time in proportion to its squared length."""
     pieces = [b""] * (max(ranks.values()) + 1)
     for piece, rank in ranks.items():
-        pieces[rank] = bytes.fromhex(piece)
+        pieces[rank] = piece
+    byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows (id, words) as one row per block: ids, words per id, the distinct
+        words, and for each place the number of its word."""
+        for batch in batches:
+            ends = np.cumsum(np.asarray(pc.list_value_length(batch["words"])), dtype=np.int64)
+            at = 0
+            while at < batch.num_rows:
+                end = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + BLOCK_WORDS, "right")))
+                part = batch.slice(at, end - at)
+                coded = part["words"].flatten().dictionary_encode()
+                yield _one_row(id=part["id"], size=pc.list_value_length(part["words"]), word=_start_ids(coded.dictionary, ranks, byte_ids), place=coded.indices)
+                at = end
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,7 +150,7 @@ def encode_documents(docs: DataFrame, ranks: dict[str, int], doc_id: str = "doc_
     words = F.regexp_extract_all(F.coalesce(F.col(text).cast("string"), F.lit("")), F.lit(PATTERN), F.lit(0))
     rows = docs.select(F.col(doc_id).alias("id"), words.alias("words"))
     kind = rows.schema["id"].dataType.simpleString()
-    blocks = rows.mapInArrow(_blocks, f"id array<{kind}>, size array<int>, word array<string>, place array<int>")
-    code = _let(rank_map(ranks), lambda table: F.transform("word", lambda w: word_ids(w, table)))
-    coded = blocks.select("id", "size", "place", code.alias("code"))
+    found = rows.mapInArrow(blocks, f"id array<{kind}>, size array<int>, word array<array<int>>, place array<int>")
+    code = _let(pair_ranks(ranks), lambda table: F.transform("word", lambda word: merged_ids(word, table)))
+    coded = found.select("id", "size", "place", code.alias("code"))
     return coded.mapInArrow(placed, f"id {kind}, ids binary, bytes binary").withColumnRenamed("id", doc_id)
