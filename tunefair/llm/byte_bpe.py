@@ -27,8 +27,9 @@ from tunefair.llm.words import text_bytes
 # The split pattern that belongs to the rank files; (?U) gives \\s its Unicode meaning.
 PATTERN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 BUCKETS = 65521
-EDGE = -1  # stands before and after the pieces of a word
-BLOCK_WORDS = 300_000
+PLACES = 1 << 32
+EDGE = 1 << 23  # stands before and after the pieces of a word, and is no piece's id
+BLOCK_WORDS = 1_000_000
 
 
 def read_ranks(content: str) -> dict[bytes, int]:
@@ -41,18 +42,16 @@ def _pair(a: Column | int, b: Column | int) -> Column | int:
 
 
 def pair_ranks(ranks: dict[bytes, int]) -> Column:
-    """The rank of every two pieces that make up a third, as a literal: arrays of
-    pairs and of their ranks, dealt to buckets by the pair's remainder."""
-    pairs: list[list[int]] = [[] for _ in range(BUCKETS)]
-    values: list[list[int]] = [[] for _ in range(BUCKETS)]
+    """The rank of every two pieces that make up a third, as a literal: an array of
+    small maps, each pair in that of its remainder."""
+    buckets: list[dict[int, int]] = [{} for _ in range(BUCKETS)]
     for piece, rank in ranks.items():
         for cut in range(1, len(piece)):
             a, b = ranks.get(piece[:cut]), ranks.get(piece[cut:])
             if a is not None and b is not None:
                 pair = _pair(a, b)
-                pairs[pair % BUCKETS].append(pair)
-                values[pair % BUCKETS].append(rank)
-    return F.from_json(F.lit(json.dumps({"pairs": pairs, "ranks": values}, separators=(",", ":"))), "pairs array<array<bigint>>, ranks array<array<int>>")
+                buckets[pair % BUCKETS][pair] = rank
+    return F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), "array<map<string,int>>").cast("array<map<bigint,int>>")
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -64,26 +63,25 @@ def merged_ids(word: Column, table: Column) -> Column:
     """The ids of the pieces that BPE leaves of a word, given as the ids of its bytes between two ``EDGE``."""
 
     def rank(a: Column, b: Column) -> Column:
-        place = lambda pair: F.array_position(F.get(table["pairs"], (pair % BUCKETS).cast("int")), pair)
-        found = lambda pair: F.get(F.get(table["ranks"], (pair % BUCKETS).cast("int")), (place(pair) - 1).cast("int"))
-        return F.when((a != EDGE) & (b != EDGE), _let(_pair(a.cast("long"), b), found))
+        pair = _pair(a.cast("long"), b)
+        return F.try_element_at(F.get(table, (pair % BUCKETS).cast("int")), pair)
 
     def merge(state: Column, lowest: Column) -> Column:
-        """The state after joining the leftmost neighbours whose rank is ``lowest``, which is also the new piece's id."""
-        ids, ranks = state["ids"], state["ranks"]
-
-        def at(i: Column) -> Column:
-            around = F.array(rank(F.get(ids, i - 2), lowest), rank(lowest, F.get(ids, i + 1)))
-            rest = F.size(ids)
-            return F.struct(
-                F.concat(F.slice(ids, F.lit(1), i - 1), F.array(lowest), F.slice(ids, i + 2, rest)).alias("ids"),
-                F.concat(F.slice(ranks, F.lit(1), i - 2), around, F.slice(ranks, i + 2, rest)).alias("ranks"),
-            )
-
-        return _let(F.array_position(ranks, lowest).cast("int"), at)
-
-    step = lambda state, _: _let(F.array_min(state["ranks"]), lambda lowest: F.when(lowest.isNull(), state).otherwise(merge(state, lowest)))
-    ranks = F.zip_with(word, F.slice(word, F.lit(2), F.size(word)), lambda a, b: rank(a, b))
+        """The state after joining two neighbours: ``lowest`` is their rank, which is also the new piece's id, times ``PLACES``, plus their place."""
+        ids, ranks, rest = state["ids"], state["ranks"], F.lit(2**31 - 1)
+        new, at = F.shiftright(lowest, 32).cast("int"), (lowest % PLACES).cast("int")
+        around = F.array(rank(F.get(ids, at - 1), new), rank(new, F.get(ids, at + 2)))
+        return F.struct(
+            F.concat(F.slice(ids, F.lit(1), at), F.array(new), F.slice(ids, at + 3, rest)).alias("ids"),
+            F.concat(F.slice(ranks, F.lit(1), at - 1), around, F.slice(ranks, at + 3, rest)).alias("ranks"),
+        )
+
+    def step(state: Column, _: Column) -> Column:
+        # The lowest rank, the leftmost first. Searching for its place afterwards would be far slower.
+        placed = F.transform(state["ranks"], lambda r, i: r * PLACES + i)
+        return _let(F.array_min(placed), lambda lowest: F.when(lowest.isNull(), state).otherwise(merge(state, lowest)))
+
+    ranks = F.zip_with(word, F.slice(word, F.lit(2), F.size(word)), rank)
     start = F.struct(word.alias("ids"), ranks.alias("ranks"))
     return F.aggregate(F.array_repeat(F.lit(0), F.size(word) - 3), start, step, lambda state: F.slice(state["ids"], F.lit(2), F.size(state["ids"]) - 2))
 
