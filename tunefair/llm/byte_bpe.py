@@ -68,7 +68,7 @@ def merged_ids(word: Column, table: Column) -> Column:
 
     def merge(state: Column, lowest: Column) -> Column:
         """The state after joining two neighbours: ``lowest`` is their rank, which is also the new piece's id, times ``PLACES``, plus their place."""
-        ids, ranks, rest = state["ids"], state["ranks"], F.lit(2**31 - 1)
+        ids, ranks, rest = state["ids"], state["ranks"], F.lit(1 << 30)
         new, at = F.shiftright(lowest, 32).cast("int"), (lowest % PLACES).cast("int")
         around = F.array(rank(F.get(ids, at - 1), new), rank(new, F.get(ids, at + 2)))
         return F.struct(
