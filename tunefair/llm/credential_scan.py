@@ -15,6 +15,8 @@ functions, and only positions are shuffled, never texts.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,12 +28,19 @@ KINDS = {
     "hex": (r"[0-9a-f]{24,}+", 0, 24, "secret", False),
     "account": (r"(?i)\b(?:user(?:_?name)?|login|account|client_?id|key_?id)" + ASSIGNED + r"([A-Za-z0-9@_.-]+)", 1, 3, "identifier", True),
     "opaque": (
-        r"(?<![A-Za-z0-9+/_-])(?=[A-Z0-9+/_-]*+[a-z])(?=[a-z0-9+/_-]*+[A-Z])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{20,}+=*+"
+        r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{20})(?=[A-Z0-9+/_-]*+[a-z])(?=[a-z0-9+/_-]*+[A-Z])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{20,}+=*+"
         r"|\b(?i:pwd|pass(?:phrase|code)?|private_?key)" + ASSIGNED + r"[A-Za-z0-9+/_.=!@#$%^&*-]{6,}+",
         0, 6, "secret", True,
     ),
     "endpoint": (r"(?i)\b[a-z][a-z0-9]{1,15}://[^\s\"'<>]++|\b(?:host(?:name)?|server|endpoint)" + ASSIGNED + r"[a-z0-9.:/-]{4,}+", 0, 4, "endpoint", True),
 }
+# A text with a match holds one of these in lower case, which is faster to look for than the pattern.
+HINTS = {
+    "assign": ["password", "passwd", "secret", "token", "apikey", "api_key"],
+    "access": ["akia"],
+    "account": ["user", "login", "account", "client", "key"],
+    "endpoint": ["://", "host", "server", "endpoint"],
+}
 SCOPE_END = r"\n[ \t\r]*\n"
 BASE_KINDS = [name for name, kind in KINDS.items() if not kind[4]]
 
@@ -44,7 +53,7 @@ def _matches(text: Column, name: str, pattern: str, group: int) -> Column:
     values = F.regexp_extract_all(text, regex, F.lit(group)) if group else whole
     both = F.zip_with(sizes, values, lambda s, value: F.struct(s["before"].alias("before"), s["size"].alias("size"), F.length(value).alias("value")))
     rows = F.transform(both, lambda s, i: F.struct(F.lit(name).alias("kind"), i.alias("at"), s["before"].alias("before"), s["size"].alias("size"), s["value"].alias("value")))
-    return F.when(text.rlike(pattern), F.filter(rows, lambda s: s["size"].isNotNull())).otherwise(F.array().cast("array<struct<kind:string,at:int,before:int,size:int,value:int>>"))
+    return F.filter(rows, lambda s: s["size"].isNotNull())
 
 
 def _is(names: list[str]) -> Column:
@@ -64,13 +73,14 @@ def find_credentials(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     """
     content = F.coalesce(F.col(text).cast("string"), F.lit(""))
     weak = [name for name in KINDS if name not in BASE_KINDS]
-    any_weak = F.lit(False)
-    for name in weak:
-        any_weak = any_weak | content.rlike(KINDS[name][0])
+    hinted = lambda name: reduce(Column.__or__, [F.contains("lowered", F.lit(hint)) for hint in HINTS[name]]) if name in HINTS else F.lit(True)
+    texts = docs.select(F.col(doc_id).alias("id"), content.alias("text")).withColumn("lowered", F.lower("text"))
+    texts = texts.select("id", "text", *((hinted(name) & F.col("text").rlike(kind[0])).alias(name) for name, kind in KINDS.items()))
     document = F.array(F.struct(F.lit("document").alias("kind"), *(F.lit(0).alias(c) for c in ("at", "before", "size", "value"))))
-    scopes = F.when(any_weak, _matches(content, "scope", SCOPE_END, 0)).otherwise(F.array())
-    found = F.concat(document, scopes, *(_matches(content, name, kind[0], kind[1]) for name, kind in KINDS.items()))
-    rows = docs.select(F.col(doc_id).alias("id"), F.xxhash64(content).alias("content"), F.inline(found))
+    matches = lambda held, *kind: F.when(held, _matches(F.col("text"), *kind)).otherwise(F.array())
+    scopes = matches(reduce(Column.__or__, map(F.col, weak)), "scope", SCOPE_END, 0)
+    found = F.concat(document, scopes, *(matches(F.col(name), name, kind[0], kind[1]) for name, kind in KINDS.items()))
+    rows = texts.select("id", F.xxhash64("text").alias("content"), F.inline(found))
     # Rows that repeat an id with its text are counted and given back at the end.
     rows = rows.groupBy("id", "content", "kind", "at", "before", "size", "value").agg(F.count("*").alias("copies")).repartition("id", "content")
 
