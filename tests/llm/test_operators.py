@@ -266,6 +266,31 @@ def test_licence_within_a_line(spark):
     assert [tuple(r) for r in found] == [(0, "MIT", 1, 1, 1), (1, "GPL-3.0", 1, 0, 1)]
 
 
+def test_neighbouring_licences_keep_their_names(spark):
+    texts = [(name, text) for name, own in licence_scan.TEMPLATES.items() for text in own]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id long, text string")
+    found = licence_scan.find_licences(docs).collect()
+    assert {r["doc_id"]: r["licence"] for r in found} == {i: name for i, (name, _) in enumerate(texts)}
+
+
+def test_reputation_on_held_out_pages(spark):
+    """Hosts differ in their share of bad pages; what is blocked must be worse on pages that were not counted."""
+    rng = random.Random(9)
+    share = {f"h{i}.example{i % 7}.org": 0.6 if i % 5 == 0 else 0.1 for i in range(60)}
+    pages = [(f"x://{host}/{n}", host, int(rng.random() < p), n % 2) for host, p in share.items() for n in range(80)]
+    seen = spark.createDataFrame([(host, bad) for _, host, bad, out in pages if not out], "host string, bad int")
+    held_out = spark.createDataFrame([(i, url, bad) for i, (url, _, bad, out) in enumerate(pages) if out], "page_id long, url string, was_bad int")
+    judged = url_reputation.judge_urls(held_out, seen).join(held_out, "page_id").groupBy("verdict").agg(F.avg("was_bad")).collect()
+    rates = dict(map(tuple, judged))
+    assert rates["block"] > 0.5 > 0.15 > rates["allow"]
+
+
+def test_registered_domains(spark):
+    hosts = {"a.b.example.com": "example.com", "www.shop.co.uk": "shop.co.uk", "com.br": "com.br", "x.com.br": "x.com.br", "localhost": "localhost", "": ""}
+    found = spark.createDataFrame([(h,) for h in hosts], "host string").select("host", url_reputation.registered_domain(F.col("host"))).collect()
+    assert dict(map(tuple, found)) == hosts
+
+
 def test_url_verdicts(spark):
     urls = [None, "", "no scheme", "http://A.com", "http://a.com/x?y#z", "https://b.a.com/en/1", "x://good.org/1", "x://bad.org/1", "x://sub.bad.org/1"]
     pages = spark.createDataFrame([(i, u, "clash") for i, u in enumerate(urls)], "page_id long, url string, host string")

@@ -30,35 +30,69 @@ ISC_PERMISSION = (
     "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above "
     "copyright notice and this permission notice appear in all copies."
 )
-BSD_CONDITIONS = (
+BSD_TWO_CONDITIONS = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
     "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
     "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
     "documentation and/or other materials provided with the distribution."
 )
+BSD_CONDITIONS = BSD_TWO_CONDITIONS + (
+    " Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software "
+    "without specific prior written permission."
+)
 APACHE_NOTICE = (
     "you may not use this file except in compliance with the License. You may obtain a copy of the License at "
     "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, software distributed under the License is "
     'distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific '
     "language governing permissions and limitations under the License."
 )
-GPL_NOTICE = (
-    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free "
-    "Software Foundation, either version 3 of the License, or (at your option) any later version. This program is distributed in the hope that it will "
-    "be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."
-)
+
+
+def gnu_notice(licence: str, version: str, work: str = "program") -> str:
+    """The notice that the GNU licences ask for, which differs by licence and version alone."""
+    return (
+        f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {licence} as published by the Free "
+        f"Software Foundation, either version {version} of the License, or (at your option) any later version. This {work} is distributed in the hope that it will "
+        "be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."
+    )
+
+
+GPL_NOTICE = gnu_notice("General Public License", "3")
+
+
+def gnu_texts(licence: str, short: str, version: str) -> list[str]:
+    """The notices under which a version of a GNU licence appears."""
+    number = version.split(".")[0] if version.endswith(".0") else version
+    return [
+        *(gnu_notice(licence, number, work) for work in ("program", "library")),
+        f"This work is licensed under the GNU {licence}, version {number}", f"Licensed under the GNU {short} v{number}", f"Released under the GNU {licence} v{version}",
+    ]
+
+
+def cc_texts(code: str, words: str) -> list[str]:
+    """The notices under which a Creative Commons licence of version 4.0 appears."""
+    return [f"Licensed under CC {code} 4.0", f"This work is licensed under a Creative Commons {words} 4.0 International License"]
+
 
 # SPDX identifier -> texts and notices under which the licence appears
 TEMPLATES = {
     "MIT": [MIT_PERMISSION, "Released under the MIT License", "Licensed under the MIT License", "This project is licensed under the terms of the MIT license"],
     "ISC": [ISC_PERMISSION, "Licensed under the ISC License"],
+    "BSD-2-Clause": [BSD_TWO_CONDITIONS, "Licensed under the BSD 2-Clause License"],
     "BSD-3-Clause": [BSD_CONDITIONS, "Licensed under the BSD 3-Clause License", "Released under the BSD License"],
     "Apache-2.0": [APACHE_NOTICE, "Licensed under the Apache License, Version 2.0", "Released under the Apache License 2.0"],
-    "GPL-3.0": [GPL_NOTICE, "This work is licensed under the GNU General Public License, version 3", "Licensed under the GNU GPL v3", "Released under the GNU General Public License v3.0"],
+    "GPL-2.0": gnu_texts("General Public License", "GPL", "2.0"),
+    "GPL-3.0": gnu_texts("General Public License", "GPL", "3.0"),
+    "LGPL-2.1": gnu_texts("Lesser General Public License", "LGPL", "2.1"),
+    "LGPL-3.0": gnu_texts("Lesser General Public License", "LGPL", "3.0"),
+    "AGPL-3.0": gnu_texts("Affero General Public License", "AGPL", "3.0"),
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "Licensed under the Mozilla Public License, version 2.0"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "CC-BY-4.0": cc_texts("BY", "Attribution"),
+    "CC-BY-SA-4.0": cc_texts("BY-SA", "Attribution-ShareAlike"),
+    "CC-BY-ND-4.0": cc_texts("BY-ND", "Attribution-NoDerivatives"),
+    "CC-BY-NC-4.0": cc_texts("BY-NC", "Attribution-NonCommercial"),
+    "CC-BY-NC-SA-4.0": cc_texts("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    "CC-BY-NC-ND-4.0": cc_texts("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
     "CC0-1.0": ["Dedicated to the public domain under CC0 1.0", "Released under CC0 1.0"],
 }
 

@@ -5,7 +5,7 @@ Bayes. Rates are shrunk level by level: all pages -> public suffix ->
 registered domain -> host. Each level's beta prior has the posterior mean of
 the level above it; its strength follows from how much the units of the level
 differ (method of moments). A page is blocked when even the lower bound of its
-host's bad share lies above a limit, so a host with little evidence passes.
+host's bad share lies above the overall one, so a host with little evidence passes.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunefair.llm.tables import stored
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -28,9 +30,14 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def public_suffix(host: Column) -> Column:
+    """The last label of a host, or the last two where a country registers names below these, as in ``co.uk``."""
+    return F.when(host.rlike(r"\.(ac|co|com|edu|gov|net|org)\.[a-z]{2}$"), F.substring_index(host, ".", -2)).otherwise(F.substring_index(host, ".", -1))
+
+
 def registered_domain(host: Column) -> Column:
-    """The last two labels of a host."""
-    return F.substring_index(host, ".", -2)
+    """The public suffix of a host and the label before it."""
+    return F.when(public_suffix(host).contains("."), F.substring_index(host, ".", -3)).otherwise(F.substring_index(host, ".", -2))
 
 
 def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -> tuple[Column, Column]:
@@ -66,11 +73,12 @@ def host_reputation(outcomes: DataFrame) -> tuple[dict[str, DataFrame], float]:
     """Beta posteriors of the share of bad pages from ``outcomes`` (host, bad 0/1):
     one table each for hosts, registered domains and suffixes, keyed by ``host``,
     ``domain`` and ``suffix``, and the share over all pages (0.5 without any)."""
-    hosts = (
+    hosts = stored(
         outcomes.where(F.col("host").isNotNull() & F.col("bad").isNotNull())
         .groupBy("host")
         .agg(F.count("*").cast("double").alias("n"), F.sum("bad").cast("double").alias("bad"))
-        .withColumns({"domain": registered_domain(F.col("host")), "suffix": F.substring_index("host", ".", -1)})
+        .withColumns({"domain": registered_domain(F.col("host")), "suffix": public_suffix(F.col("host"))}),
+        "host-outcomes",
     )
     total = hosts.agg(F.sum("bad").alias("bad"), F.sum("n").alias("n")).first()
     overall = (total["bad"] + 0.5) / (total["n"] + 1) if total["n"] else 0.5
@@ -88,14 +96,15 @@ def judge_urls(
     rules: Sequence[tuple[str, str]] = (),
     page_id: str = "page_id",
     url: str = "url",
-    most_bad: float = 0.5,
+    times_worse: float = 1.0,
     deviations: float = 1.645,
 ) -> DataFrame:
     """One row per page: id, host, path, the rule that fits or NULL, the
     verdict ``allow`` or ``block``, and the lower bound of the bad share.
 
     A rule's verdict stands. Other pages are blocked when the posterior mean of
-    their host, less ``deviations`` standard deviations, exceeds ``most_bad``. A
+    their host, less ``deviations`` standard deviations, exceeds ``times_worse`` times the share
+    of bad pages overall, so when it is credibly worse than others. A
     host without labelled pages takes its domain's posterior, then its
     suffix's, then the overall share. A NULL URL, or one without ``://``, has an
     empty host and path and is judged like an unknown host. Repeated pages each
@@ -104,7 +113,7 @@ def judge_urls(
     """
     tables, overall = host_reputation(outcomes)
     judged = pages.select(F.col(page_id), url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
-    judged = judged.withColumns({"domain": registered_domain(F.col("host")), "suffix": F.substring_index("host", ".", -1)})
+    judged = judged.withColumns({"domain": registered_domain(F.col("host")), "suffix": public_suffix(F.col("host"))})
     for key, table in tables.items():
         judged = judged.join(table, key, "left")
     a = F.coalesce("host_a", "domain_a", "suffix_a", F.lit(overall))
@@ -113,6 +122,6 @@ def judge_urls(
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
     return judged.select(
         page_id, "host", "path", rule.alias("rule"),
-        F.coalesce(verdict, F.when(bound > most_bad, "block").otherwise("allow")).alias("verdict"),
+        F.coalesce(verdict, F.when(bound > times_worse * overall, "block").otherwise("allow")).alias("verdict"),
         F.greatest(bound, F.lit(0.0)).alias("bad_share_bound"),
     )
