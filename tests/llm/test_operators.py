@@ -124,6 +124,17 @@ def test_similar_documents_in_large_groups(spark):
     assert {i: (r["n_shingles"], r["component_id"]) for i, r in got.items()} == components(texts)
 
 
+@pytest.mark.parametrize("count", [100, 400])
+def test_a_shared_passage_alone_compares_no_texts(spark, count):
+    rng = random.Random(5)
+    made = lambda n: [str(rng.randrange(10**9)) for _ in range(n)]
+    passage = made(40)
+    texts = [" ".join(passage + made(rng.randrange(20, 60))) for _ in range(count)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    classes = docs.select("id", F.lit(80).alias("n"))
+    assert ngram_join.comparison_blocks(docs, classes, 5, 80).count() == 0
+
+
 def test_quality_counts(odd_docs, no_docs):
     got = by_id(quality.judge_quality(odd_docs, [0.0] * 16))
     for i, t in enumerate(odd_texts()):

@@ -11,8 +11,10 @@ link is left out:
   sets differ in so few n-grams that most of the smaller one's low n-grams must
   be among them; pairs with fewer are discarded.
 * In a fixed order with the common n-grams last, similar sets share one of their
-  first n-grams (about a fifth of each for a similarity of 0.8). Documents with
-  too few rare n-grams to fill that fifth are connected through common ones.
+  first n-grams (about a fifth of each for a similarity of 0.8). Documents whose
+  low n-grams are too few or too common to fill that fifth are compared again by
+  all their n-grams, so a passage that many share connects none of them. Only
+  documents made almost wholly of common n-grams are connected through these.
 * Connected documents form a block. Blocks too large for a task are cut into
   parts, and every pair of parts is a block.
 * Within a block the product accumulates the overlap of each pair, and pairs
@@ -33,7 +35,7 @@ from tunefair.llm.components import connected_components, local_components
 from tunefair.llm.tables import stored
 from tunefair.llm.words import shingle_sets, slices
 
-LOW = np.uint64(2**64 // 3)
+LOW, ALL = np.uint64(2**64 // 3), np.uint64(2**64 - 1)
 COMMON_DOCS = 10  # an n-gram of so many documents is common
 BLOCK_DOCS, BLOCK_NGRAMS = 3000, 4_000_000
 
@@ -95,7 +97,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, doc_id:
     classes = stored(sets.where("id IS NOT NULL AND n > 0").groupBy("digest").agg(F.min("id").alias("id"), F.first("n").alias("n")), "ngram-classes")
 
     usable = rows.where("id IS NOT NULL AND text IS NOT NULL")
-    blocks = _blocks(_candidates(usable, size, percent), classes)
+    blocks = comparison_blocks(usable, classes, size, percent)
 
     def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in _by_block(batches):
@@ -113,14 +115,30 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, doc_id:
     return sets.join(owners, "digest", "left").select(F.col("id").alias(doc_id), F.col("n").alias("n_shingles"), F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"))
 
 
-def _candidates(usable: DataFrame, size: int, percent: int) -> DataFrame:
+def _candidates(usable: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
     """Edges (a, b) that connect any two similar documents, directly or through others."""
+    pairs, _, unsure = _compared(usable, size, percent, LOW)
+    again = stored(unsure.select("id").join(classes, "id", "left_semi"), "unsure-documents")
+    more, common, unsure = _compared(usable.join(again, "id", "left_semi"), size, percent, ALL)
+
+    placed = F.row_number().over(Window.partitionBy("id").orderBy("gram"))
+    leading = common.join(unsure.select("id", "open"), "id").withColumn("place", placed).where(F.col("place") <= F.col("open"))
+    by_gram = Window.partitionBy("gram").orderBy("n", "id")
+    near = leading.select("id", "n", F.lag("id").over(by_gram).alias("b"), F.lag("n").over(by_gram).alias("m")).where(100 * F.col("m") >= percent * F.col("n"))
+    return pairs.union(more).union(near.select("id", "b"))
+
+
+def _compared(usable: DataFrame, size: int, percent: int, below: np.uint64) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What the n-grams with hashes up to ``below`` tell: pairs of documents that
+    share enough rare ones, the common n-grams, and the documents whose first
+    n-grams include common ones (``open``: how many). Two similar documents are
+    among the pairs unless both are of the last kind."""
 
     def low_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             sets = list(shingle_sets(batch["text"], size))
             sizes = np.array([len(s) for s in sets], np.int64)
-            low = np.array([np.searchsorted(s, LOW) for s in sets], np.int64)
+            low = np.array([np.searchsorted(s, below, "right") for s in sets], np.int64)
             taken = np.where(sizes > 0, np.maximum(low, sizes + -percent * sizes // 100 + 1), 0)
             grams = np.concatenate([s[:t] for s, t in zip(sets, taken)])
             per_row = lambda x: pa.array(np.repeat(x, taken).astype(np.int32))
@@ -131,7 +149,7 @@ def _candidates(usable: DataFrame, size: int, percent: int) -> DataFrame:
     grams = usable.mapInArrow(low_ngrams, "gram long, id long, n int, low int")
     shared = stored(grams.withColumn("holders", holders).where("holders > 1"), "shared-ngrams")
     rare, common = shared.where(F.col("holders") < COMMON_DOCS), shared.where(F.col("holders") >= COMMON_DOCS)
-    commons = common.groupBy("id").agg(F.count("*").alias("common"))
+    commons = common.groupBy("id").agg(F.count("*").alias("common"), F.first("n").alias("n"), F.first("low").alias("low"))
 
     one, other = (rare.select("gram", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "low"))) for side in "ab")
     pairs = one.join(other, "gram").where("id_a < id_b").groupBy("id_a", "id_b").agg(F.count("*").alias("both"), *(F.first(c).alias(c) for c in ("n_a", "n_b", "low_a", "low_b")))
@@ -143,17 +161,15 @@ def _candidates(usable: DataFrame, size: int, percent: int) -> DataFrame:
         pairs = pairs.where(F.col("both") + F.coalesce(f"common_{side}", F.lit(0)) >= F.col(f"must_{side}"))
 
     first = F.col("n") - F.ceil(percent * F.col("n") / 100 - 1e-6) + 1
-    spare = F.greatest("low", first) - F.col("common")  # rare n-grams of a document
-    placed = F.row_number().over(Window.partitionBy("id").orderBy("gram"))
-    leading = common.join(commons, "id").where(spare < first).withColumn("place", placed).where(F.col("place") <= first - spare)
-    by_gram = Window.partitionBy("gram").orderBy("n", "id")
-    near = leading.select("id", "n", F.lag("id").over(by_gram).alias("b"), F.lag("n").over(by_gram).alias("m")).where(100 * F.col("m") >= percent * F.col("n"))
-    return pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).union(near.select("id", "b"))
+    rare_ones = F.greatest("low", first) - F.col("common")
+    unsure = commons.withColumn("open", first - rare_ones).where("open > 0")
+    return pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")), common, unsure
 
 
-def _blocks(edges: DataFrame, classes: DataFrame) -> DataFrame:
-    """(id, block, part) such that any two similar documents meet in a (block, part)."""
-    members = connected_components(edges).join(classes.select(F.col("id").alias("node"), "n"), "node")
+def comparison_blocks(usable: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
+    """(id, block, part) for the documents of ``classes`` (id, n), such that any two
+    similar ones meet in a (block, part)."""
+    members = connected_components(_candidates(usable, classes, size, percent)).join(classes.select(F.col("id").alias("node"), "n"), "node")
     totals = members.groupBy("component").agg(F.count("*").alias("docs"), F.sum("n").alias("ngrams")).where("docs > 1")
     parts = F.ceil(F.greatest(F.col("docs") / BLOCK_DOCS, F.col("ngrams") / BLOCK_NGRAMS))
     parts = F.when(parts > 1, 2 * parts).otherwise(1).cast("int")  # a block of two parts is as large as an uncut one
