@@ -2,9 +2,9 @@
 
 Documents longer than a sequence are cut into pieces. Full pieces are sequences
 already. The others are dealt evenly into groups of some thousand pieces by a
-hash, and each group is packed in its own task: best fit, longest piece first,
-then a local search that empties bins. A group wastes less than one sequence
-more than packing everything at once could save, about 1 in 10,000.
+hash, and each group is packed in its own task: each piece goes into the fullest
+sequence that has room, as it comes, then a local search moves and exchanges
+pieces until sequences are empty.
 """
 
 from __future__ import annotations
@@ -90,12 +90,11 @@ def token_pieces(docs: DataFrame, model: str, length: int = 2048, end: int = 0,
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> np.ndarray:
-    """A bin for each item, longest first, each into the fullest bin that has room."""
+    """A bin for each item as it comes: the fullest bin that has room, or a new one."""
     bins = np.zeros(len(sizes), np.int64)
     with_room: dict[int, list[int]] = {}
     rooms, count = 0, 0  # bit r of rooms: some bin has r left
-    for item in np.argsort(-sizes, kind="stable").tolist():
-        size = int(sizes[item])
+    for item, size in enumerate(sizes.tolist()):
         fitting = rooms >> size << size
         if fitting:
             room = (fitting & -fitting).bit_length() - 1
@@ -111,50 +110,62 @@ def best_fit(sizes: np.ndarray, capacity: int) -> np.ndarray:
     return bins
 
 
-def empty_bins(sizes: np.ndarray, bins: np.ndarray, capacity: int, tries: int = 3000) -> np.ndarray:
+def empty_bins(sizes: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarray:
     """Local search from a given packing.
 
-    A bin gives to one that is at least as full: one item moves, or is exchanged
-    for a smaller one, or two are exchanged for one that is smaller than both
-    together. Each step raises the sum of squared fills. The least filled bin
-    tries first, until it is empty. The search stops when no bin can give, when
-    the items could not fit into fewer bins, or after ``tries`` tries; every
-    packing on the way is valid.
+    A bin gives to one that is at least as full: one item moves, or one or two are
+    exchanged for one that is smaller than these together. Each step raises the
+    sum of squared fills, so the search ends. The least filled bin gives first,
+    until it is empty or no step is left to it. The search stops when no bin can
+    give or when the items could not fit into fewer bins.
     """
     bins = bins.copy()
     fill = np.bincount(bins, sizes).astype(np.int64)
     fewest = -(-int(sizes.sum()) // capacity)
-    while np.count_nonzero(fill) > fewest and tries > 0:
-        givers = [g for g in np.argsort(fill, kind="stable").tolist() if 0 < fill[g] < capacity]
-        for giver in givers[:tries]:
-            tries -= 1
-            if _give(sizes, bins, fill, giver, capacity):
-                break
-        else:
-            break
+    given = True
+    while given:
+        given = False
+        for giver in np.argsort(fill, kind="stable").tolist():
+            if np.count_nonzero(fill) <= fewest:
+                return bins
+            while 0 < fill[giver] < capacity and _give(sizes, bins, fill, giver, capacity):
+                given = True
     return bins
 
 
 def _give(sizes: np.ndarray, bins: np.ndarray, fill: np.ndarray, giver: int, capacity: int) -> bool:
-    own = np.flatnonzero(bins == giver)
-    own = own[np.argsort(-sizes[own])]
+    """One step that moves weight out of the bin ``giver``, if there is one."""
     room = np.where(fill >= fill[giver], capacity - fill, 0)
     room[giver] = 0
-    for item in own:
-        if (fits := np.flatnonzero(room >= sizes[item])).size:
-            _put(sizes, bins, fill, [item], int(fits[room[fits].argmin()]))
-            return True
-    pairs = [[a, b] for i, a in enumerate(own[:12]) for b in own[i + 1 : 12]]
-    for items in [*([i] for i in own), *pairs]:
-        gain = int(sizes[items].sum()) - sizes
-        gain[gain > room[bins]] = 0
-        other = int(gain.argmax())
-        if gain[other] > 0:
-            target = int(bins[other])
-            _put(sizes, bins, fill, [other], giver)
-            _put(sizes, bins, fill, items, target)
-            return True
-    return False
+    own = np.flatnonzero(bins == giver)
+    fitting = own[sizes[own] <= room.max()]
+    if len(fitting):
+        item = fitting[sizes[fitting].argmax()]
+        fits = np.flatnonzero(room >= sizes[item])
+        _put(sizes, bins, fill, [item], int(fits[room[fits].argmin()]))
+        return True
+    others = np.flatnonzero(room[bins])
+    smaller, spare = sizes[others], room[bins[others]]
+    # An item of size b in a bin with room r can be exchanged for any weight from b + 1 to b + r.
+    wanted = np.cumsum(np.bincount(smaller + 1, minlength=2 * capacity + 2) - np.bincount(smaller + spare + 1, minlength=2 * capacity + 2)) > 0
+    own = own[np.argsort(sizes[own], kind="stable")]
+    if (single := own[wanted[sizes[own]]]).size:
+        items = [single[-1]]
+    else:
+        rank = np.arange(len(own)) - np.searchsorted(sizes[own], sizes[own])
+        own = own[rank < 2]  # two of each size make all sums
+        one, two = np.triu_indices(len(own), 1)
+        sums = np.where(wanted[sizes[own[one]] + sizes[own[two]]], sizes[own[one]] + sizes[own[two]], 0)
+        if not sums.any():
+            return False
+        best = int(sums.argmax())
+        items = [own[one[best]], own[two[best]]]
+    gain = int(sizes[items].sum()) - smaller
+    other = others[np.where(gain <= spare, gain, 0).argmax()]
+    target = int(bins[other])
+    _put(sizes, bins, fill, [other], giver)
+    _put(sizes, bins, fill, items, target)
+    return True
 
 
 def _put(sizes: np.ndarray, bins: np.ndarray, fill: np.ndarray, items: list[int], target: int) -> None:
