@@ -137,30 +137,25 @@ def _parser(learned: tuple[tuple[str, str], ...]) -> CrossParser:
 
 
 def training_text(labelled: DataFrame, text: str = "text", lang: str = "lang", doc_id: str = "doc_id", chars: int = 30_000, documents: int = 60) -> dict[str, str]:
-    """A bounded sample per language: about ``documents`` texts chosen by a hash of
-    their id among all labelled ones, each giving an equal part of ``chars``
-    characters. The driver receives at most about ``2 * chars`` characters a language."""
+    """A bounded sample of whole texts per language: of about ``documents`` texts
+    chosen by a hash of their id among all labelled ones, the shortest, until they
+    hold ``chars`` characters. The driver receives these texts alone."""
     rows = labelled.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang")).where("lang IS NOT NULL AND text RLIKE '\\\\p{L}'")
     counts = {r["lang"]: r["count"] for r in labelled.select(F.col(lang).alias("lang")).where("lang IS NOT NULL").groupBy("lang").count().collect()}
     chance = F.pmod(F.xxhash64(F.col("id")), F.lit(1 << 30)) / float(1 << 30)
     wanted = F.lit(False)
     for name, count in counts.items():
         wanted = wanted | ((F.col("lang") == name) & (chance <= 1.2 * documents / count))
-    share = chars // documents
-    picked = rows.where(wanted).select("lang", chance.alias("chance"), F.substring("text", 1, 8 * share).alias("text"))
-    texts: dict[str, list[str]] = {}
-    for row in sorted(picked.collect(), key=lambda r: (r["lang"], r["chance"], r["text"])):
-        texts.setdefault(row["lang"], []).append(row["text"])
-    return {name: _take(parts, chars) for name, parts in texts.items()}
-
-
-def _take(parts: list[str], chars: int) -> str:
-    """``chars`` characters in equal parts from all texts; short texts leave their part to the others."""
-    taken, left = [], chars
-    for i, part in enumerate(sorted(parts, key=len)):
-        taken.append(part[: left // (len(parts) - i)])
-        left -= len(taken[-1])
-    return " ".join(taken)
+    picked = rows.where(wanted).select("lang", F.length("text").alias("size"), F.xxhash64("id", "text").alias("key"))
+    keys, taken = set(), dict.fromkeys(counts, 0)
+    for row in sorted(picked.collect(), key=lambda r: (r["size"], r["key"])):
+        if taken[row["lang"]] < chars and row["key"] not in keys:
+            taken[row["lang"]] += row["size"]
+            keys.add(row["key"])
+    texts: dict[str, set[str]] = {}
+    for row in rows.where(wanted & F.xxhash64("id", "text").isin(list(keys))).select("lang", "text").collect():
+        texts.setdefault(row["lang"], set()).add(row["text"])
+    return {name: " ".join(sorted(parts)) for name, parts in texts.items()}
 
 
 def identify_language(docs: DataFrame, training: dict[str, str], doc_id: str = "doc_id", text: str = "text") -> DataFrame:
