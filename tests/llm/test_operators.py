@@ -232,6 +232,21 @@ def test_language_model(odd_docs, no_docs):
     assert language_model.score_texts(no_docs.withColumn("learn", F.lit(True)), "learn").count() == 0
 
 
+def test_scores_do_not_depend_on_the_order_of_rows(odd_docs):
+    docs = odd_docs.withColumn("learn", F.lit(True))
+    one, other = (by_id(language_model.score_texts(d, "learn")) for d in (docs, docs.orderBy(F.desc("doc_id")).repartition(5)))
+    assert {i: r["score"] for i, r in one.items()} == pytest.approx({i: r["score"] for i, r in other.items()}, rel=1e-12)
+
+
+def test_binomial_numbers():
+    keys = np.arange(200_000, dtype=np.uint64)
+    for trials, chance in ((1, 0.3), (20, 0.9), (1000, 0.01), (5000, 0.4), (3, 1.0)):
+        drawn = language_model.binomial(np.full(len(keys), trials), np.full(len(keys), chance), keys)
+        assert drawn.min() >= 0 and drawn.max() <= trials
+        assert drawn.mean() == pytest.approx(trials * chance, rel=0.01)
+        assert drawn.var() == pytest.approx(trials * chance * (1 - chance), rel=0.03, abs=1e-6)
+
+
 def test_every_previous_word_is_a_context_of_its_own(spark):
     """Also two words whose hashes end in the same bits."""
     names = [f"w{i}" for i in range(2000)]

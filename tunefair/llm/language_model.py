@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunefair.llm.tables import stored
-from tunefair.llm.words import slices, word_hashes
+from tunefair.llm.words import mix, slices, word_hashes
 
 END = np.uint64(1)  # stands for the end of a text among the word hashes
 DISCOUNT, STRENGTH = 0.7, 5.0
@@ -53,15 +53,38 @@ def word_events(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     return rows.mapInArrow(events, "id long, train boolean, word long, context long, n int")
 
 
-def seat(customers: np.ndarray, weight: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+def binomial(trials: np.ndarray, chance: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """A binomial number for each element, which depends on nothing but the
+    arguments. ``keys`` are 64-bit integers that stand for the random source. A
+    normal distribution replaces the binomial where over 30 successes are expected."""
+    first, second = (((mix(keys + np.uint64(i)) >> np.uint64(11)) + 0.5) / 2.0**53 for i in (1, 2))
+    chance = np.minimum(chance, 1 - 1e-9)
+    mean = trials * chance
+    normal = np.sqrt(-2 * np.log(first)) * np.cos(2 * np.pi * second)
+    drawn = np.rint(mean + np.sqrt(mean * (1 - chance)) * normal).clip(0, trials).astype(np.int64)
+    left = np.flatnonzero(mean <= 30)
+    drawn[left] = 0
+    mass = (1 - chance[left]) ** trials[left]
+    below = mass.copy()
+    while len(left):
+        more = (first[left] > below) & (drawn[left] < trials[left])
+        left, mass, below = left[more], mass[more], below[more]
+        drawn[left] += 1
+        mass = mass * (trials[left] - drawn[left] + 1) / drawn[left] * chance[left] / (1 - chance[left])
+        below = below + mass
+    return drawn
+
+
+def seat(customers: np.ndarray, weight: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Tables after seating each dish's customers, where a new table weighs ``weight``."""
     seated = np.minimum(customers, 1)
     tables = seated.copy()
     open_ = np.flatnonzero(seated < customers)
     while len(open_):
+        keys = mix(keys)
         group = np.minimum(seated[open_], customers[open_] - seated[open_])
         chance = weight[open_] / (weight[open_] + seated[open_] - DISCOUNT * tables[open_])
-        tables[open_] += rng.binomial(group, chance)
+        tables[open_] += binomial(group, chance, keys[open_])
         seated[open_] += group
         open_ = open_[seated[open_] < customers[open_]]
     return tables
@@ -69,14 +92,17 @@ def seat(customers: np.ndarray, weight: np.ndarray, rng: np.random.Generator) ->
 
 def seated(rows: DataFrame, customers: str, tables: str, seed: int) -> DataFrame:
     """``rows`` (word, ..., weight) with the tables drawn for their ``customers``,
-    where a new table weighs ``weight``, in the column ``tables`` in place of the weight."""
+    where a new table weighs ``weight``, in the column ``tables`` in place of the
+    weight. A draw depends on word, context and ``seed``, not on the order of rows."""
+    names = [c for c in ("word", "context") if c in rows.columns]
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                rng = np.random.default_rng([seed, batch["word"][0].as_py() & (2**63 - 1)])
-                drawn = seat(np.asarray(batch[customers]), np.asarray(batch["weight"]), rng)
-                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(drawn)], [*batch.schema.names[:-1], tables])
+            keys = np.full(batch.num_rows, seed + 1, np.uint64)
+            for name in names:
+                keys = mix(keys) + np.asarray(batch[name]).view(np.uint64)
+            drawn = seat(np.asarray(batch[customers]), np.asarray(batch["weight"]), mix(keys))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(drawn)], [*batch.schema.names[:-1], tables])
 
     kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema[:-1])
     return rows.mapInArrow(draw, f"{kinds}, {tables} long")
