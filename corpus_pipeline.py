@@ -29,8 +29,11 @@ def filter_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keeps lines found in ten documents or more only in the first of these, so
-    that no text is lost with all its copies; ``n_chars`` follows the text."""
-    kept = line_dedup.drop_common_lines(docs, min_docs=10, keep_first=True)
+    that no text is lost with all its copies; ``n_chars`` follows the text.
+    Lines under 30 characters always stay: the larger a corpus, the more of them
+    recur by chance. Documents that lose all their text are dropped."""
+    kept = line_dedup.drop_common_lines(docs, min_docs=10, min_length=30, keep_first=True)
+    kept = kept.where(r"n_dropped = 0 OR text RLIKE '\\S'")
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
