@@ -6,11 +6,15 @@ SCHEMA = "doc_id long, text string, n_chars long"
 
 
 def test_one_copy_of_a_frequent_text_stays(spark):
-    text = "one line of the text\nand another line"
+    text = "one line of a text that many documents hold\nand another line of the same text"
     docs = spark.createDataFrame([(i, text if i > 2 else f"own text {i}", 0) for i in range(1, 16)], SCHEMA).repartition(3)
     lines = corpus_pipeline.remove_common_lines(spark, docs, "")
-    kept = corpus_pipeline.remove_near_duplicates(spark, lines, "")
-    assert {(r["doc_id"], r["text"], r["n_chars"]) for r in kept.where("text <> ''").collect()} == {(1, "own text 1", 10), (2, "own text 2", 10), (3, text, len(text))}
+    assert {(r["doc_id"], r["text"], r["n_chars"]) for r in lines.collect()} == {(1, "own text 1", 10), (2, "own text 2", 10), (3, text, len(text))}
+
+
+def test_short_lines_stay(spark):
+    docs = spark.createDataFrame([(i, f"Yes, please.\nown text {i}", 0) for i in range(12)], SCHEMA)
+    assert {r["text"] for r in corpus_pipeline.remove_common_lines(spark, docs, "").collect()} == {f"Yes, please.\nown text {i}" for i in range(12)}
 
 
 def test_documents_without_an_id_stay(spark):
