@@ -2,9 +2,12 @@
 
 import math
 
-from tunefair.plans.catalog import build, clean, distinct_features
+from pyspark.sql import functions as F
+
+from tunefair.plans.catalog import build, clean, distinct_features, prepared_catalog
 from tunefair.plans.features import collect_features
 from tunefair.schemas import CATALOG_COLUMNS, FEATURE_RESPONSES, FEATURES
+from tunefair.sources import readers
 
 NAN = float("nan")
 
@@ -84,3 +87,11 @@ def test_store_splits_gives_every_part_a_table(spark):
     tables = store_splits(rows, f"{tempfile.mkdtemp(prefix='splits-')}/model")
     assert {k: v.count() for k, v in tables.items()} == {"train": 2, "validation": 1, "test": 0}
     assert all(t.columns == ["SongID", "Year"] for t in tables.values())
+
+
+def test_catalog_partitions_follow_the_size_of_the_tables(spark, data_dir, monkeypatch):
+    whole = sorted(map(tuple, prepared_catalog(spark, f"{data_dir}/sf0.001").collect()))
+    monkeypatch.setattr(readers, "PARTITION_BYTES", 1000)
+    rows = prepared_catalog(spark, f"{data_dir}/sf0.001")
+    assert rows.select(F.spark_partition_id()).distinct().count() > 8
+    assert sorted(map(tuple, rows.collect())) == whole

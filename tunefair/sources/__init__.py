@@ -9,9 +9,10 @@ from tunefair.sources.readers import (
     read_shards,
     read_table,
     stream_table,
+    table_partitions,
     table_path,
 )
-from tunefair.sources.sinks import finished_stage, path_exists, path_version, stage_once, write_json, write_stage
+from tunefair.sources.sinks import finished_stage, path_exists, path_size, path_version, stage_once, write_json, write_stage
 
 __all__ = [
     "read_artist_dump",
@@ -22,9 +23,11 @@ __all__ = [
     "read_shards",
     "read_table",
     "stream_table",
+    "table_partitions",
     "table_path",
     "finished_stage",
     "path_exists",
+    "path_size",
     "path_version",
     "stage_once",
     "write_json",
