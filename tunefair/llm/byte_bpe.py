@@ -1,34 +1,28 @@
 """Byte-level BPE encoding and decoding.
 
 Texts are cut by the tokenizer's split pattern. Documents are taken in blocks as
-they lie, and each distinct word of a block is encoded once, with SQL functions: a
-fold over the array of its bytes merges the neighbours with the lowest rank, the
-leftmost first, until no neighbours have a rank. The words' ids are then copied to
-the places where the words stand. A block stays in its task, so nothing is shuffled.
-
-The fold keeps the ranks of all neighbours next to the pieces. A merge changes two of
-them, which are looked up in a literal map from two pieces' ids to their rank.
+they lie, and each distinct word of a block is encoded once: in all words at the same
+time, the neighbours with the lowest rank are joined, the leftmost first, until no
+neighbours have a rank. The words' ids are then copied to the places where the words
+stand. A block stays in its task, so nothing is shuffled.
 """
 
 from __future__ import annotations
 
 import base64
-import json
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunefair.llm.words import text_bytes
 
 # The split pattern that belongs to the rank files; (?U) gives \\s its Unicode meaning.
 PATTERN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-BUCKETS = 65521
-PLACES = 1 << 32
-EDGE = 1 << 23  # stands before and after the pieces of a word, and is no piece's id
+NO_RANK = 1 << 30
 BLOCK_WORDS = 1_000_000
 
 
@@ -37,75 +31,68 @@ def read_ranks(content: str) -> dict[bytes, int]:
     return {base64.b64decode(piece): int(rank) for piece, rank in map(str.split, content.splitlines())}
 
 
-def _pair(a: Column | int, b: Column | int) -> Column | int:
-    return a * (1 << 24) + b
-
-
-def pair_ranks(ranks: dict[bytes, int]) -> Column:
-    """The rank of every two pieces that make up a third, as a literal: an array of
-    small maps, each pair in that of its remainder."""
-    buckets: list[dict[int, int]] = [{} for _ in range(BUCKETS)]
+def pair_ranks(ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Every two pieces that make up a third, as one sorted number each, and the third's rank."""
+    pairs = {}
     for piece, rank in ranks.items():
         for cut in range(1, len(piece)):
             a, b = ranks.get(piece[:cut]), ranks.get(piece[cut:])
             if a is not None and b is not None:
-                pair = _pair(a, b)
-                buckets[pair % BUCKETS][pair] = rank
-    return F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), "array<map<string,int>>").cast("array<map<bigint,int>>")
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once."""
-    return F.transform(F.array(value), use)[0]
-
-
-def merged_ids(word: Column, table: Column) -> Column:
-    """The ids of the pieces that BPE leaves of a word, given as the ids of its bytes between two ``EDGE``."""
-
-    def rank(a: Column, b: Column) -> Column:
-        pair = _pair(a.cast("long"), b)
-        return F.try_element_at(F.get(table, (pair % BUCKETS).cast("int")), pair)
-
-    def merge(state: Column, lowest: Column) -> Column:
-        """The state after joining two neighbours: ``lowest`` is their rank, which is also the new piece's id, times ``PLACES``, plus their place."""
-        ids, ranks, rest = state["ids"], state["ranks"], F.lit(1 << 30)
-        new, at = F.shiftright(lowest, 32).cast("int"), (lowest % PLACES).cast("int")
-        around = F.array(rank(F.get(ids, at - 1), new), rank(new, F.get(ids, at + 2)))
-        return F.struct(
-            F.concat(F.slice(ids, F.lit(1), at), F.array(new), F.slice(ids, at + 3, rest)).alias("ids"),
-            F.concat(F.slice(ranks, F.lit(1), at - 1), around, F.slice(ranks, at + 3, rest)).alias("ranks"),
-        )
-
-    def step(state: Column, _: Column) -> Column:
-        # The lowest rank, the leftmost first. Searching for its place afterwards would be far slower.
-        placed = F.transform(state["ranks"], lambda r, i: r * PLACES + i)
-        return _let(F.array_min(placed), lambda lowest: F.when(lowest.isNull(), state).otherwise(merge(state, lowest)))
-
-    ranks = F.zip_with(word, F.slice(word, F.lit(2), F.size(word)), rank)
-    start = F.struct(word.alias("ids"), ranks.alias("ranks"))
-    return F.aggregate(F.array_repeat(F.lit(0), F.size(word) - 3), start, step, lambda state: F.slice(state["ids"], F.lit(2), F.size(state["ids"]) - 2))
-
-
-def _one_row(**columns: pa.Array) -> pa.RecordBatch:
-    """A batch of one row whose columns are lists."""
-    lists = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns.values()]
-    return pa.RecordBatch.from_arrays(lists, list(columns))
-
-
-def _start_ids(words: pa.Array, ranks: dict[bytes, int], byte_ids: np.ndarray) -> pa.Array:
-    """Each word as the ids of its bytes between two ``EDGE``; a word that is a piece itself as its one id."""
+                pairs[a << 32 | b] = rank
+    keys = np.array(sorted(pairs), np.int64)
+    return np.append(keys, -1), np.array([*map(pairs.__getitem__, keys.tolist()), NO_RANK], np.int64)
+
+
+def merged_ids(ids: np.ndarray, word: np.ndarray, pairs: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """What BPE leaves of words given as the ids of their bytes: ids and the ascending
+    number of the ``word`` that each belongs to. A piece's id is its rank."""
+    keys, values = pairs
+
+    def rank(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        pair = a << 32 | b
+        at = np.searchsorted(keys[:-1], pair)
+        return np.where(keys[at] == pair, values[at], NO_RANK)
+
+    ranks = np.full(len(ids), NO_RANK)  # of each piece with the next one of its word
+    inside = np.flatnonzero(word[1:] == word[:-1])
+    ranks[inside] = rank(ids[inside], ids[inside + 1])
+    done = []
+    while len(ids):
+        starts = np.flatnonzero(np.diff(word, prepend=-1))
+        lowest = np.minimum.reduceat(ranks << 32 | np.arange(len(ids)), starts)
+        going = lowest >> 32 < NO_RANK
+        at = lowest[going] & 0xFFFFFFFF
+        ids[at] = ranks[at]
+        last = np.append(word[1:] != word[:-1], True)
+        kept = np.ones(len(ids), bool)
+        kept[at + 1] = False
+        ranks[at] = NO_RANK
+        more = at[~last[at + 1]]
+        ranks[more] = rank(ids[more], ids[more + 2])
+        before = at[(at > 0) & (word[at - 1] == word[at])]
+        ranks[before - 1] = rank(ids[before - 1], ids[before])
+        if not going.all():
+            open_ = np.repeat(going, np.diff(np.append(starts, len(ids))))
+            done.append((ids[~open_], word[~open_]))
+            kept &= open_
+        ids, word, ranks = ids[kept], word[kept], ranks[kept]
+    if not done:
+        return ids, word
+    ids, word = map(np.concatenate, zip(*done))
+    order = np.argsort(word, kind="stable")
+    return ids[order], word[order]
+
+
+def encode_words(words: pa.Array, ranks: dict[bytes, int], pairs: tuple[np.ndarray, np.ndarray], byte_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all words in a row, and how many each word has. A word that is a piece itself is its one id."""
     raw, bounds = text_bytes(words)
-    whole = np.array([ranks.get(word, EDGE) for word in words.cast(pa.binary()).to_pylist()], np.int32)
-    values, kept = byte_ids[raw], np.repeat(whole == EDGE, np.diff(bounds))
-    known = np.flatnonzero(whole != EDGE)
-    values[bounds[known]], kept[bounds[known]] = whole[known], True
-    ends = np.cumsum(np.where(whole == EDGE, np.diff(bounds), 1) + 2)
-    starts = np.append(0, ends[:-1])[: len(ends)]
-    ids = np.full(int(ends[-1]) if len(ends) else 0, EDGE, np.int32)
-    inside = np.ones(len(ids), bool)
-    inside[starts] = inside[ends - 1] = False
-    ids[inside] = values[kept]
-    return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(ids))
+    whole = np.array([ranks.get(word, -1) for word in words.cast(pa.binary()).to_pylist()], np.int64)
+    sizes = np.where(whole < 0, np.diff(bounds), 1)
+    ids, kept = byte_ids[raw], np.repeat(whole < 0, np.diff(bounds))
+    known = np.flatnonzero(whole >= 0)
+    ids[bounds[known]], kept[bounds[known]] = whole[known], True
+    ids, word = merged_ids(ids[kept], np.repeat(np.arange(len(words)), sizes), pairs)
+    return ids, np.bincount(word, minlength=len(words))
 
 
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int], doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -116,11 +103,10 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], doc_id: str = "do
     pieces = [b""] * (max(ranks.values()) + 1)
     for piece, rank in ranks.items():
         pieces[rank] = piece
-    byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
+    byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+    pairs = pair_ranks(ranks)
 
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows (id, words) as one row per block: ids, words per id, the distinct
-        words, and for each place the number of its word."""
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ends = np.cumsum(np.asarray(pc.list_value_length(batch["words"])), dtype=np.int64)
             at = 0
@@ -128,27 +114,18 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], doc_id: str = "do
                 end = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + BLOCK_WORDS, "right")))
                 part = batch.slice(at, end - at)
                 coded = part["words"].flatten().dictionary_encode()
-                yield _one_row(id=part["id"], size=pc.list_value_length(part["words"]), word=_start_ids(coded.dictionary, ranks, byte_ids), place=coded.indices)
-                at = end
-
-    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                own = {name: batch[name].slice(row, 1).flatten() for name in batch.schema.names}
-                sizes = np.asarray(pc.list_value_length(own["code"]), np.int64)
-                codes, place = np.asarray(own["code"].flatten(), "<u4"), np.asarray(own["place"])
+                codes, sizes = encode_words(coded.dictionary, ranks, pairs, byte_ids)
+                place = np.asarray(coded.indices)
                 lengths = sizes[place]
-                ends = np.append(0, np.cumsum(lengths))
-                ids = codes[np.repeat((np.cumsum(sizes) - sizes)[place] - ends[:-1], lengths) + np.arange(ends[-1])]
-                bounds = ends[np.append(0, np.cumsum(np.asarray(own["size"], np.int64)))].tolist()
+                stops = np.append(0, np.cumsum(lengths))
+                ids = codes.astype("<u4")[np.repeat((np.cumsum(sizes) - sizes)[place] - stops[:-1], lengths) + np.arange(stops[-1])]
+                bounds = stops[np.append(0, np.cumsum(np.asarray(pc.list_value_length(part["words"]), np.int64)))].tolist()
                 texts = [ids[a:b] for a, b in zip(bounds, bounds[1:])]
                 decoded = [b"".join(map(pieces.__getitem__, t.tolist())) for t in texts]
-                yield pa.RecordBatch.from_arrays([own["id"], pa.array([t.tobytes() for t in texts], pa.binary()), pa.array(decoded, pa.binary())], ["id", "ids", "bytes"])
+                yield pa.RecordBatch.from_arrays([part["id"], pa.array([t.tobytes() for t in texts], pa.binary()), pa.array(decoded, pa.binary())], ["id", "ids", "bytes"])
+                at = end
 
     words = F.regexp_extract_all(F.coalesce(F.col(text).cast("string"), F.lit("")), F.lit(PATTERN), F.lit(0))
     rows = docs.select(F.col(doc_id).alias("id"), words.alias("words"))
     kind = rows.schema["id"].dataType.simpleString()
-    found = rows.mapInArrow(blocks, f"id array<{kind}>, size array<int>, word array<array<int>>, place array<int>")
-    code = _let(pair_ranks(ranks), lambda table: F.transform("word", lambda word: merged_ids(word, table)))
-    coded = found.select("id", "size", "place", code.alias("code"))
-    return coded.mapInArrow(placed, f"id {kind}, ids binary, bytes binary").withColumnRenamed("id", doc_id)
+    return rows.mapInArrow(encoded, f"id {kind}, ids binary, bytes binary").withColumnRenamed("id", doc_id)
