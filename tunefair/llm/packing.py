@@ -9,6 +9,7 @@ pieces until sequences are empty.
 
 from __future__ import annotations
 
+import os
 import string
 from collections.abc import Iterator
 from functools import cache
@@ -58,6 +59,8 @@ class WordEncoder:
 
 @cache
 def _encoder(model: str) -> WordEncoder:
+    # Each task has one core; more threads would only take more memory and time from the others.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordEncoder(model)
 
 
