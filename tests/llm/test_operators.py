@@ -10,6 +10,7 @@ import os
 import random
 import re
 import textwrap
+import tracemalloc
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -189,6 +190,18 @@ def tokenizer(name):
     return Path(os.environ["TOKENIZER_DIR"], name).read_text()
 
 
+def test_language_tables_take_little_more_memory_than_they_hold():
+    draw = random.Random(1)
+    training = {name: "".join(draw.choices("abcdefghijklmnopqrstuvwxyz ", k=5_000)) for name in "abcdefgh"}
+    tracemalloc.start()
+    try:
+        parser = language_id.CrossParser(training)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < 3 * parser.cells.nbytes
+
+
 def test_packing(odd_docs, no_docs):
     model = tokenizer("word_bpe_49k.json")
     direct = Tokenizer.from_str(model)

@@ -15,17 +15,17 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunefair.llm.words import slices
 
 SEGMENT = 256
+SLICE = 1 << 20  # bytes of text parsed at a time, which take about 60 MB
 
 
 @cache
@@ -87,14 +87,17 @@ class CrossParser:
         self.alphabet = np.unique(np.concatenate(points)) if points else np.zeros(0, np.uint32)
         self.width = len(self.alphabet) + 1  # the last column is for characters that no training text has
         self.cost = np.log2(np.array([max(len(p), 2) for p in points]))
-        tables = [self._table(suffix_automaton(np.searchsorted(self.alphabet, p).tolist())) for p in points]
-        bases = np.cumsum([0, *(len(t) for t in tables)])[:-1]
+        tables, self.roots, base = [], [], 0
+        for p in points:
+            tables.append(self._table(suffix_automaton(np.searchsorted(self.alphabet, p).tolist())))
+            tables[-1] += 2 * base
+            self.roots.append(base)
+            base += len(tables[-1])
         # A cell holds the next row's first cell, doubled, plus 1 if a phrase ended before this character.
-        self.cells = np.concatenate([t + 2 * b for t, b in zip(tables, bases)]).astype(np.int32)
-        self.roots = bases
+        self.cells = np.concatenate(tables)
 
     def _table(self, moves: list[dict[int, int]]) -> np.ndarray:
-        root = np.zeros(self.width, np.int64)
+        root = np.zeros(self.width, np.int32)
         for c, state in moves[0].items():
             root[c] = state
         table = np.tile(2 * self.width * root + 1, (len(moves), 1))
@@ -117,7 +120,7 @@ class CrossParser:
         order = np.argsort(-length, kind="stable")
         owner, start, length = owner[order], start[order], length[order]
         counts = np.ones((len(self.names), len(owner)), np.int32)  # the phrase that the segment's end closes
-        at = np.repeat(self.roots[:, None], len(owner), axis=1).astype(np.int32)
+        at = np.repeat(np.array(self.roots, np.int32)[:, None], len(owner), axis=1)
         active = np.searchsorted(-length, -np.arange(SEGMENT), "left")
         for step in range(SEGMENT):
             n = active[step]
@@ -130,9 +133,9 @@ class CrossParser:
         return totals, sizes
 
 
-@cache
+@lru_cache(maxsize=1)
 def _parser(learned: tuple[tuple[str, str], ...]) -> CrossParser:
-    """The automata, built once in each Python worker."""
+    """The automata, built once in each Python worker, which keeps only the latest."""
     return CrossParser(dict(learned))
 
 
@@ -171,7 +174,7 @@ def identify_language(docs: DataFrame, training: dict[str, str], doc_id: str = "
     learned = tuple(sorted(training.items()))
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 2 << 20):
+        for batch in slices(batches, "text", SLICE):
             yield pa.RecordBatch.from_arrays([batch["id"], *_predict(batch["text"], learned)], ["id", "lang_pred", "score", "phrase_chars"])
 
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).cast("string").alias("text"))
@@ -188,11 +191,12 @@ def keep_identified(docs: DataFrame, training: dict[str, str], least_phrase: flo
         return docs.where(F.col(text).rlike(r"\p{L}"))
     learned = tuple(sorted(training.items()))
 
-    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text, 2 << 20):
-            yield batch.filter(pc.greater_equal(_predict(batch[text], learned)[2], least_phrase))
+    @F.arrow_udf("double")
+    def phrase_chars(column: pa.Array) -> pa.Array:
+        parts = slices([pa.RecordBatch.from_arrays([column], ["text"])], "text", SLICE)
+        return pa.concat_arrays([pa.array([], pa.float64()), *(_predict(part["text"], learned)[2] for part in parts)])
 
-    return docs.mapInArrow(kept, docs.schema)
+    return docs.where(phrase_chars(text) >= least_phrase)
 
 
 def _predict(column: pa.Array, learned: tuple[tuple[str, str], ...]) -> tuple[pa.Array, pa.Array, pa.Array]:

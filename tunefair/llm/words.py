@@ -7,7 +7,7 @@ cut and hashed as bytes, without a Python step per word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -116,8 +116,9 @@ def shingle_sets(texts: pa.Array, size: int = 5) -> Iterator[np.ndarray]:
             yield hashes[a:b]
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most about ``most`` bytes of ``column``, one row at least."""
+def slices(batches: Iterable[pa.RecordBatch], column: str, most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most about ``most`` bytes of ``column``, one row at least.
+    After each batch, memory that Arrow no longer uses goes back to the system."""
     for batch in batches:
         sizes = np.cumsum(np.asarray(pc.binary_length(batch[column]).fill_null(0).cast(pa.int64())))
         at = 0
@@ -126,3 +127,4 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 8 << 20)
             end = max(at + 1, int(np.searchsorted(sizes, before + most, "right")))
             yield batch.slice(at, end - at)
             at = end
+        pa.default_memory_pool().release_unused()
