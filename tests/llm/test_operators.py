@@ -190,6 +190,19 @@ def tokenizer(name):
     return Path(os.environ["TOKENIZER_DIR"], name).read_text()
 
 
+def test_packing_merges_a_word_once():
+    direct = Tokenizer.from_str(tokenizer("word_bpe_49k.json"))
+    direct.encode_special_tokens = True
+    texts = ["Été, WORD word. (Word)", None, "it's\tword... x.'s a\u0338.b", "été\u3000Words 12.5 <|endoftext|>."]
+    encoder = packing.WordEncoder(direct)
+    ids, bounds = encoder.ids(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [direct.encode(t or "", add_special_tokens=False).ids for t in texts]
+    known = encoder.known.to_pylist()
+    assert [w for w in known if "word" in w.lower()] == ["word", "été\u3000words"]
+    encoder.ids(pa.array(["WORD, word! (word)"]))
+    assert encoder.known.to_pylist() == [*known, ",", "!"]
+
+
 def test_language_tables_take_little_more_memory_than_they_hold():
     draw = random.Random(1)
     training = {name: "".join(draw.choices("abcdefghijklmnopqrstuvwxyz ", k=5_000)) for name in "abcdefgh"}

@@ -10,58 +10,110 @@ pieces until sequences are empty.
 from __future__ import annotations
 
 import os
+import re
 import string
 from collections.abc import Iterator
-from functools import cache
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tunefair.llm.tables import stored
-from tunefair.llm.words import slices
+from tunefair.llm.words import SEPARATORS, slices, text_bytes
 
-CACHED_WORDS = 400_000  # about 100 MB in each Python worker
+KNOWN_WORDS = 300_000  # about 10 MB while a task runs
+MARKS = [c for c in string.punctuation if c != "'"]  # an apostrophe can belong to the letters behind it
+KIND = np.zeros(256, np.uint8)
+KIND[[ord(c) for c in string.ascii_letters]] = 1
+KIND[[ord(c) for c in MARKS]] = 2
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 
 
 class WordEncoder:
     """Encodes texts word by word and remembers each word's ids. It suits
-    tokenizers that drop white space, as no token then spans two words."""
-
-    def __init__(self, model: str) -> None:
-        self.tokenizer = Tokenizer.from_str(model)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {"": b""}
-        letters, normal, cut = string.ascii_letters, self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
-        # Whether ASCII letters are only lower-cased and stay together: such words can go straight to the merges.
-        self.direct = bool(normal and cut) and normal.normalize_str(letters) == letters.lower() and [p for p, _ in cut.pre_tokenize_str(letters.lower())] == [letters.lower()]
-
-    def ids(self, texts: list[str]) -> Iterator[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit integers."""
-        cut = [text.replace("\n", " ").split(" ") for text in texts]
-        words = set().union(*cut)
-        if len(self.known) > CACHED_WORDS:
-            self.known = {"": b""}
-        new = [w for w in words if w not in self.known]
-        if self.direct:
-            merge = self.tokenizer.model.tokenize
-            for word in new:
-                if word.isascii() and word.isalpha():
-                    self.known[word] = b"".join([t.id.to_bytes(4, "little") for t in merge(word.lower())])
-            new = [w for w in new if w not in self.known]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return (b"".join(map(self.known.__getitem__, row)) for row in cut)
-
-
-@cache
-def _encoder(model: str) -> WordEncoder:
+    tokenizers that drop white space, as no token then spans two words.
+
+    If the tokenizer lower-cases letters and separates them from punctuation,
+    both are done first, which leaves fewer distinct words, and words of Latin
+    letters go straight to the merges."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.tokenizer = tokenizer
+        self._forget()
+        parts = {c: self._parts(c) for c in map(chr, range(0x180)) if c.isalpha()}
+        letters = {c: found[0] for c, found in parts.items() if len(found) == 1}  # what the merges read for each
+        whole = self._parts("".join(letters)) == ["".join(letters.values())]
+        self.apart = whole and all(letters.get(c) == c.lower() for c in string.ascii_letters) and all(self._parts(f"a{m}a") == ["a", m, "a"] for m in MARKS)
+        self.letters = str.maketrans(letters)
+        self.latin = re.compile(f"[{''.join(letters)}]+" if self.apart else "(?!)")
+
+    def _parts(self, text: str) -> list[str]:
+        normal, cut = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        return [part for part, _ in cut.pre_tokenize_str(normal.normalize_str(text))] if normal and cut else []
+
+    def _forget(self) -> None:
+        self.known, self.codes, self.ends = pa.array([], pa.large_string()), np.zeros(0, "<u4"), np.zeros(1, np.int64)
+
+    def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """All words in a row, and the bounds of each text's words among them."""
+        raw, bounds = text_bytes(texts)
+        inside = ~SEPARATORS[raw]
+        begins = inside.copy()
+        begins[1:] &= ~inside[:-1]
+        if self.apart:
+            kind, raw = KIND[raw], LOWER[raw]
+            begins[1:] |= kind[1:] * kind[:-1] == 2
+        cuts = bounds[bounds < len(raw)]
+        begins[cuts] = inside[cuts]
+        starts = np.flatnonzero(begins)
+        letters = raw[inside]
+        offsets = np.append((np.cumsum(inside) - 1)[starts], len(letters))
+        return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(letters)), np.searchsorted(starts, bounds)
+
+    def _learn(self, words: pa.Array) -> None:
+        merge, found, others = self.tokenizer.model.tokenize, [], []
+        for at, word in enumerate(words.to_pylist()):
+            if self.latin.fullmatch(word):
+                found.append([t.id for t in merge(word.translate(self.letters))])
+            else:
+                found.append([])
+                others.append((at, word))
+        for (at, _), encoded in zip(others, self.tokenizer.encode_batch_fast([word for _, word in others], add_special_tokens=False)):
+            found[at] = encoded.ids
+        self.known = pa.concat_arrays([self.known, words])
+        self.codes = np.append(self.codes, np.fromiter(chain.from_iterable(found), "<u4"))
+        self.ends = np.append(self.ends, self.ends[-1] + np.cumsum([*map(len, found)], dtype=np.int64))
+
+    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and the bounds of each text's ids among them."""
+        words, bounds = self._words(texts)
+        coded = words.dictionary_encode()
+        if len(self.known) > KNOWN_WORDS:
+            self._forget()
+        at = pc.index_in(coded.dictionary, value_set=self.known)
+        new, at = np.asarray(at.is_null()), np.array(at.fill_null(0))
+        at[new] = len(self.known) + np.arange(np.count_nonzero(new))
+        self._learn(coded.dictionary.filter(pa.array(new)))
+        place = at[np.asarray(coded.indices)]
+        sizes = np.diff(self.ends)[place]
+        stops = np.append(0, np.cumsum(sizes))
+        return self.codes[np.repeat(self.ends[place] - stops[:-1], sizes) + np.arange(stops[-1])], stops[bounds]
+
+
+@lru_cache(maxsize=1)
+def _tokenizer(model: str) -> Tokenizer:
     # Each task has one core; more threads would only take more memory and time from the others.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return WordEncoder(model)
+    tokenizer = Tokenizer.from_str(model)
+    tokenizer.encode_special_tokens = True
+    return tokenizer
 
 
 def token_pieces(docs: DataFrame, model: str, length: int = 2048, end: int = 0, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -72,10 +124,12 @@ def token_pieces(docs: DataFrame, model: str, length: int = 2048, end: int = 0,
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = np.array([end], "<u4").tobytes()
-        for batch in slices(batches, "text", 2 << 20):
+        encoder = WordEncoder(_tokenizer(model))  # its words go when the task ends
+        for batch in slices(batches, "text", 1 << 20):
             rows, places, parts = [], [], []
-            for row, ids in enumerate(_encoder(model).ids([t or "" for t in batch["text"].to_pylist()])):
-                ids += last
+            found, bounds = encoder.ids(batch["text"])
+            for row, (first, stop) in enumerate(zip(bounds.tolist(), bounds[1:].tolist())):
+                ids = found[first:stop].tobytes() + last
                 for at in range(0, len(ids), 4 * length):
                     rows.append(row)
                     places.append(at // 4)
