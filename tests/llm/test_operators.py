@@ -23,6 +23,7 @@ from tokenizers import Tokenizer
 
 from tunefair.llm import byte_bpe, exact_dedup, language_id, language_model, licence_scan, line_dedup, ngram_join, packing, quality, url_reputation
 from tunefair.llm.words import word_hashes
+from tunefair.session import shared_dir
 
 SCHEMA = "doc_id long, text string, score string, kept string, lang string"
 
@@ -294,6 +295,30 @@ def test_probabilities_after_a_context_add_up_to_one(spark):
     assert [r["total"] for r in found.groupBy("context").agg(F.sum("chance").alias("total")).collect()] == pytest.approx([1] * 4)
 
 
+def test_scores_are_the_probabilities_after_each_context(odd_docs, monkeypatch):
+    """Also when texts and pairs of words are dealt into many buckets."""
+    monkeypatch.setattr(language_model, "BUCKET_BYTES", 3000)
+    tokens = {i: [1, *word_hashes(pa.array([t], pa.string()))[0].view(np.int64).tolist(), 1] for i, t in enumerate(odd_texts())}
+    pairs = {i: Counter(zip(own[1:], own)) for i, own in tokens.items()}
+    learned = sum((own for i, own in pairs.items() if i % 3), Counter())
+    rows = [(*p, learned[p]) for p in set().union(*pairs.values())]
+    found = language_model.predictions(odd_docs.sparkSession.createDataFrame(rows, "word long, context long, n long")).collect()
+    chance = {(r["word"], r["context"]): r["chance"] for r in found}
+    got = by_id(language_model.score_texts(odd_docs.withColumn("learn", F.col("doc_id") % 3 > 0), "learn"))
+    assert {i: r["score"] for i, r in got.items()} == pytest.approx({i: sum(n * math.log10(chance[p]) for p, n in own.items()) for i, own in pairs.items()})
+
+
+def test_scoring_stores_less_than_the_texts(spark):
+    """Almost every pair of neighbouring words occurs once here."""
+    rng = random.Random(3)
+    texts = [" ".join(f"word{rng.randrange(2000)}" for _ in range(500)) for _ in range(600)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("learn", F.lit(True))
+    files = lambda: sum(f.stat().st_size for f in Path(shared_dir(spark).removeprefix("file:")).rglob("*.parquet"))
+    before = files()
+    language_model.score_texts(docs, "learn")
+    assert files() - before < sum(map(len, texts)) / 10
+
+
 def test_licences(spark, no_docs):
     full = licence_scan.MIT_PERMISSION.replace(", ", ",\n")
     texts = [None, "", "Some words.\nReleased under the MIT license!\nMore", f"Title\n{full}\nend of it", "under the same licence of the city"]
