@@ -308,6 +308,16 @@ def test_scores_are_the_probabilities_after_each_context(odd_docs, monkeypatch):
     assert {i: r["score"] for i, r in got.items()} == pytest.approx({i: sum(n * math.log10(chance[p]) for p, n in own.items()) for i, own in pairs.items()})
 
 
+def test_repeated_pairs_are_not_sorted_to_look_up_their_words(spark, capsys):
+    words = spark.createDataFrame([(1, 5, 1), (2, 3, 3)], "word long, customers long, single long")
+    pairs = spark.createDataFrame([(1, 7, 2), (1, 8, 1)], "word long, context long, t0 long")
+    found = language_model.table_totals(words, pairs, "word", ["t0"])
+    assert {tuple(r) for r in found.collect()} == {(1, 5, 4), (2, 3, 3)}
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan.replace("SortAggregate", "")
+
+
 def test_scoring_stores_less_than_the_texts(spark):
     """Almost every pair of neighbouring words occurs once here."""
     rng = random.Random(3)

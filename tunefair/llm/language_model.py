@@ -34,7 +34,7 @@ from tunefair.llm.words import mix, slices, word_hashes
 
 END = np.uint64(1)  # stands for the end of a text among the word hashes
 DISCOUNT, STRENGTH = 0.7, 5.0
-BUCKET_BYTES = 16 << 20  # of text, whose pairs of words one bucket holds on average
+BUCKET_BYTES = 8 << 20  # of text, whose pairs of words one bucket holds on average
 PASSES = 3  # over the texts to score them; each shuffles its share of the buckets
 
 
@@ -201,11 +201,17 @@ def seated(rows: DataFrame, customers: str, tables: str, seed: int) -> DataFrame
     return rows.mapInArrow(draw, f"{kinds}, {tables} long")
 
 
+def hashed(rows: DataFrame) -> DataFrame:
+    """``rows``, one per key, for joins that look them up in a hash table. This saves
+    sorting the other side, which repeats the keys and is many times larger."""
+    return rows.hint("shuffle_hash")
+
+
 def table_totals(restaurants: DataFrame, repeated: DataFrame, key: str, tables: list[str]) -> DataFrame:
     """``restaurants`` (``key``, customers, single) with the sums of the columns
     ``tables`` of ``repeated`` and of the tables of single customers."""
     sums = repeated.groupBy(key).agg(*(F.sum(t).alias(f"_{t}") for t in tables))
-    return restaurants.join(sums, key, "left").select(key, "customers", *((F.col("single") + F.coalesce(f"_{t}", F.lit(0))).alias(f"all_{t}") for t in tables))
+    return restaurants.join(hashed(sums), key, "left").select(key, "customers", *((F.col("single") + F.coalesce(f"_{t}", F.lit(0))).alias(f"all_{t}") for t in tables))
 
 
 def seat_customers(stages: Stages, repeated: DataFrame, contexts: DataFrame, words: DataFrame, known: int, sweeps: int, samples: int) -> tuple[DataFrame, DataFrame, dict[str, DataFrame]]:
@@ -220,7 +226,7 @@ def seat_customers(stages: Stages, repeated: DataFrame, contexts: DataFrame, wor
     def restaurants(totals: DataFrame, key: str) -> DataFrame:
         more = repeated.groupBy(key).agg(F.sum("n").alias("more"))
         single = F.col("customers") - F.coalesce("more", F.lit(0))
-        return stages.store(totals.join(more, key, "left").select(key, "customers", single.alias("single")), f"{key}-customers")
+        return stages.store(totals.join(hashed(more), key, "left").select(key, "customers", single.alias("single")), f"{key}-customers")
 
     contexts, words = restaurants(contexts, "context"), restaurants(words, "word")
     last = [f"t{i}" for i in range(sweeps - samples + 1, sweeps + 1)]
@@ -237,7 +243,7 @@ def seat_customers(stages: Stages, repeated: DataFrame, contexts: DataFrame, wor
         if now in last:
             parents[now] = chances
         if sweep < sweeps:
-            given = repeated.join(table_totals(contexts, repeated, "context", [now]), "context").join(chances, "word")
+            given = repeated.join(hashed(table_totals(contexts, repeated, "context", [now])), "context").join(hashed(chances), "word")
             weight = (STRENGTH + DISCOUNT * F.col(f"all_{now}")) * F.col(f"parent_{now}")
             kept = [t for t in repeated.columns if t in last]
             before, repeated = repeated, stages.store(seated(given.select(*names, *kept, weight.alias("weight")), "n", new, sweep), "repeated-words")
@@ -290,13 +296,13 @@ def score_texts(docs: DataFrame, train: str, doc_id: str = "doc_id", text: str =
     repeated, contexts, parents = seat_customers(stages, counts.where("context IS NOT NULL"), contexts, words, known, sweeps, samples)
     model = contexts.select(F.col("context").alias("word"), F.col("customers").alias("n"), *(F.col(f"all_{t}").alias(t) for t in parents))
     for parent in parents.values():
-        model = model.join(parent, "word")
+        model = model.join(hashed(parent), "word")
     model = stages.store(model, "word-model")
     stages.keep(counts, repeated, model)
     parts = []
     for share in range(PASSES):
         own = F.col("bucket") % PASSES == share
-        given = held.where(own).join(model, "word").unionByName(repeated.where(own), allowMissingColumns=True)
+        given = held.where(own).join(hashed(model), "word").unionByName(repeated.where(own), allowMissingColumns=True)
         found = bucketed_pairs(docs, buckets, share, PASSES).groupBy("bucket").cogroup(given.groupBy("bucket")).applyInArrow(
             bucket_scorer(list(parents), tokens, known), "id long, n_tokens long, n_known long, base_score double, score double"
         )
